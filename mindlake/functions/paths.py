@@ -26,12 +26,12 @@ def file_name(path: Column | str) -> Column:
 
 def zone_folder(path: Column | str) -> Column:
     """The segment after ``data/`` (``nii`` or ``eeg``), ``""`` if none."""
-    return F.regexp_extract(_col(path), r"data/([^/]*)", 1)
+    return F.regexp_extract(_col(path), r"(?:^|/)data/([^/]*)", 1)
 
 
 def dataset_folder(path: Column | str) -> Column:
     """The segment after ``data/<folder>/``, ``""`` if none."""
-    return F.regexp_extract(_col(path), r"data/[^/]*/([^/]*)", 1)
+    return F.regexp_extract(_col(path), r"(?:^|/)data/[^/]*/([^/]*)", 1)
 
 
 def subject_digits(name: Column | str) -> Column:
