@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # Python's str.strip() removes these ASCII characters; Java's trim does not
 # remove \x1c-\x1f, so the native path spells them out.
@@ -34,7 +35,7 @@ def normalize_value(value):
     return unicodedata.normalize("NFKC", value.strip().lower())
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _nfkc_lower_udf(values: pd.Series) -> pd.Series:
     return values.map(normalize_value, na_action="ignore")
 
@@ -85,7 +86,7 @@ def flatten_json_text(value):
     return " ".join(leaves)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _flatten_udf(values: pd.Series) -> pd.Series:
     return values.map(flatten_json_text, na_action="ignore")
 
