@@ -287,3 +287,64 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+# Reference SQL (DuckDB, tables registered as views by name).
+
+# First anatomical T1w/T2w file per dataset and top-level folder, outside derivatives.
+FIRST_MRI_FILES_SQL = """
+SELECT dataset_id, folder, position, path FROM (
+    SELECT dataset_id, split_part(path, '/', 1) AS folder, position, path,
+           row_number() OVER (PARTITION BY dataset_id, split_part(path, '/', 1) ORDER BY position, path) AS rn
+    FROM file_listing
+    WHERE contains(path, '/anat/') AND (suffix(path, 'T1w.nii.gz') OR suffix(path, 'T2w.nii.gz'))
+      AND NOT starts_with(path, 'derivatives/') AND NOT contains(path, '/derivatives/')
+) WHERE rn = 1
+"""
+
+# First EEG recording per dataset and top-level folder, suffix ignoring case.
+FIRST_EEG_FILES_SQL = """
+SELECT dataset_id, folder, position, path FROM (
+    SELECT dataset_id, split_part(path, '/', 1) AS folder, position, path,
+           row_number() OVER (PARTITION BY dataset_id, split_part(path, '/', 1) ORDER BY position, path) AS rn
+    FROM file_listing
+    WHERE regexp_matches(lower(path), '\\.(edf|bdf|set|vhdr|vmrk|eeg|mat)$')
+      AND NOT starts_with(path, 'derivatives/') AND NOT contains(path, '/derivatives/')
+) WHERE rn = 1
+"""
+
+# Archive link of each id returned by the id searches (latest link response).
+ARCHIVE_LINKS_SQL = """
+WITH ids AS (
+    SELECT DISTINCT unnest(json_extract_string(body, '$.esearchresult.idlist[*]')) AS PMC_ID
+    FROM json_objects WHERE kind = 'idlist'
+),
+links AS (
+    SELECT request_key AS PMC_ID, body,
+           row_number() OVER (PARTITION BY request_key ORDER BY fetched_at DESC, object_key) AS rn
+    FROM json_objects WHERE kind = 'links'
+)
+SELECT PMC_ID, url FROM (
+    SELECT i.PMC_ID, regexp_extract(l.body, '(?s)(ftp://.*?\\.tar\\.gz)', 1) AS url
+    FROM ids i JOIN links l ON l.PMC_ID = i.PMC_ID AND l.rn = 1
+    WHERE i.PMC_ID IS NOT NULL
+) WHERE url <> ''
+"""
+
+# Catalog datasets not yet landed under their modality folder.
+UNLANDED_DATASETS_SQL = """
+WITH pairs AS (
+    SELECT CASE request_key WHEN 'MRI' THEN 'nii' WHEN 'EEG' THEN 'eeg' END AS modality_folder,
+           unnest(json_extract_string(body, '$.data.datasets.edges[*].node.id')) AS dataset_id
+    FROM json_objects WHERE kind = 'catalog'
+),
+landed AS (
+    SELECT DISTINCT regexp_extract(object_key, '^data/([^/]+)/', 1) AS modality_folder,
+           regexp_extract(object_key, '^data/[^/]+/([^/]+)/', 1) AS dataset_id
+    FROM study_meta WHERE regexp_matches(object_key, '^data/[^/]+/[^/]+/')
+)
+SELECT DISTINCT p.modality_folder, p.dataset_id FROM pairs p
+WHERE p.modality_folder IS NOT NULL AND p.dataset_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM landed l
+                  WHERE l.modality_folder = p.modality_folder AND l.dataset_id = p.dataset_id)
+"""

@@ -86,3 +86,15 @@ def run_papers_by_disorder(spark: SparkSession, trusted: str, exploitation: str)
     search = spark.read.schema(schema).json(f"{trusted}/papers/search")
     out = ops.explode_disorders(ops.union_papers(full, search))
     return write_partitioned(out, f"{exploitation}/papers_by_disorder", ["disorder"], "json")
+
+
+# Reference SQL (DuckDB): keywords that found each search-result paper.
+PAPER_KEYWORDS_SQL = """
+WITH rows AS (
+    SELECT trim(paperId) AS paperId,
+           url_decode(url_decode(regexp_extract(object_key, 'semantic_scholar_(.*?)_[0-9]{8}', 1))) AS keyword
+    FROM search_docs WHERE paperId IS NOT NULL
+)
+SELECT paperId, list_sort(list_distinct(list(keyword))) AS keywords, count(*) AS files
+FROM rows GROUP BY paperId
+"""

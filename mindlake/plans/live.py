@@ -89,9 +89,14 @@ def rank_live_mentions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_post_mention_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Live counts where each post id counts once, however often it is delivered."""
-    counts = live.distinct_post_counts(post_stream(spark, root), stream_lexicon(spark, root))
-    return _run_totals(spark, counts, "distinct-mentions", "disorder string, posts long")
+    """Live counts where only the first delivery of each post id counts."""
+    work = scratch_dir(spark, "distinct-mentions")
+    query = live.first_delivery_totals(post_stream(spark, root), stream_lexicon(spark, root),
+                                       f"{work}/state", f"{work}/totals", f"{work}/checkpoint", trigger=ONCE)
+    query.awaitTermination()
+    if query.exception():
+        raise query.exception()
+    return _read_or_empty(spark, f"{work}/totals", "disorder string, posts long", "parquet")
 
 
 def hourly_mention_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -141,3 +146,53 @@ def mention_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
 def approx_distinct_authors_per_disorder(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct known authors mentioning each canonical disorder."""
     return live.distinct_authors(read_table(spark, root, "post_stream"), stream_lexicon(spark, root))
+
+
+# Reference SQL (DuckDB, tables registered as views by name) for the mention
+# queries: a canonical name is mentioned when any of its stream-preset variants
+# is a substring of the lower-cased title and body joined by a space.
+def _mention_tags_sql(source: str) -> str:
+    return f"""
+WITH variants AS (SELECT canonical, variant FROM term_map WHERE preset = 'stream'),
+texts AS (
+    SELECT msg_offset, post_id, lower(coalesce(title, '') || ' ' || coalesce(selftext, '')) AS text
+    FROM {source}
+)
+SELECT DISTINCT t.msg_offset, t.post_id, v.canonical AS disorder
+FROM texts t JOIN variants v ON contains(t.text, v.variant)
+"""
+
+
+MENTION_TAGS_SQL = _mention_tags_sql("post_stream")
+
+MENTION_COUNTS_SQL = f"""
+SELECT disorder, count(*) AS count FROM ({MENTION_TAGS_SQL}) GROUP BY disorder
+"""
+
+RANKED_MENTIONS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY count DESC, disorder) AS INTEGER) AS rank, disorder, count
+FROM ({MENTION_COUNTS_SQL})
+"""
+
+_FIRST_DELIVERIES = """(
+    SELECT * FROM post_stream
+    QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY msg_offset) = 1
+)"""
+
+DISTINCT_POST_MENTIONS_SQL = f"""
+SELECT disorder, count(*) AS posts FROM ({_mention_tags_sql(_FIRST_DELIVERIES)}) GROUP BY disorder
+"""
+
+HOURLY_MENTIONS_SQL = f"""
+SELECT date_trunc('hour', make_timestamp(CAST(p.created_utc * 1000000 AS BIGINT))) AS hour,
+       m.disorder, count(*) AS count
+FROM ({MENTION_TAGS_SQL}) m JOIN post_stream p ON p.msg_offset = m.msg_offset
+GROUP BY 1, 2
+"""
+
+MENTION_PAIRS_SQL = f"""
+WITH tags AS ({MENTION_TAGS_SQL})
+SELECT a.disorder AS disorder_a, b.disorder AS disorder_b, count(*) AS posts
+FROM tags a JOIN tags b ON a.msg_offset = b.msg_offset AND a.disorder < b.disorder
+GROUP BY 1, 2
+"""

@@ -141,3 +141,20 @@ def run_datasets_by_disorder(spark: SparkSession, trusted: str, exploitation: st
         "folder", F.trim("dataset_id").alias("dataset_id"), "name", "modalities", "studyDesign",
         "studyDomain", "species", "date", F.lower(F.trim("disorder")).alias("disorder"))
     return write_partitioned(out, f"{exploitation}/datasets_by_disorder", ["folder", "disorder"], "json")
+
+
+# Reference SQL (DuckDB): fields encoded in each landed file path.
+PATH_FIELDS_SQL = """
+WITH f AS (
+    SELECT path,
+           regexp_extract(path, '(?:^|/)data/([^/]*)', 1) AS folder,
+           regexp_extract(path, '(?:^|/)data/[^/]*/([^/]*)', 1) AS dataset,
+           regexp_extract(path, '([^/]*)$', 1) AS file_name
+    FROM scan_objects
+)
+SELECT path, folder, dataset, file_name,
+       regexp_extract(file_name, '^.*?sub-([0-9]*)', 1) AS subject_id,
+       regexp_extract(file_name, '_([0-9]{8}_[0-9]{6})', 1) AS timestamp,
+       nullif(regexp_extract(dataset, '(ds[0-9]{6})', 1), '') AS dataset_key
+FROM f
+"""

@@ -129,3 +129,25 @@ def approx_prevalence_quantiles(spark: SparkSession, root: str, accuracy: int =
     q = F.percentile_approx("percentage", [0.5, 0.9], accuracy)
     return (long.groupBy("disorder").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select("disorder", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")))
+
+
+# Reference SQL (DuckDB): raw prevalence cells that should be numbers but are not.
+INVALID_NUMERIC_CELLS_SQL = """
+WITH cells AS (
+    UNPIVOT (SELECT source_file, line_no, Year, AlcoholUseDisorders, DrugUseDisorders,
+                    DepressiveDisorders, BipolarDisorder, AnxietyDisorders, EatingDisorders,
+                    Schizophrenia, TotalPercentageOfPopulation, Unemployment, SuicideDeathsRate
+             FROM stat_rows)
+    ON Year, AlcoholUseDisorders, DrugUseDisorders, DepressiveDisorders, BipolarDisorder,
+       AnxietyDisorders, EatingDisorders, Schizophrenia, TotalPercentageOfPopulation,
+       Unemployment, SuicideDeathsRate
+    INTO NAME "column" VALUE value
+),
+checked AS (
+    SELECT *, lower(regexp_replace(value, '^\\s+|\\s+$', '', 'g')) AS v FROM cells
+)
+SELECT source_file, line_no, "column", value FROM checked
+WHERE v NOT IN ('', 'na', 'n/a', 'null', 'nan')
+  AND (NOT regexp_full_match(v, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+       OR ("column" = 'Year' AND TRY_CAST(v AS DOUBLE) <> floor(TRY_CAST(v AS DOUBLE))))
+"""

@@ -84,25 +84,70 @@ def windowed_counts(posts: DataFrame, lexicon: Lexicon, lateness: str = "2 hours
                          "disorder", "count")
 
 
-def distinct_post_counts(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Mentions counted once per post id, whatever the number of deliveries.
+def first_deliveries(posts: DataFrame) -> DataFrame:
+    """The first delivery (smallest offset) of each post id: ``post_id, msg_offset, title, selftext``.
 
-    On a stream, the set of seen post ids is operator state in the checkpoint.
+    A grouped ``min_by`` combines map-side, so a post delivered many times
+    does not pile up in one task.
     """
-    first = posts.dropDuplicates(["post_id"])
-    return (tag_mentions(first, lexicon, keep=("post_id",))
-            .groupBy("disorder").agg(F.count(F.lit(1)).alias("posts")))
+    first = posts.groupBy("post_id").agg(
+        F.min_by(F.struct("msg_offset", "title", "selftext"), F.col("msg_offset")).alias("p"))
+    return first.select("post_id", "p.msg_offset", "p.title", "p.selftext")
 
 
-def distinct_post_counts_batch(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Batch form: the first delivery (smallest offset) of each post id counts."""
-    first = posts.groupBy("post_id").agg(
-        F.min_by(F.struct("title", "selftext"), F.col("msg_offset")).alias("p"))
-    flat = first.select("post_id", "p.title", "p.selftext")
-    return (tag_mentions(flat, lexicon, keep=("post_id",))
+def distinct_post_counts(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Batch form: mentions of the first delivery of each post id."""
+    return (tag_mentions(first_deliveries(posts), lexicon, keep=("post_id",))
             .groupBy("disorder").agg(F.count(F.lit(1)).alias("posts")))
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
+def first_delivery_totals(posts: DataFrame, lexicon: Lexicon, state_dir: str, out_path: str,
+                          checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Stream mention totals where only the first delivery of each post id counts.
+
+    State lives in two tables under ``state_dir``, partitioned by micro-batch:
+    ``seen`` (post ids first delivered in that batch, with their mentions) and
+    ``counts`` (that batch's new mentions per canonical name).  Within a batch
+    the smallest offset wins; a post id already seen in an earlier batch is
+    ignored.  A replayed batch rewrites only its own partitions, so a restart
+    from the checkpoint neither loses nor double-counts a post.
+    """
+    seen_path, counts_path = f"{state_dir}/seen", f"{state_dir}/counts"
+    seen_schema = "post_id string, mentions array<string>, batch_id long"
+    counts_schema = "disorder string, posts long, batch_id long"
+
+    def state(spark: SparkSession, path: str, schema: str) -> DataFrame:
+        if _exists(spark, path):
+            return spark.read.schema(schema).parquet(path)
+        return spark.createDataFrame([], schema)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        earlier = state(spark, seen_path, seen_schema).where(F.col("batch_id") < batch_id).select("post_id")
+        first = first_deliveries(batch).join(earlier, "post_id", "left_anti")
+        new = with_mentions(first, lexicon).select("post_id", "mentions", F.lit(batch_id).cast("long").alias("batch_id"))
+        (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(seen_path))
+        added = (state(spark, seen_path, seen_schema).where(F.col("batch_id") == batch_id)
+                 .select(F.explode("mentions").alias("disorder"))
+                 .groupBy("disorder").agg(F.count(F.lit(1)).alias("posts"))
+                 .withColumn("batch_id", F.lit(batch_id).cast("long")))
+        (added.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(counts_path))
+        totals = (state(spark, counts_path, counts_schema).where(F.col("batch_id") <= batch_id)
+                  .groupBy("disorder").agg(F.sum("posts").cast("long").alias("posts")))
+        totals.coalesce(1).write.mode("overwrite").parquet(out_path)
+
+    writer = posts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
+    return writer.trigger(**(trigger or {"processingTime": REFRESH_INTERVAL})).start()
+
+
 def cooccurrence(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Deliveries mentioning each unordered pair of distinct canonical names.
 
