@@ -172,3 +172,25 @@ def report_sections(spark: SparkSession, root: str, canonical: str, entity: str)
         "latest_articles": latest_articles(spark, root, canonical),
         "datasets": dataset_listing(spark, root, canonical),
     }
+
+
+def unmapped_disorder_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Published disorder labels that no serving-lexicon variant names, with their source.
+
+    These labels are hidden from the report; listing them shows which lexicon
+    entries are missing (for example, keywords of papers never served).
+    """
+    lexicon = serving_lexicon(spark, root)
+    sources = {
+        "prevalence": statistics.prevalence_by_disorder(spark, root),
+        "papers": literature.papers_by_disorder(spark, root),
+        "datasets": neuro.datasets_by_disorder(spark, root),
+    }
+    out = None
+    for name, df in sources.items():
+        labels = df.select(F.col("disorder").alias("label")).where(F.col("label").isNotNull()).distinct()
+        rows = labels.select(F.lit(name).alias("source"), "label",
+                             canonical_of_label(percent_decode(F.col("label")), lexicon).alias("_c"))
+        rows = rows.where(F.col("_c").isNull()).drop("_c")
+        out = rows if out is None else out.unionByName(rows)
+    return out

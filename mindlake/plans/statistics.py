@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from mindlake.functions.lexicon import label_matches, lexicon_from_table
 from mindlake.functions.text import normalize_text, normalize_value
@@ -151,3 +152,21 @@ WHERE v NOT IN ('', 'na', 'n/a', 'null', 'nan')
   AND (NOT regexp_full_match(v, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
        OR ("column" = 'Year' AND TRY_CAST(v AS DOUBLE) <> floor(TRY_CAST(v AS DOUBLE))))
 """
+
+
+def prevalence_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Mean prevalence per entity, disorder and year with the change since the previous year on record.
+
+    Rows are first reduced to one per (Entity, disorder, Year), so the window
+    over each entity's years is as long as its history, however many files
+    repeat it.
+    """
+    long = prevalence_long(spark, root).where(
+        F.col("Entity").isNotNull() & F.col("Year").isNotNull() & F.col("percentage").isNotNull())
+    yearly = long.groupBy("Entity", "disorder", "Year").agg(F.avg("percentage").alias("mean_percentage"))
+    w = Window.partitionBy("Entity", "disorder").orderBy("Year")
+    prev_year = F.lag("Year").over(w)
+    prev_value = F.lag("mean_percentage").over(w)
+    return yearly.select("Entity", "disorder", "Year", "mean_percentage",
+                         prev_year.alias("previous_year"),
+                         (F.col("mean_percentage") - prev_value).alias("change"))
