@@ -90,22 +90,37 @@ def first_whole_word_term(text: Column, lexicon: Lexicon) -> Column:
                         for c, v, _ in lexicon.entries], F.lit(None).cast("string"))
 
 
+# Placeholder for "no match" inside hit arrays; removed with array_remove,
+# which (unlike a lambda filter) is compiled by whole-stage code generation.
+_NO_HIT = ""
+
+
+def _hits(pairs) -> Column:
+    items = [F.when(test, F.lit(name)).otherwise(F.lit(_NO_HIT)) for test, name in pairs]
+    if not items:
+        return F.array().cast("array<string>")
+    return F.array_remove(F.array(*items), _NO_HIT)
+
+
 def substring_terms(text: Column, lexicon: Lexicon) -> Column:
     """Every variant that occurs in ``text`` as a substring, in priority order, each once."""
-    hits = F.array(*[F.when(text.contains(v), F.lit(v)) for v in lexicon.variants()])
-    return F.filter(hits, lambda x: x.isNotNull())
+    return _hits([(text.contains(v), v) for v in lexicon.variants()])
 
 
 def mentioned_canonicals(text: Column, lexicon: Lexicon) -> Column:
-    """Canonical names with any variant occurring in ``text``, each once, in priority order."""
-    hits = []
+    """Canonical names with any variant occurring in ``text``, each once, in priority order.
+
+    Pass ``text`` as a column computed once (not an expression), so every
+    variant test reads the same lower-cased value.
+    """
+    pairs = []
     for canonical in lexicon.canonicals():
         found = None
         for variant in lexicon.variants_of(canonical):
             test = text.contains(variant)
             found = test if found is None else (found | test)
-        hits.append(F.when(found, F.lit(canonical)))
-    return F.filter(F.array(*hits), lambda x: x.isNotNull())
+        pairs.append((found, canonical))
+    return _hits(pairs)
 
 
 def canonical_of_label(label: Column, lexicon: Lexicon) -> Column:

@@ -224,8 +224,8 @@ def extract_article_fields(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _tagged(fields: DataFrame, lexicon) -> DataFrame:
-    text = F.lower(F.concat_ws(" ", "title", "abstract", "body", "year"))
-    return fields.withColumn("disorders_found", substring_terms(text, lexicon))
+    texts = fields.withColumn("_text", F.lower(F.concat_ws(" ", "title", "abstract", "body", "year")))
+    return texts.withColumn("disorders_found", substring_terms(F.col("_text"), lexicon)).drop("_text")
 
 
 def tag_article_terms(spark: SparkSession, root: str) -> DataFrame:

@@ -37,13 +37,25 @@ def post_text(title: str = "title", body: str = "selftext") -> F.Column:
 
 
 def with_mentions(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Add ``mentions``: canonical names mentioned by each delivery, each once."""
-    return posts.withColumn("mentions", mentioned_canonicals(post_text(), lexicon))
+    """Add ``mentions``: canonical names mentioned by each delivery, each once.
+
+    The lower-cased text is its own projection, computed once per row and
+    shared by every variant test.
+    """
+    texts = posts.withColumn("_text", post_text())
+    return texts.withColumn("mentions", mentioned_canonicals(F.col("_text"), lexicon)).drop("_text")
+
+
+def _explode_mentions(df: DataFrame, keep) -> DataFrame:
+    # explode_outer plus a null filter: an inner explode would make the
+    # optimizer re-evaluate the whole mention array in an inferred filter.
+    return (df.select(*keep, F.explode_outer("mentions").alias("disorder"))
+            .where(F.col("disorder").isNotNull()))
 
 
 def tag_mentions(posts: DataFrame, lexicon: Lexicon, keep: tuple[str, ...] = ("msg_offset", "post_id")) -> DataFrame:
     """One row per (delivery, canonical name mentioned); no row for posts mentioning nothing."""
-    return with_mentions(posts, lexicon).select(*keep, F.explode("mentions").alias("disorder"))
+    return _explode_mentions(with_mentions(posts, lexicon), keep)
 
 
 def count_mentions(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -64,7 +76,7 @@ def rank_counts(counts: DataFrame) -> DataFrame:
 def hourly_counts(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Mentions per UTC hour of posting time; late posts count like others."""
     hour = F.date_trunc("hour", F.timestamp_seconds("created_utc")).alias("hour")
-    tagged = with_mentions(posts, lexicon).select(hour, F.explode("mentions").alias("disorder"))
+    tagged = _explode_mentions(with_mentions(posts, lexicon).select(hour, "mentions"), ["hour"])
     return tagged.groupBy("hour", "disorder").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -77,8 +89,7 @@ def windowed_counts(posts: DataFrame, lexicon: Lexicon, lateness: str = "2 hours
     are dropped.
     """
     timed = with_mentions(posts, lexicon).withColumn("event_time", F.timestamp_seconds("created_utc"))
-    tagged = timed.withWatermark("event_time", lateness).select(
-        "event_time", F.explode("mentions").alias("disorder"))
+    tagged = _explode_mentions(timed.withWatermark("event_time", lateness), ["event_time"])
     counts = tagged.groupBy(F.window("event_time", window), "disorder").agg(F.count(F.lit(1)).alias("count"))
     return counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                          "disorder", "count")
@@ -134,8 +145,7 @@ def first_delivery_totals(posts: DataFrame, lexicon: Lexicon, state_dir: str, ou
         new = with_mentions(first, lexicon).select("post_id", "mentions", F.lit(batch_id).cast("long").alias("batch_id"))
         (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(seen_path))
-        added = (state(spark, seen_path, seen_schema).where(F.col("batch_id") == batch_id)
-                 .select(F.explode("mentions").alias("disorder"))
+        added = (_explode_mentions(state(spark, seen_path, seen_schema).where(F.col("batch_id") == batch_id), [])
                  .groupBy("disorder").agg(F.count(F.lit(1)).alias("posts"))
                  .withColumn("batch_id", F.lit(batch_id).cast("long")))
         (added.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -151,16 +161,15 @@ def first_delivery_totals(posts: DataFrame, lexicon: Lexicon, state_dir: str, ou
 def cooccurrence(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Deliveries mentioning each unordered pair of distinct canonical names.
 
-    A delivery's mention set is bounded by the lexicon, so its pairs are too.
+    Pairs come from two chained explodes of a delivery's mention set, which is
+    bounded by the lexicon, so a post yields at most a lexicon-squared number
+    of candidate pairs before the ``a < b`` filter.
     """
-    names = F.array_sort(F.col("mentions"))
-    n = F.size(names)
-    idx = F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0)))
-    pairs = F.flatten(F.transform(idx, lambda i: F.transform(
-        F.filter(idx, lambda j: j > i),
-        lambda j: F.struct(F.get(names, i).alias("disorder_a"), F.get(names, j).alias("disorder_b")))))
-    rows = with_mentions(posts, lexicon).where(F.size("mentions") > 1).select(F.explode(pairs).alias("p"))
-    return rows.groupBy("p.disorder_a", "p.disorder_b").agg(F.count(F.lit(1)).alias("posts"))
+    multi = with_mentions(posts, lexicon).where(F.size("mentions") > 1).select("mentions")
+    first = multi.select("mentions", F.explode("mentions").alias("disorder_a"))
+    pairs = first.select("disorder_a", F.explode("mentions").alias("disorder_b")).where(
+        F.col("disorder_a") < F.col("disorder_b"))
+    return pairs.groupBy("disorder_a", "disorder_b").agg(F.count(F.lit(1)).alias("posts"))
 
 
 def distinct_authors(posts: DataFrame, lexicon: Lexicon, rsd: float = 0.01) -> DataFrame:
