@@ -165,9 +165,10 @@ def cooccurrence(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     bounded by the lexicon, so a post yields at most a lexicon-squared number
     of candidate pairs before the ``a < b`` filter.
     """
-    multi = with_mentions(posts, lexicon).where(F.size("mentions") > 1).select("mentions")
-    first = multi.select("mentions", F.explode("mentions").alias("disorder_a"))
-    pairs = first.select("disorder_a", F.explode("mentions").alias("disorder_b")).where(
+    # No size filter before the explodes: it would be pushed below the
+    # projection and recompute the mention array.
+    first = with_mentions(posts, lexicon).select("mentions", F.explode_outer("mentions").alias("disorder_a"))
+    pairs = first.select("disorder_a", F.explode_outer("mentions").alias("disorder_b")).where(
         F.col("disorder_a") < F.col("disorder_b"))
     return pairs.groupBy("disorder_a", "disorder_b").agg(F.count(F.lit(1)).alias("posts"))
 

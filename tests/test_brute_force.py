@@ -353,3 +353,143 @@ def test_classify_payloads(spark, data_root, scale):
             want.append((r["url"], r["fetched_at"], kind))
     got = normalized_rows(intake.classify_payloads(spark, root).collect())
     assert got == normalized_rows(want)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_land_payloads(spark, data_root, scale):
+    root = f"{data_root}/{scale}"
+    ext = {"JSON": ".json", "CSV": ".csv", "NII": ".nii.gz", "Plain Text": ".txt", "Unknown Binary": ".bin"}
+    mime = {"NII": "application/gzip", "EEG": "application/octet-stream", "CSV": "text/csv",
+            "JSON": "application/json", "Plain Text": "text/plain"}
+    want = []
+    for r in rows_of(root, "fetched_payloads"):
+        kind = py_kind(r["url"], r["content_type"], r["content"])
+        if not kind:
+            continue
+        name = r["filename"] or ""
+        if kind == "EEG":
+            e = name[name.rfind("."):] if "." in name else ""
+        else:
+            e = ext[kind]
+        key = f"data/{kind.lower()}/" + (f"{r['dataset_id']}/" if r["dataset_id"] is not None else "")
+        key += f"{r['source']}_{name}_{r['fetched_at'].strftime('%Y%m%d_%H%M%S')}{e}"
+        want.append((key, kind, mime.get(kind, "application/octet-stream"), r["dataset_id"], len(r["content"])))
+    got = normalized_rows(intake.land_payloads(spark, root).collect())
+    assert got == normalized_rows(want)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_normalize_text_columns(spark, data_root, scale):
+    root = f"{data_root}/{scale}"
+    want = [(r["source_file"], r["line_no"], *[norm(r[c]) for c in CELLS]) for r in rows_of(root, "stat_rows")]
+    got = normalized_rows(statistics.normalize_text_columns(spark, root).collect())
+    assert got == normalized_rows(want)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_flatten_nested_text(spark, data_root, scale):
+    root = f"{data_root}/{scale}"
+    want = [(r["object_key"], flat(r["Abstract"])) for r in rows_of(root, "article_docs")]
+    got = normalized_rows(literature.flatten_nested_text(spark, root).collect())
+    assert got == normalized_rows(want)
+
+
+def py_article(content):
+    import io
+    import tarfile
+    import xml.etree.ElementTree as ET
+
+    try:
+        with tarfile.open(fileobj=io.BytesIO(content), mode="r:gz") as tar:
+            members = [m for m in tar.getmembers() if m.name.endswith(".nxml")]
+            if not members:
+                return None
+            text = tar.extractfile(members[0]).read().decode("utf-8")
+        root = ET.fromstring(text)
+    except Exception:
+        return None
+
+    def txt(els):
+        return " ".join(t for el in els for t in el.itertext()).strip()
+    meta = root.find("front/article-meta")
+    t = meta.find("title-group/article-title") if meta is not None else None
+    if t is not None and txt([t]) == "":
+        return None
+    a = meta.find("abstract") if meta is not None else None
+    pub = meta.find("pub-date") if meta is not None else None
+    y = pub.find("year") if pub is not None else None
+    body = root.find("body")
+    return ("No Title" if t is None else txt([t]), "No Abstract" if a is None else txt(a.findall("p")),
+            "" if body is None else txt([body]), "No Date" if y is None else txt([y]))
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_extract_article_fields(spark, data_root, scale):
+    root = f"{data_root}/{scale}"
+    best = {}
+    for r in rows_of(root, "fetched_payloads"):
+        if r["source"] != "pmc":
+            continue
+        fields = py_article(r["content"])
+        if fields is None:
+            continue
+        m = re.search(r"PMC([0-9]+)", r["filename"] or "")
+        pid = m.group(1) if m else ""
+        rank = (-r["fetched_at"].timestamp(), r["url"])
+        if pid not in best or rank < best[pid][0]:
+            best[pid] = (rank, (pid, *fields))
+    got = normalized_rows(intake.extract_article_fields(spark, root).collect())
+    assert got == normalized_rows([v[1] for v in best.values()])
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_plan_imaging_ingest(spark, data_root, scale):
+    root = f"{data_root}/{scale}"
+    landed = set()
+    for r in rows_of(root, "study_meta"):
+        m = re.match(r"data/([^/]+)/([^/]+)/", r["object_key"])
+        if m:
+            landed.add((m.group(1), m.group(2)))
+    todo = set()
+    for r in rows_of(root, "json_objects"):
+        if r["kind"] != "catalog":
+            continue
+        try:
+            edges = json.loads(r["body"])["data"]["datasets"]["edges"]
+        except (ValueError, KeyError, TypeError):
+            continue
+        if not isinstance(edges, list):
+            continue
+        nodes = [((e or {}).get("node") or {}) for e in edges]
+        # latest date first (nulls last), ties by id ascending (nulls last)
+        ranked = sorted(nodes, key=lambda n: (n.get("id") is None, n.get("id") or ""))
+        ranked = sorted(ranked, key=lambda n: n.get("created") or "", reverse=True)
+        ranked = sorted(ranked, key=lambda n: n.get("created") is None)
+        folder = {"MRI": "nii", "EEG": "eeg"}.get(r["request_key"])
+        for n in ranked[:20]:
+            if folder and n.get("id") is not None and (folder, n["id"]) not in landed:
+                todo.add((n["id"], folder))
+    listing = rows_of(root, "file_listing")
+
+    def firsts(pred):
+        best = {}
+        for f in listing:
+            if not pred(f["path"]):
+                continue
+            key = (f["dataset_id"], f["path"].split("/")[0])
+            if key not in best or (f["position"], f["path"]) < best[key][:2]:
+                best[key] = (f["position"], f["path"])
+        return best
+
+    def outside(p):
+        return not p.startswith("derivatives/") and "/derivatives/" not in p
+    mri = firsts(lambda p: "/anat/" in p and p.endswith(("T1w.nii.gz", "T2w.nii.gz")) and outside(p))
+    eeg = firsts(lambda p: p.lower().endswith((".edf", ".bdf", ".set", ".vhdr", ".vmrk", ".eeg", ".mat"))
+                 and outside(p))
+    want = []
+    for (ds, folder) in todo:
+        for (d, sub), (_, path) in (mri if folder == "nii" else eeg).items():
+            if d == ds:
+                want.append((ds, folder, sub, path))
+    got = normalized_rows(intake.plan_imaging_ingest(spark, root).collect())
+    assert got == normalized_rows(want)
