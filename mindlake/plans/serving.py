@@ -194,3 +194,55 @@ def unmapped_disorder_labels(spark: SparkSession, root: str) -> DataFrame:
         rows = rows.where(F.col("_c").isNull()).drop("_c")
         out = rows if out is None else out.unionByName(rows)
     return out
+
+
+# --- serving from the published lake ------------------------------------------
+
+PUBLISHED_PAPERS = ("paperId string, title string, authors string, abstract string, year int, "
+                    "disorders string, disorder string")
+PUBLISHED_DATASETS = ("dataset_id string, name string, modalities array<string>, studyDesign string, "
+                      "studyDomain string, species string, date string, folder string, disorder string")
+PUBLISHED_PREVALENCE = ("source_file string, line_no int, Entity string, Code string, Year int, "
+                        "percentage double, TotalPercentageOfPopulation double, Unemployment double, "
+                        "SuicideDeathsRate double, disorder string")
+
+
+def lake_menu(spark: SparkSession, exploitation: str, lexicon: Lexicon) -> DataFrame:
+    """The report menu from the published tables' partition labels (directory listings only)."""
+    from mindlake.sources.files import list_partition_values
+
+    labels = [list_partition_values(spark, f"{exploitation}/{t}", "disorder")
+              for t in ("prevalence_by_disorder", "papers_by_disorder")]
+    for folder_dir in list_partition_values(spark, f"{exploitation}/datasets_by_disorder", "folder").collect():
+        labels.append(list_partition_values(
+            spark, f"{exploitation}/datasets_by_disorder/folder={folder_dir.folder}", "disorder"))
+    return menu_from(partition_labels(labels), lexicon)
+
+
+def lake_sections(spark: SparkSession, exploitation: str, lexicon: Lexicon, canonical: str,
+                  entity: str) -> dict[str, DataFrame]:
+    """The per-disorder report read from the published lake.
+
+    Every table is read with a filter on its ``disorder`` partition column,
+    so only the partitions of the chosen disorder's variants are scanned.
+    """
+    from mindlake.functions.text import normalize_value
+    from mindlake.sources.files import scan_partitions
+
+    variants = [v.lower() for v in lexicon.variants_of(canonical)]
+    papers = scan_partitions(spark, f"{exploitation}/papers_by_disorder", "disorder", variants,
+                             "json", PUBLISHED_PAPERS)
+    datasets = scan_partitions(spark, f"{exploitation}/datasets_by_disorder", "disorder", variants,
+                               "json", PUBLISHED_DATASETS)
+    prevalence = scan_partitions(spark, f"{exploitation}/prevalence_by_disorder", "disorder", variants,
+                                 "csv", PUBLISHED_PREVALENCE)
+    series = prevalence.where((F.col("Entity") == normalize_value(entity)) & F.col("Year").isNotNull())
+    papers = papers.select("paperId", "title", "authors", "abstract", "year", "disorder")
+    return {
+        "menu": lake_menu(spark, exploitation, lexicon),
+        "series": series.select("source_file", "line_no", "Year", "percentage"),
+        "countries": prevalence.select("Entity").where(F.col("Entity").isNotNull()).distinct(),
+        "articles_per_year": articles_per_year_from(papers),
+        "latest_articles": latest_articles_from(papers),
+        "datasets": dataset_listing_from(datasets),
+    }
