@@ -289,7 +289,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-# Reference SQL (DuckDB, tables registered as views by name).
+# The same result stated in SQL (DuckDB, tables registered as views by name).
 
 # First anatomical T1w/T2w file per dataset and top-level folder, outside derivatives.
 FIRST_MRI_FILES_SQL = """

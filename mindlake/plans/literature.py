@@ -88,7 +88,7 @@ def run_papers_by_disorder(spark: SparkSession, trusted: str, exploitation: str)
     return write_partitioned(out, f"{exploitation}/papers_by_disorder", ["disorder"], "json")
 
 
-# Reference SQL (DuckDB): keywords that found each search-result paper.
+# The same result stated in SQL (DuckDB): keywords that found each search-result paper.
 PAPER_KEYWORDS_SQL = """
 WITH rows AS (
     SELECT trim(paperId) AS paperId,

@@ -176,7 +176,7 @@ def approx_distinct_authors_per_disorder(spark: SparkSession, root: str) -> Data
     return live.distinct_authors(read_table(spark, root, "post_stream"), stream_lexicon(spark, root))
 
 
-# Reference SQL (DuckDB, tables registered as views by name) for the mention
+# The same result stated in SQL (DuckDB, tables registered as views by name) for the mention
 # queries: a canonical name is mentioned when any of its stream-preset variants
 # is a substring of the lower-cased title and body joined by a space.
 def _mention_tags_sql(source: str) -> str:

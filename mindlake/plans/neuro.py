@@ -143,7 +143,7 @@ def run_datasets_by_disorder(spark: SparkSession, trusted: str, exploitation: st
     return write_partitioned(out, f"{exploitation}/datasets_by_disorder", ["folder", "disorder"], "json")
 
 
-# Reference SQL (DuckDB): fields encoded in each landed file path.
+# The same result stated in SQL (DuckDB): fields encoded in each landed file path.
 PATH_FIELDS_SQL = """
 WITH f AS (
     SELECT path,

@@ -132,7 +132,7 @@ def approx_prevalence_quantiles(spark: SparkSession, root: str, accuracy: int =
             .select("disorder", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")))
 
 
-# Reference SQL (DuckDB): raw prevalence cells that should be numbers but are not.
+# The same result stated in SQL (DuckDB): raw prevalence cells that should be numbers but are not.
 INVALID_NUMERIC_CELLS_SQL = """
 WITH cells AS (
     UNPIVOT (SELECT source_file, line_no, Year, AlcoholUseDisorders, DrugUseDisorders,

@@ -193,7 +193,7 @@ def message_values(posts: DataFrame) -> DataFrame:
 
 def archive_records(posts: DataFrame) -> DataFrame:
     """Every delivery with its six post fields and an object name (post id + processing time)."""
-    name = F.concat(F.lit("reddit_"), F.col("post_id"), F.lit("_"),
+    name = F.concat(F.lit("post_"), F.col("post_id"), F.lit("_"),
                     F.date_format(F.current_timestamp(), "yyyyMMdd_HHmmss_SSS"),
                     F.lit("_"), F.col("msg_offset").cast("string"), F.lit(".json"))
     return posts.select("msg_offset", *POST_FIELDS, name.alias("object_name"))

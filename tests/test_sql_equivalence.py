@@ -1,4 +1,4 @@
-"""Queries compared with independent DuckDB SQL over the same tables (sf0.01)."""
+"""Queries compared with the same results stated in DuckDB SQL over the same tables."""
 
 from __future__ import annotations
 
