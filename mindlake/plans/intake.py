@@ -74,6 +74,11 @@ def routed_csv_rows(spark: SparkSession, root: str, family: str) -> DataFrame:
     return ops.csv_cells(_csv_payloads(spark, root).where(F.col("family") == family), names)
 
 
+def routed_prevalence_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Data lines of fetched prevalence CSV files, as raw text cells ready for cleaning."""
+    return routed_csv_rows(spark, root, "prevalence")
+
+
 def rejected_csv_sources(spark: SparkSession, root: str) -> DataFrame:
     """CSV payloads whose header matches no known family, kept as a reject list."""
     return route_csv_sources(spark, root).where(F.col("family") == "rejected")

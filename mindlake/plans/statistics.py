@@ -170,3 +170,12 @@ def prevalence_trend(spark: SparkSession, root: str) -> DataFrame:
     return yearly.select("Entity", "disorder", "Year", "mean_percentage",
                          prev_year.alias("previous_year"),
                          (F.col("mean_percentage") - prev_value).alias("change"))
+
+
+def survey_continent_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Mean therapy-survey measures per continent and year, with the number of rows behind them."""
+    rows = survey_by_geography(spark, root)
+    return rows.groupBy("Continent", "Year").agg(
+        *[F.avg(c).alias(f"{c}_mean") for c in ops.SURVEY_MEASURES],
+        F.count(F.lit(1)).alias("rows"),
+    )

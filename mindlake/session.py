@@ -8,7 +8,6 @@ session without it gets a private folder so tests and laptops still work.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -71,19 +70,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/mindlake/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on executors that do not have it installed.
-
-    Python UDFs and ``mapInPandas`` functions refer to ``mindlake`` modules;
-    a cluster whose executors lack the package gets it as a zip on the
-    Python path.
-    """
-    import shutil
-
-    here = os.path.dirname(os.path.abspath(__file__))
-    folder = tempfile.mkdtemp(prefix="mindlake-pkg-")
-    archive = shutil.make_archive(os.path.join(folder, "mindlake"), "zip",
-                                  os.path.dirname(here), "mindlake")
-    spark.sparkContext.addPyFile(archive)
