@@ -248,8 +248,13 @@ def ingest_articles(spark: SparkSession, root: str, ledger: DataFrame | None = N
     lexicon = lexicon_from_table(read_table(spark, root, "term_map"), "article")
     seen = _ledger(spark, root) if ledger is None else ledger
     wanted = resolve_archive_links(spark, root).join(seen, "PMC_ID", "left_anti")
-    payloads = read_table(spark, root, "fetched_payloads").select("url", "fetched_at", "content")
-    latest = first_by(payloads, ["url"], [-F.unix_micros(F.col("fetched_at").cast("timestamp"))])
+    # Only payloads of wanted links move past the scan; the newest download of
+    # each link is chosen on keys alone, then its bytes are joined back.
+    payloads = read_table(spark, root, "fetched_payloads").select("url", "fetched_at", "content") \
+        .join(wanted.select("url"), "url", "left_semi")
+    newest = first_by(payloads.select("url", "fetched_at"), ["url"],
+                      [-F.unix_micros(F.col("fetched_at").cast("timestamp"))])
+    latest = payloads.join(newest, ["url", "fetched_at"], "left_semi").dropDuplicates(["url"])
     archives = wanted.join(latest, "url").select("PMC_ID", "url", "fetched_at", "content")
     fields = _tagged(ops.extract_articles(archives), lexicon)
     return fields.select("PMC_ID", F.col("title").alias("Title"), F.col("abstract").alias("Abstract"),
