@@ -26,6 +26,11 @@ PAPERS_PER_RESPONSE = 10
 SEARCH_WINDOW_DAYS = 7
 
 
+def _utc_timestamp(name: str) -> F.Column:
+    """A timestamp column as an instant (landed times are UTC wall-clock values)."""
+    return F.col(name).cast("timestamp").alias(name)
+
+
 def _responses(spark: SparkSession, root: str, kind: str) -> DataFrame:
     return read_table(spark, root, "json_objects").where(F.col("kind") == kind)
 
@@ -34,7 +39,8 @@ def _responses(spark: SparkSession, root: str, kind: str) -> DataFrame:
 
 def classify_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Kind of every fetched payload; unknown kinds dropped."""
-    return ops.classify(read_table(spark, root, "fetched_payloads")).select("url", "fetched_at", "kind")
+    return ops.classify(read_table(spark, root, "fetched_payloads")).select(
+        "url", _utc_timestamp("fetched_at"), "kind")
 
 
 def land_payloads(spark: SparkSession, root: str) -> DataFrame:
@@ -59,7 +65,7 @@ def _csv_payloads(spark: SparkSession, root: str) -> DataFrame:
 def route_csv_sources(spark: SparkSession, root: str) -> DataFrame:
     """Family (prevalence, survey or rejected) of every CSV payload by its header."""
     return _csv_payloads(spark, root).select(
-        "url", "fetched_at", "family", F.size("header").cast("int").alias("columns"))
+        "url", _utc_timestamp("fetched_at"), "family", F.size("header").cast("int").alias("columns"))
 
 
 def routed_csv_rows(spark: SparkSession, root: str, family: str) -> DataFrame:
