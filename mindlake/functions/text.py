@@ -1,10 +1,10 @@
 """Text column expressions.
 
 Everything that Spark can express natively stays a built-in expression so it
-runs inside whole-stage code generation.  Two things Spark lacks are done in
-Arrow-batched pandas UDFs: Unicode NFKC normalisation and walking the string
-leaves of nested JSON.  Both UDFs only receive the rows that need them (the
-others are passed as null), so plain-ASCII text never leaves the JVM.
+runs inside whole-stage code generation.  Unicode NFKC normalisation uses the
+ICU library bundled with Spark, called in the JVM.  Walking the string leaves
+of nested JSON is done in an Arrow-batched pandas UDF that only receives the
+values that look like JSON (the others are passed as null).
 """
 
 from __future__ import annotations
@@ -18,11 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
-# Python's str.strip() removes these ASCII characters; Java's trim does not
-# remove \x1c-\x1f, so the native path spells them out.
-_ASCII_SPACE = r"[\t\n\x0b\x0c\r\x1c-\x1f ]"
+# White space exactly as Python's str.strip() sees it (checked over every code
+# point): Java's \s, the Unicode separators \p{Z}, \x1c-\x1f and \x85.
+UNICODE_SPACE = r"[\s\p{Z}\x1c-\x1f\x85]"
 _ASCII_ONLY = r"^[\x00-\x7F]*$"
 
+# ICU (bundled with Spark) normalises in the JVM: compose(text, compat=true) is NFKC.
+_ICU_NORMALIZER = "com.ibm.icu.text.Normalizer"
+_icu_state: dict[str, bool] = {}
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -40,17 +44,43 @@ def _nfkc_lower_udf(values: pd.Series) -> pd.Series:
     return values.map(normalize_value, na_action="ignore")
 
 
+def _icu_available() -> bool:
+    """Whether the running Spark has ICU on its class path (Spark 4 bundles it)."""
+    if "ok" not in _icu_state:
+        from pyspark.sql import SparkSession
+
+        spark = SparkSession.getActiveSession()
+        if spark is None:
+            return True
+        try:
+            spark.sparkContext._jvm.java.lang.Class.forName(_ICU_NORMALIZER)
+            _icu_state["ok"] = True
+        except Exception:
+            _icu_state["ok"] = False
+    return _icu_state["ok"]
+
+
+def strip_space(c: Column | str) -> Column:
+    """Remove leading and trailing white space (the same set as Python's ``str.strip``)."""
+    return F.regexp_replace(_col(c), f"^{UNICODE_SPACE}+|{UNICODE_SPACE}+$", "")
+
+
 def normalize_text(c: Column | str, null_as: str | None = None) -> Column:
     """Strip white space, lower-case, then NFKC-normalise, in that order.
 
     Because NFKC comes last, a trademark sign becomes upper-case ``TM``.  Null
-    stays null unless ``null_as`` is given (papers use ``""``).  ASCII-only
-    values take an exact native path; only the rest cross into Python.
+    stays null unless ``null_as`` is given (papers use ``""``).  Everything
+    runs in the JVM: ASCII-only values need no normalisation, and the rest go
+    through ICU's NFKC.  Without ICU the rest fall back to an Arrow UDF.
     """
     c = _col(c)
+    lowered = F.lower(strip_space(c))
     is_ascii = c.rlike(_ASCII_ONLY)
-    native = F.lower(F.regexp_replace(c, f"^{_ASCII_SPACE}+|{_ASCII_SPACE}+$", ""))
-    out = F.coalesce(F.when(is_ascii, native), _nfkc_lower_udf(F.when(~is_ascii, c)))
+    if _icu_available():
+        nfkc = F.java_method(F.lit(_ICU_NORMALIZER), F.lit("compose"), lowered, F.lit(True))
+        out = F.when(c.isNull(), F.lit(None).cast("string")).when(is_ascii, lowered).otherwise(nfkc)
+    else:
+        out = F.coalesce(F.when(is_ascii, lowered), _nfkc_lower_udf(F.when(~is_ascii, c)))
     if null_as is not None:
         out = F.coalesce(out, F.lit(null_as))
     return out

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from mindlake.functions.numbers import parse_decimal
 from mindlake.functions.paths import ingest_timestamp, search_keyword
-from mindlake.functions.text import flatten_text, join_values, normalize_text, year_prefix
+from mindlake.functions.text import flatten_text, join_values, normalize_text, strip_space, year_prefix
 from mindlake.operators.relational import first_by
-from mindlake.operators.statistics import strip_space
 
 PAPER_COLUMNS = ("paperId", "title", "authors", "abstract", "year", "disorders")
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mindlake.functions.numbers import MISSING_TOKENS, DECIMAL_SHAPE, clip_range, parse_decimal, parse_whole
-from mindlake.functions.text import normalize_text, parse_flexible_date, standardize_date
+from mindlake.functions.text import normalize_text, parse_flexible_date, standardize_date, strip_space
 
 # The seven disorder measures of a prevalence file, in file order.
 DISORDER_MEASURES = (
@@ -30,14 +30,6 @@ SURVEY_CELLS = ("Indicator", "Group", "State", "Period", "Start", "End") + SURVE
 
 FILE_KEYS = ("source_file", "line_no")
 
-# White space as Python's str.strip() sees it, for native stripping.
-UNICODE_SPACE = r"[\s\p{Z}\x1c-\x1f\x85]"
-
-
-def strip_space(c: Column) -> Column:
-    return F.regexp_replace(c, f"^{UNICODE_SPACE}+|{UNICODE_SPACE}+$", "")
-
-
 def drop_repeated_lines(df: DataFrame, cells: list[str]) -> DataFrame:
     """Keep the smallest ``line_no`` of lines whose cells are all equal within a file.
 

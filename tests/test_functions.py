@@ -86,3 +86,13 @@ def test_substring_terms_and_labels(spark):
     assert got == [["anxiety", "ptsd"], []]
     got = _one_col(spark, ["PTSD", "Depression", "bipolar", None], lambda c: canonical_of_label(c, STREAM))
     assert got == ["anxiety", "depression", None, None]
+
+
+def test_normalize_text_fallback_matches_jvm_path(spark, monkeypatch):
+    import mindlake.functions.text as text
+
+    values = [" ﬁ Ａ ™\n", None, "  France ", "İstanbul ΣΑΣ", "　ｶﾞ ", "plain"]
+    native = _one_col(spark, values, normalize_text)
+    monkeypatch.setattr(text, "_icu_state", {"ok": False})
+    fallback = _one_col(spark, values, normalize_text)
+    assert native == fallback == [text.normalize_value(v) for v in values]
