@@ -17,7 +17,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from mindlake.plans import intake, literature, neuro, statistics
-from tests.helpers import normalized_rows
+from tests.helpers import assert_rows_close, normalized_rows
 
 SCALES = ["sf0.01", "odd"]
 DECIMAL = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
@@ -493,3 +493,167 @@ def test_plan_imaging_ingest(spark, data_root, scale):
                 want.append((ds, folder, sub, path))
     got = normalized_rows(intake.plan_imaging_ingest(spark, root).collect())
     assert got == normalized_rows(want)
+
+
+DISORDERS = MEASURES[:7]
+
+
+def py_lookup(root, kinds):
+    best = {}
+    for r in rows_of(root, "place_map"):
+        if r["kind"] in kinds:
+            rank = (kinds.index(r["kind"]), r["continent"])
+            if r["name"] not in best or rank < best[r["name"]][0]:
+                best[r["name"]] = (rank, r["continent"])
+    return {k: v[1] for k, v in best.items()}
+
+
+def mean(values):
+    vals = [v for v in values if v is not None]
+    return sum(vals) / len(vals) if vals else None
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_statistics_by_geography(spark, data_root, scale):
+    root = f"{data_root}/{scale}"
+    lookup = py_lookup(root, ["country", "region"])
+    groups = {}
+    for r in py_clean_prevalence(root):
+        entity, year = r[2], r[4]
+        if entity is None or year is None:
+            continue
+        vals = dict(zip(MEASURES, r[5:]))
+        groups.setdefault((entity, lookup.get(entity, "Unknown"), year), []).append(vals)
+    want = []
+    for (entity, continent, year), rows in groups.items():
+        sdr = [v["SuicideDeathsRate"] for v in rows if v["SuicideDeathsRate"] is not None]
+        want.append((entity, continent, year, sum(sdr) if sdr else 0.0,
+                     *[mean([v[c] for v in rows]) for c in DISORDERS + ["TotalPercentageOfPopulation", "Unemployment"]],
+                     len(rows)))
+    assert_rows_close(statistics.statistics_by_geography(spark, root).collect(), want)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_assign_continent(spark, data_root, scale):
+    root = f"{data_root}/{scale}"
+    lookup = py_lookup(root, ["country", "region"])
+    entities = {r[2] for r in py_clean_prevalence(root) if r[2] is not None}
+    want = [(e, lookup.get(e, "Unknown")) for e in entities]
+    assert normalized_rows(statistics.assign_continent(spark, root).collect()) == normalized_rows(want)
+
+
+def py_long(root):
+    out = []
+    for r in py_clean_prevalence(root):
+        vals = dict(zip(MEASURES, r[5:]))
+        for d in DISORDERS:
+            out.append({"Entity": r[2], "Year": r[4], "disorder": d.lower(), "percentage": vals[d]})
+    return out
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_continent_year_summary_and_top_countries(spark, data_root, scale):
+    root = f"{data_root}/{scale}"
+    lookup = py_lookup(root, ["country", "region"])
+    groups = {}
+    per_entity = {}
+    for r in py_long(root):
+        if r["Year"] is None or r["Entity"] is None:
+            continue
+        groups.setdefault((lookup.get(r["Entity"], "Unknown"), r["Year"], r["disorder"]), []).append(r)
+        if r["percentage"] is not None:
+            per_entity.setdefault((r["disorder"], r["Year"], r["Entity"]), []).append(r["percentage"])
+    want = [(c, y, d, mean([x["percentage"] for x in rows]), len({x["Entity"] for x in rows}), len(rows))
+            for (c, y, d), rows in groups.items()]
+    assert_rows_close(statistics.continent_year_summary(spark, root).collect(), want)
+
+    by_group = {}
+    for (d, y, e), vals in per_entity.items():
+        by_group.setdefault((d, y), []).append((e, sum(vals) / len(vals)))
+    top = []
+    for (d, y), items in by_group.items():
+        items.sort(key=lambda x: (-x[1], x[0]))
+        top += [(d, y, i + 1, e, m) for i, (e, m) in enumerate(items[:10])]
+    got = normalized_rows(statistics.top_countries_per_disorder(spark, root).collect())
+    assert len(got) == len(top)
+    # ranks are compared by (disorder, year, entity); near-equal means may order differently
+    assert {(g[0], g[1], g[3]) for g in got} == {(t[0], t[1], t[3]) for t in top}
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_survey_by_geography(spark, data_root, scale):
+    root = f"{data_root}/{scale}"
+    lookup = py_lookup(root, ["state"])
+    want = []
+    for r in py_clean_survey(root):
+        m = re.search(r"[0-9]{4}", r[5] or "")
+        if not m:
+            continue
+        want.append((r[0], r[1], r[4], lookup.get(r[4], "Unknown"), int(m.group(0)), r[8], r[9], r[10]))
+    assert normalized_rows(statistics.survey_by_geography(spark, root).collect()) == normalized_rows(want)
+
+
+def py_path_fields(path):
+    m = re.search(r"(?:^|/)data/([^/]*)", path)
+    folder = m.group(1) if m else ""
+    m = re.search(r"(?:^|/)data/[^/]*/([^/]*)", path)
+    dataset = m.group(1) if m else ""
+    name = path.rsplit("/", 1)[-1]
+    m = re.match(r"^.*?sub-([0-9]*)", name)
+    subject = m.group(1) if m else ""
+    m = re.search(r"_([0-9]{8}_[0-9]{6})", name)
+    ts = m.group(1) if m else ""
+    return folder, dataset, name, subject, ts
+
+
+def py_meta(root, folder):
+    best = {}
+    for r in rows_of(root, "study_meta"):
+        if not re.search(rf"(^|/)data/{folder}/", r["object_key"]):
+            continue
+        if r["id"] not in best or r["object_key"] < best[r["id"]]["object_key"]:
+            best[r["id"]] = r
+    return {k: (v["date"], v["name"], (v["modalities"] or [None])[0] if v["modalities"] else None,
+                v["studyDesign"], v["studyDomain"], v["species"]) for k, v in best.items()}
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_imaging_catalogs(spark, data_root, scale):
+    from mindlake.functions.headers import EEG_SUFFIXES, decode_edf, decode_nifti
+
+    root = f"{data_root}/{scale}"
+    files = rows_of(root, "scan_objects")
+    none6 = (None,) * 6
+    meta = py_meta(root, "nii")
+    ranked = {}
+    for f in files:
+        if not f["path"].endswith(".nii.gz"):
+            continue
+        folder, dataset, name, subject, ts = py_path_fields(f["path"])
+        key = (-(int(ts.replace("_", "")) if ts else -1), f["path"])
+        if (dataset, subject) not in ranked or key < ranked[(dataset, subject)][0]:
+            ranked[(dataset, subject)] = (key, f, (name, dataset, subject, ts))
+    mri = []
+    for _, f, (name, dataset, subject, ts) in ranked.values():
+        ok, shape, affine, err = decode_nifti(f["content"])
+        if ok:
+            mri.append((f["path"], name, dataset, subject, ts, ok, shape, affine, err, *meta.get(dataset, none6)))
+    got = normalized_rows(neuro.build_mri_catalog(spark, root).collect())
+    import numpy as np
+
+    def f32(rows):
+        return [r[:7] + (tuple(tuple(float(np.float32(v)) for v in row) for row in r[7]),) + r[8:] for r in rows]
+    assert got == normalized_rows(f32(mri))
+
+    meta = py_meta(root, "eeg")
+    eeg = []
+    for f in files:
+        if not f["path"].endswith(EEG_SUFFIXES):
+            continue
+        folder, dataset, name, subject, ts = py_path_fields(f["path"])
+        ok, rate, ch, dur, err = decode_edf(f["path"], f["content"])
+        eeg.append((f["path"], name, dataset, subject, ok,
+                    None if rate is None else float(np.float32(rate)), ch,
+                    None if dur is None else float(np.float32(dur)), err, *meta.get(dataset, none6)))
+    got = normalized_rows(neuro.build_eeg_catalog(spark, root).collect())
+    assert got == normalized_rows(eeg)
