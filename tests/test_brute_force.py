@@ -657,3 +657,176 @@ def test_imaging_catalogs(spark, data_root, scale):
                     None if dur is None else float(np.float32(dur)), err, *meta.get(dataset, none6)))
     got = normalized_rows(neuro.build_eeg_catalog(spark, root).collect())
     assert got == normalized_rows(eeg)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_imaging_summaries(spark, data_root, scale):
+    from mindlake.functions.headers import EEG_SUFFIXES, decode_edf, decode_nifti
+
+    root = f"{data_root}/{scale}"
+    checked = []
+    for f in rows_of(root, "scan_objects"):
+        folder, dataset, _, subject, _ = py_path_fields(f["path"])
+        if f["path"].endswith(".nii.gz"):
+            checked.append((folder, dataset, subject, "mri", decode_nifti(f["content"])[0]))
+        if f["path"].endswith(EEG_SUFFIXES):
+            checked.append((folder, dataset, subject, "eeg", decode_edf(f["path"], f["content"])[0]))
+    summary = {}
+    for folder, dataset, _, _, ok in checked:
+        s = summary.setdefault((folder, dataset), [0, 0])
+        s[0] += 1
+        s[1] += int(ok)
+    want = [(f, d, n, v, n - v) for (f, d), (n, v) in summary.items()]
+    assert normalized_rows(neuro.imaging_validity_summary(spark, root).collect()) == normalized_rows(want)
+    cover = {}
+    for _, dataset, subject, modality, ok in checked:
+        if subject == "":
+            continue
+        c = cover.setdefault((dataset, subject), {"mri": False, "eeg": False})
+        c[modality] = c[modality] or ok
+    want = [(d, s, c["mri"], c["eeg"]) for (d, s), c in cover.items()]
+    assert normalized_rows(neuro.subject_modality_coverage(spark, root).collect()) == normalized_rows(want)
+
+
+def serving_variants(root, canonical):
+    return {r["variant"].lower() for r in rows_of(root, "term_map")
+            if r["preset"] == "serving" and r["canonical"] == canonical}
+
+
+def py_papers_by_disorder(root):
+    papers = [(pid, t, None, a, y, d) for pid, t, a, y, d in py_fulltext(root)] + py_search(root)
+    rows = []
+    for p in papers:
+        if p[5] == "":
+            rows.append(p + (None,))
+        else:
+            rows += [p + (piece.strip().lower(),) for piece in re.split(r",\s*", p[5])]
+    return rows
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_paper_serving_views(spark, data_root, scale):
+    from mindlake.plans import serving
+
+    root = f"{data_root}/{scale}"
+    variants = serving_variants(root, "anxiety")
+    papers = [p[:5] + (p[6],) for p in py_papers_by_disorder(root) if p[6] is not None and p[6] in variants]
+    assert normalized_rows(serving.papers_for_disorder(spark, root).collect()) == normalized_rows(papers)
+    per_year = {}
+    for p in papers:
+        if p[4] is not None:
+            per_year[p[4]] = per_year.get(p[4], 0) + 1
+    assert normalized_rows(serving.articles_per_year(spark, root).collect()) == normalized_rows(per_year.items())
+    ordered = sorted(papers, key=lambda p: (p[4] is None, -(p[4] or 0), p[0] is None, p[0] or "",
+                                            p[1] is None, p[1] or ""))[:5]
+
+    def cap(t):
+        return " ".join(w[:1].upper() + w[1:].lower() for w in t.split(" "))
+    want = [(i + 1, p[0], "No Title" if p[1] is None else cap(p[1]), "n.d." if p[4] is None else str(p[4]))
+            for i, p in enumerate(ordered)]
+    assert [tuple(r) for r in serving.latest_articles(spark, root).orderBy("rank").collect()] == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_dataset_and_country_views(spark, data_root, scale):
+    from mindlake.plans import serving
+
+    root = f"{data_root}/{scale}"
+    variants = serving_variants(root, "adhd")
+    want = []
+    for t in py_tag_datasets(root):
+        folder, dataset_id, _, date_, name, modalities, design, domain, species, disorder = t
+        if disorder.strip().lower() in variants:
+            want.append((folder, dataset_id.strip(), name, species, ", ".join(x for x in (modalities or []) if x is not None),
+                         design, domain, (date_ or "")[:10]))
+    assert normalized_rows(serving.dataset_listing(spark, root).collect()) == normalized_rows(want)
+    variants = serving_variants(root, "depression")
+    countries = {(r["Entity"],) for r in py_long(root) if r["disorder"] in variants and r["Entity"] is not None}
+    assert normalized_rows(serving.countries_for_disorder(spark, root).collect()) == normalized_rows(countries)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_approximate_answers_within_bounds(spark, data_root, scale):
+    root = f"{data_root}/{scale}"
+    values = {}
+    for r in py_long(root):
+        if r["percentage"] is not None:
+            values.setdefault(r["disorder"], []).append(r["percentage"])
+    for row in statistics.approx_prevalence_quantiles(spark, root).collect():
+        vals = sorted(values[row.disorder])
+        n = len(vals)
+        assert row.n == n
+        for q, est in ((0.5, row.p50), (0.9, row.p90)):
+            ranks = [i + 1 for i, v in enumerate(vals) if v == est]
+            assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1
+    exact = {}
+    for r in rows_of(root, "search_docs"):
+        if r["paperId"] is not None:
+            exact.setdefault(keyword(r["object_key"]), set()).add(r["paperId"].strip())
+    got = {r.keyword: r.papers for r in literature.approx_distinct_papers_per_keyword(spark, root).collect()}
+    assert set(got) == set(exact)
+    for k, ids in exact.items():
+        assert abs(got[k] - len(ids)) <= 0.05 * len(ids)
+
+
+def stream_terms(root):
+    return [(r["canonical"], r["variant"]) for r in rows_of(root, "term_map") if r["preset"] == "stream"]
+
+
+def py_mentions(root):
+    terms = stream_terms(root)
+    out = []
+    for p in rows_of(root, "post_stream"):
+        text = ((p["title"] or "") + " " + (p["selftext"] or "")).lower()
+        out.append((p, {c for c, v in terms if v in text}))
+    return out
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_distinct_authors_within_bounds(spark, data_root, scale):
+    from mindlake.plans import live
+
+    root = f"{data_root}/{scale}"
+    exact = {}
+    for p, names in py_mentions(root):
+        if p["author"] is None or p["author"] == "None":
+            continue
+        for n in names:
+            exact.setdefault(n, set()).add(p["author"])
+    got = {r.disorder: r.authors for r in live.approx_distinct_authors_per_disorder(spark, root).collect()}
+    assert set(got) == set(exact)
+    for n, authors in exact.items():
+        assert abs(got[n] - len(authors)) <= 0.05 * len(authors)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_menu_and_overview(spark, data_root, scale):
+    from urllib.parse import unquote
+
+    from mindlake.plans import serving
+
+    root = f"{data_root}/{scale}"
+    serving_terms = [r for r in rows_of(root, "term_map") if r["preset"] == "serving"]
+    by_variant = {}
+    for r in sorted(serving_terms, key=lambda r: (r["priority"], r["canonical"], r["variant"])):
+        by_variant.setdefault(r["variant"].lower(), r["canonical"])
+    prevalence = py_long(root)
+    papers = py_papers_by_disorder(root)
+    datasets = [(t[0], t[1].strip(), t[9].strip().lower()) for t in py_tag_datasets(root)]
+    labels = {r["disorder"] for r in prevalence} | {p[6] for p in papers if p[6] is not None} | {d[2] for d in datasets}
+    menu = {by_variant.get(unquote(label).lower()) for label in labels} - {None}
+    assert {r.canonical for r in serving.disorder_menu(spark, root).collect()} == menu
+
+    counts = {}
+    for _, names in py_mentions(root):
+        for n in names:
+            counts[n] = counts.get(n, 0) + 1
+    want = []
+    for canonical in {r["canonical"] for r in serving_terms}:
+        def hit(label):
+            return label is not None and by_variant.get(label.lower()) == canonical
+        n_papers = len({p[0] for p in papers if hit(p[6])})
+        n_sets = len({(d[0], d[1]) for d in datasets if hit(d[2])})
+        pct = [r["percentage"] for r in prevalence if hit(r["disorder"]) and r["percentage"] is not None]
+        want.append((canonical, n_papers, n_sets, counts.get(canonical, 0), sum(pct) / len(pct) if pct else None))
+    assert_rows_close(serving.disorder_overview(spark, root).collect(), want)
