@@ -830,3 +830,71 @@ def test_menu_and_overview(spark, data_root, scale):
         pct = [r["percentage"] for r in prevalence if hit(r["disorder"]) and r["percentage"] is not None]
         want.append((canonical, n_papers, n_sets, counts.get(canonical, 0), sum(pct) / len(pct) if pct else None))
     assert_rows_close(serving.disorder_overview(spark, root).collect(), want)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_route_csv_sources(spark, data_root, scale):
+    root = f"{data_root}/{scale}"
+    want = []
+    for r in rows_of(root, "fetched_payloads"):
+        if py_kind(r["url"], r["content_type"], r["content"]) != "CSV":
+            continue
+        first = re.split(r"\r?\n", r["content"].decode("utf-8", errors="replace"))[0]
+        names = [n.replace('"', "").strip() for n in first.split(",")]
+        family = ("prevalence" if {"Entity", "Code", "Year"} <= set(names)
+                  else "survey" if {"Period", "Start", "End"} <= set(names) else "rejected")
+        want.append((r["url"], r["fetched_at"], family, len(names)))
+    assert normalized_rows(intake.route_csv_sources(spark, root).collect()) == normalized_rows(want)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_cross_source_matches_and_unusable_sources(spark, data_root, scale):
+    root = f"{data_root}/{scale}"
+    full, search = py_fulltext(root), py_search(root)
+    want = [(f[0], s[0], f[1]) for f in full for s in search if f[1] == s[1] and f[1] != ""]
+    got = literature.cross_source_paper_matches(spark, root).collect()
+    assert normalized_rows(got) == normalized_rows(want)
+
+    clean = py_clean_prevalence(root)
+    sources = {r["source_file"] for r in rows_of(root, "stat_rows")}
+    want = []
+    for s in sources:
+        rows = [r for r in clean if r[0] == s]
+        if not rows:
+            want.append((s, "empty"))
+        elif all(r[4] is None for r in rows):
+            want.append((s, "no_year"))
+    assert normalized_rows(statistics.unusable_sources(spark, root).collect()) == normalized_rows(want)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_ingest_search_papers_selects_recent(spark, data_root, scale):
+    from datetime import timedelta
+
+    root = f"{data_root}/{scale}"
+    flat = {(r.object_key, r.position): r for r in intake.flatten_paper_search(spark, root).collect()}
+    fetched = {r["object_key"]: r["fetched_at"] for r in rows_of(root, "json_objects") if r["kind"] == "search"}
+    kept = {}
+    for (key, pos), r in sorted(flat.items()):
+        day = fetched[key].date()
+        try:
+            published = date.fromisoformat(r.publicationDate) if re.fullmatch(
+                r"[0-9]{4}-[0-9]{2}-[0-9]{2}", r.publicationDate or "") else None
+        except ValueError:
+            published = None
+        if published and day - timedelta(days=7) <= published <= day and len(kept.setdefault(key, [])) < 10:
+            kept[key].append(tuple(r))
+    want = [row for rows in kept.values() for row in rows]
+    assert normalized_rows(intake.ingest_search_papers(spark, root).collect()) == normalized_rows(want)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_tag_article_terms(spark, data_root, scale):
+    root = f"{data_root}/{scale}"
+    terms = [r["variant"] for r in sorted((r for r in rows_of(root, "term_map") if r["preset"] == "article"),
+                                          key=lambda r: (r["priority"], r["canonical"], r["variant"]))]
+    want = []
+    for r in intake.extract_article_fields(spark, root).collect():
+        text = " ".join(x for x in (r.title, r.abstract, r.body, r.year) if x is not None).lower()
+        want.append((r.PMC_ID, [t for t in dict.fromkeys(terms) if t in text]))
+    assert normalized_rows(intake.tag_article_terms(spark, root).collect()) == normalized_rows(want)
