@@ -44,9 +44,10 @@ def post_stream(spark: SparkSession, root: str) -> DataFrame:
     return live.table_stream(spark, path)
 
 
-def _run_totals(spark: SparkSession, counts: DataFrame, purpose: str, schema: str) -> DataFrame:
+def _run_totals(spark: SparkSession, counts: DataFrame, purpose: str, schema: str,
+                files: int | None = 1) -> DataFrame:
     work = scratch_dir(spark, purpose)
-    query = live.publish_totals(counts, f"{work}/totals", f"{work}/checkpoint", trigger=ONCE)
+    query = live.publish_totals(counts, f"{work}/totals", f"{work}/checkpoint", trigger=ONCE, files=files)
     query.awaitTermination()
     if query.exception():
         raise query.exception()
@@ -102,7 +103,8 @@ def distinct_post_mention_counts(spark: SparkSession, root: str) -> DataFrame:
 def hourly_mention_counts(spark: SparkSession, root: str) -> DataFrame:
     """Mentions per posting hour, maintained by a stream that keeps late posts."""
     counts = live.hourly_counts(post_stream(spark, root), stream_lexicon(spark, root))
-    return _run_totals(spark, counts, "hourly-mentions", "hour timestamp, disorder string, count long")
+    return _run_totals(spark, counts, "hourly-mentions", "hour timestamp, disorder string, count long",
+                       files=None)
 
 
 def stage_in_arrival_order(spark: SparkSession, posts: DataFrame, folder: str, chunks: int) -> None:

@@ -235,14 +235,17 @@ def decode_messages(raw: DataFrame) -> DataFrame:
 # --- sinks ------------------------------------------------------------------
 
 def publish_totals(counts: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None,
-                   name: str | None = None) -> StreamingQuery:
+                   name: str | None = None, files: int | None = 1) -> StreamingQuery:
     """Keep current totals readable at ``out_path``, rewritten after every micro-batch.
 
     Complete mode hands each batch the full totals, so rewriting is idempotent
-    and a replayed batch after a failure publishes the same numbers.
+    and a replayed batch after a failure publishes the same numbers.  Totals
+    keyed by a lexicon are tiny and written as one file (``files=1``); pass
+    ``files=None`` for totals that grow with time, such as hourly counts.
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(out_path)
+        out = batch.coalesce(files) if files else batch
+        out.write.mode("overwrite").parquet(out_path)
 
     writer = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(publish))
