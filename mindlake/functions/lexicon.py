@@ -142,3 +142,29 @@ def label_matches(label: Column, lexicon: Lexicon, canonical: str) -> Column:
     if not variants:
         return F.lit(False)
     return F.lower(label).isin(variants)
+
+
+_preset_cache: dict[tuple, Lexicon] = {}
+
+
+def _table_version(spark: SparkSession, path: str) -> tuple | None:
+    """Modification time and size of a table path, to tell when it changed."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return None
+    summary = fs.getContentSummary(hpath)
+    return (fs.getFileStatus(hpath).getModificationTime(), summary.getLength(), summary.getFileCount())
+
+
+def load_preset(spark: SparkSession, term_map_path: str, preset: str) -> Lexicon:
+    """One preset of the term table at ``term_map_path``, read once per table version."""
+    version = _table_version(spark, term_map_path)
+    key = (term_map_path, preset, version)
+    if version is None or key not in _preset_cache:
+        lexicon = lexicon_from_table(spark.read.parquet(term_map_path), preset)
+        if version is None:
+            return lexicon
+        _preset_cache[key] = lexicon
+    return _preset_cache[key]

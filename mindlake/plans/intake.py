@@ -12,11 +12,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mindlake.functions.lexicon import lexicon_from_table, substring_terms
+from mindlake.functions.lexicon import load_preset, substring_terms
 from mindlake.operators import landing as ops
 from mindlake.operators.relational import first_by, top_n_per_group
 from mindlake.sources.sinks import append_partitioned, write_json
-from mindlake.sources.tables import read_table
+from mindlake.sources.tables import read_table, table_path
 
 MRI_ANAT_SUFFIXES = ("T1w.nii.gz", "T2w.nii.gz")
 EEG_LISTING_SUFFIXES = (".edf", ".bdf", ".set", ".vhdr", ".vmrk", ".eeg", ".mat")
@@ -241,7 +241,7 @@ def _tagged(fields: DataFrame, lexicon) -> DataFrame:
 
 def tag_article_terms(spark: SparkSession, root: str) -> DataFrame:
     """Every article-preset term found as a substring of each extracted article."""
-    lexicon = lexicon_from_table(read_table(spark, root, "term_map"), "article")
+    lexicon = load_preset(spark, table_path(root, "term_map"), "article")
     return _tagged(extract_article_fields(spark, root), lexicon).select("PMC_ID", "disorders_found")
 
 
@@ -251,7 +251,7 @@ def _ledger(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_articles(spark: SparkSession, root: str, ledger: DataFrame | None = None) -> DataFrame:
     """New articles to land: found by the searches, not in the ledger, with a readable archive."""
-    lexicon = lexicon_from_table(read_table(spark, root, "term_map"), "article")
+    lexicon = load_preset(spark, table_path(root, "term_map"), "article")
     seen = _ledger(spark, root) if ledger is None else ledger
     wanted = resolve_archive_links(spark, root).join(seen, "PMC_ID", "left_anti")
     # Only payloads of wanted links move past the scan; the newest download of

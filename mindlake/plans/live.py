@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mindlake.functions.lexicon import Lexicon, lexicon_from_table
+from mindlake.functions.lexicon import Lexicon, load_preset
 from mindlake.session import scratch_dir
 from mindlake.sources.tables import read_table, table_path
 from mindlake.streaming import posts as live
@@ -22,7 +22,7 @@ ONCE = {"availableNow": True}
 
 
 def stream_lexicon(spark: SparkSession, root: str) -> Lexicon:
-    return lexicon_from_table(read_table(spark, root, "term_map"), "stream")
+    return load_preset(spark, table_path(root, "term_map"), "stream")
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:

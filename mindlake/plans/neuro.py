@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mindlake.functions.lexicon import first_whole_word_term, lexicon_from_table
+from mindlake.functions.lexicon import first_whole_word_term, load_preset
 from mindlake.functions.paths import dataset_key, zone_folder
 from mindlake.functions.text import normalize_text
 from mindlake.operators import imaging as ops
 from mindlake.operators.relational import first_by
 from mindlake.sources.sinks import write_parquet, write_partitioned
-from mindlake.sources.tables import read_table
+from mindlake.sources.tables import read_table, table_path
 
 DATASET_COLUMNS = ("id", "date", "name", "modalities", "studyDesign", "studyDomain", "species")
 
@@ -100,7 +100,7 @@ def subject_modality_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def tag_datasets(spark: SparkSession, root: str) -> DataFrame:
     """Dataset metadata tagged with the first disorder named (as a whole word) in its title."""
-    lexicon = lexicon_from_table(read_table(spark, root, "term_map"), "dataset")
+    lexicon = load_preset(spark, table_path(root, "term_map"), "dataset")
     meta = read_table(spark, root, "study_meta")
     tagged = meta.select(
         zone_folder("object_key").alias("folder"),

@@ -14,17 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from mindlake.functions.lexicon import Lexicon, canonical_of_label, label_matches, lexicon_from_table
+from mindlake.functions.lexicon import Lexicon, canonical_of_label, label_matches, load_preset
 from mindlake.functions.text import join_values, percent_decode, title_case
 from mindlake.plans import literature, neuro, statistics
 from mindlake.plans.live import batch_mention_counts
-from mindlake.sources.tables import read_table
+from mindlake.sources.tables import table_path
 
 LATEST_ARTICLES = 5
 
 
 def serving_lexicon(spark: SparkSession, root: str) -> Lexicon:
-    return lexicon_from_table(read_table(spark, root, "term_map"), "serving")
+    return load_preset(spark, table_path(root, "term_map"), "serving")
 
 
 # --- building blocks on published tables -------------------------------------

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from mindlake.functions.lexicon import label_matches, lexicon_from_table
+from mindlake.functions.lexicon import label_matches, load_preset
 from mindlake.functions.text import normalize_text, normalize_value
 from mindlake.operators import statistics as ops
 from mindlake.operators.relational import bounded_broadcast, top_n_per_group
-from mindlake.sources.tables import read_table
+from mindlake.sources.tables import read_table, table_path
 
 COUNTRY_KINDS = ("country", "region")
 STATE_KINDS = ("state",)
@@ -112,7 +112,7 @@ def top_countries_per_disorder(spark: SparkSession, root: str, n: int = 10) -> D
 def country_prevalence_series(spark: SparkSession, root: str, entity: str = "world",
                               disorder: str = "depression") -> DataFrame:
     """Prevalence over time of one canonical disorder in one place."""
-    serving = lexicon_from_table(read_table(spark, root, "term_map"), "serving")
+    serving = load_preset(spark, table_path(root, "term_map"), "serving")
     place = normalize_value(entity)
     long = prevalence_long(spark, root)
     rows = long.where(label_matches(F.col("disorder"), serving, disorder)
