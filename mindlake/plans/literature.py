@@ -17,6 +17,34 @@ from mindlake.sources.tables import read_table
 # Relative standard deviation of the distinct-count sketch (HyperLogLog++).
 DISTINCT_RSD = 0.01
 
+# Landed full-text article objects: Title and Abstract are read as raw text,
+# so a nested list or object arrives as its JSON text for flattening.
+ARTICLE_OBJECT_SCHEMA = ("PMC_ID string, Title string, Abstract string, Year string, "
+                         "`Disorders Found` array<string>")
+# Landed search results: one JSON array of papers per keyword file.
+SEARCH_OBJECT_SCHEMA = ("title string, publicationDate string, authors string, abstract string, "
+                        "paperId string")
+
+
+def read_landed_articles(spark: SparkSession, path: str) -> DataFrame:
+    """Landed ``pmc_<id>_<ts>.json`` objects in the ``article_docs`` shape."""
+    from mindlake.sources.files import scan_json_documents
+
+    docs = scan_json_documents(spark, path, ARTICLE_OBJECT_SCHEMA)
+    return docs.select(F.regexp_extract("object_key", r"(data/json/pmc/[^/]*)$", 1).alias("object_key"),
+                       "PMC_ID", "Title", "Abstract", "Year",
+                       F.coalesce(F.col("`Disorders Found`"), F.array().cast("array<string>"))
+                       .alias("disorders_found"))
+
+
+def read_landed_search_papers(spark: SparkSession, path: str) -> DataFrame:
+    """Landed ``semantic_scholar_<keyword>_<ts>.json`` arrays in the ``search_docs`` shape."""
+    from mindlake.sources.files import scan_json_documents
+
+    docs = scan_json_documents(spark, path, SEARCH_OBJECT_SCHEMA)
+    return docs.select(F.regexp_extract("object_key", r"(data/json/semantic_scholar/[^/]*)$", 1)
+                       .alias("object_key"), "title", "publicationDate", "authors", "abstract", "paperId")
+
 
 def clean_fulltext_papers(spark: SparkSession, root: str) -> DataFrame:
     """One trusted row per full-text article id."""
