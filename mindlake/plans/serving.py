@@ -162,15 +162,40 @@ def disorder_report(spark: SparkSession, root: str, canonical: str = "anxiety",
     return out
 
 
+def published_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The three published tables derived once and checkpointed, for views that share them.
+
+    A reliable checkpoint under the session's checkpoint folder cuts lineage,
+    so several sections read stored rows instead of re-deriving them.
+    """
+    from mindlake.session import checkpoint_root
+
+    checkpoint_root(spark)
+    return {
+        "prevalence": statistics.prevalence_by_disorder(spark, root).checkpoint(eager=True),
+        "papers": literature.papers_by_disorder(spark, root).checkpoint(eager=True),
+        "datasets": neuro.datasets_by_disorder(spark, root).checkpoint(eager=True),
+    }
+
+
 def report_sections(spark: SparkSession, root: str, canonical: str, entity: str) -> dict[str, DataFrame]:
     """Each section of the per-disorder report as its own DataFrame."""
+    from mindlake.functions.text import normalize_value
+
+    lexicon = serving_lexicon(spark, root)
+    tables = published_tables(spark, root)
+    prevalence = select_disorder(tables["prevalence"], lexicon, canonical)
+    papers = select_disorder(tables["papers"], lexicon, canonical).select(
+        "paperId", "title", "authors", "abstract", "year", "disorder")
+    datasets = select_disorder(tables["datasets"], lexicon, canonical)
+    series = prevalence.where((F.col("Entity") == normalize_value(entity)) & F.col("Year").isNotNull())
     return {
-        "menu": disorder_menu(spark, root),
-        "series": statistics.country_prevalence_series(spark, root, entity=entity, disorder=canonical),
-        "countries": countries_for_disorder(spark, root, canonical),
-        "articles_per_year": articles_per_year(spark, root, canonical),
-        "latest_articles": latest_articles(spark, root, canonical),
-        "datasets": dataset_listing(spark, root, canonical),
+        "menu": menu_from(partition_labels(list(tables.values())), lexicon),
+        "series": series.select("source_file", "line_no", "Year", "percentage"),
+        "countries": prevalence.select("Entity").where(F.col("Entity").isNotNull()).distinct(),
+        "articles_per_year": articles_per_year_from(papers),
+        "latest_articles": latest_articles_from(papers),
+        "datasets": dataset_listing_from(datasets),
     }
 
 
