@@ -2,9 +2,10 @@
 
 Everything that Spark can express natively stays a built-in expression so it
 runs inside whole-stage code generation.  Unicode NFKC normalisation uses the
-ICU library bundled with Spark, called in the JVM.  Walking the string leaves
-of nested JSON is done in an Arrow-batched pandas UDF that only receives the
-values that look like JSON (the others are passed as null).
+ICU library bundled with Spark, called in the JVM, and strict JSON is
+flattened with regular expressions and Spark's JSON parser.  Only text that
+looks like JSON but is not strict JSON reaches an Arrow-batched pandas UDF;
+every other row is passed to it as null.
 """
 
 from __future__ import annotations
@@ -121,15 +122,50 @@ def _flatten_udf(values: pd.Series) -> pd.Series:
     return values.map(flatten_json_text, na_action="ignore")
 
 
+# A JSON string literal, optionally followed by ':' (then it is an object key).
+# Unrolled and possessive, so long strings do not recurse in the regex engine.
+_JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"(?:\s*+:)?'
+
+
+def _single_json_value(c: Column) -> Column:
+    """True when the text is one bracketed JSON value with nothing after it.
+
+    Spark's parsers stop after the first value, so this checks that bracket
+    depth, counted outside string literals, returns to zero only at the end.
+    """
+    skeleton = F.regexp_replace(F.regexp_replace(c, _JSON_STRING, '""'), r"\s+", "")
+    chars = F.split(skeleton, "")
+    start = F.struct(F.lit(0).alias("d"), F.lit(False).alias("early"), F.lit(0).alias("i"))
+
+    def step(acc, ch):
+        delta = (F.when(ch.isin("[", "{"), 1).when(ch.isin("]", "}"), -1).otherwise(0))
+        return F.struct((acc["d"] + delta).alias("d"),
+                        (acc["early"] | ((acc["d"] == 0) & (acc["i"] > 0))).alias("early"),
+                        (acc["i"] + 1).alias("i"))
+    state = F.aggregate(chars, start, step)
+    return ~state["early"] & (state["d"] == 0)
+
+
 def flatten_text(c: Column | str) -> Column:
     """Plain text of a value that may hold a nested JSON list or object.
 
-    Only values whose first non-blank character is ``[`` or ``{`` are sent to
-    the Python walker; all others pass through natively.
+    A strict JSON array or object is flattened in the JVM: its string tokens
+    are found in document order, object keys (tokens followed by ``:``) are
+    dropped, and the rest are decoded and joined with spaces.  Text that only
+    looks like JSON (bracket first) but is not strict JSON - for example with
+    duplicate keys or ``NaN`` - goes to the Python walker, which has the exact
+    reference behaviour; everything else passes through unchanged.
     """
     c = _col(c)
-    maybe_json = F.ltrim(c).rlike(r"^\s*[\[{]")
-    return F.coalesce(F.when(maybe_json, _flatten_udf(F.when(maybe_json, c))), c)
+    looks = F.ltrim(c).rlike(r"^\s*[\[{]")
+    strict = looks & F.try_parse_json(c).isNotNull() & _single_json_value(c)
+    tokens = F.regexp_extract_all(c, F.lit(_JSON_STRING), 0)
+    values = F.filter(tokens, lambda t: ~t.endswith(":"))
+    decoded = F.transform(values, lambda t: F.from_json(F.concat(F.lit("["), t, F.lit("]")),
+                                                          "array<string>")[0])
+    native = F.array_join(decoded, " ")
+    python = _flatten_udf(F.when(looks & ~strict, c))
+    return F.when(~looks | c.isNull(), c).when(strict, native).otherwise(F.coalesce(python, c))
 
 
 def normalize_label(c: Column | str) -> Column:
