@@ -138,6 +138,18 @@ def assign_continent(df: DataFrame, col: str, lookup: DataFrame, out_col: str =
     return joined.withColumn(out_col, F.coalesce(F.col("_continent"), F.lit("Unknown"))).drop("_place", "_continent")
 
 
+def survey_geography(clean_survey: DataFrame, state_lookup: DataFrame) -> DataFrame:
+    """Cleaned survey rows with continent (by state, else ``Unknown``) and year.
+
+    Year is the first run of four digits in Period; rows without one are not
+    kept, so a source whose rows all lack a year drops out entirely.
+    """
+    rows = assign_continent(clean_survey, "State", state_lookup)
+    year = F.nullif(F.regexp_extract(F.col("Period"), r"([0-9]{4})", 1), F.lit("")).cast("int")
+    return (rows.withColumn("Year", year).where(F.col("Year").isNotNull())
+            .select("source_file", "line_no", "State", "Continent", "Year", *SURVEY_MEASURES))
+
+
 def aggregate_entity_year(prevalence: DataFrame) -> DataFrame:
     """Per (Entity, Continent, Year): summed suicide rate, measure means, row count.
 

@@ -82,10 +82,7 @@ def statistics_by_geography(spark: SparkSession, root: str) -> DataFrame:
 
 def survey_by_geography(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned survey rows with continent (by state) and year (from the period)."""
-    clean = ops.assign_continent(clean_therapy_survey(spark, root), "State", _lookup(spark, root, STATE_KINDS))
-    year = F.nullif(F.regexp_extract(F.col("Period"), r"([0-9]{4})", 1), F.lit("")).cast("int")
-    return (clean.withColumn("Year", year).where(F.col("Year").isNotNull())
-            .select("source_file", "line_no", "State", "Continent", "Year", *ops.SURVEY_MEASURES))
+    return ops.survey_geography(clean_therapy_survey(spark, root), _lookup(spark, root, STATE_KINDS))
 
 
 def continent_year_summary(spark: SparkSession, root: str) -> DataFrame:
