@@ -1,11 +1,12 @@
 """Text column expressions.
 
 Everything that Spark can express natively stays a built-in expression so it
-runs inside whole-stage code generation.  Unicode NFKC normalisation uses the
-ICU library bundled with Spark, called in the JVM, and strict JSON is
-flattened with regular expressions and Spark's JSON parser.  Only text that
-looks like JSON but is not strict JSON reaches an Arrow-batched pandas UDF;
-every other row is passed to it as null.
+runs inside whole-stage code generation.  Two things Spark lacks are done in
+Arrow-batched pandas UDFs: Unicode NFKC normalisation and walking the string
+leaves of nested JSON.  Both UDFs only receive the rows that need them (the
+others are passed as null), so plain-ASCII text and non-JSON text never leave
+the JVM.  NFKC can also run in the JVM through the ICU library bundled with
+Spark, when the session sets ``spark.mindlake.textNormalizer=icu``.
 """
 
 from __future__ import annotations
@@ -24,8 +25,11 @@ from pyspark.sql.types import StringType
 UNICODE_SPACE = r"[\s\p{Z}\x1c-\x1f\x85]"
 _ASCII_ONLY = r"^[\x00-\x7F]*$"
 
-# ICU (bundled with Spark) normalises in the JVM: compose(text, compat=true) is NFKC.
+# ICU (bundled with Spark) can normalise in the JVM: compose(text, compat=true) is
+# NFKC.  Chosen with the session setting below; the default is the Arrow UDF,
+# which measured slightly faster and is exactly Python's unicodedata.
 _ICU_NORMALIZER = "com.ibm.icu.text.Normalizer"
+NORMALIZER_SETTING = "spark.mindlake.textNormalizer"
 _icu_state: dict[str, bool] = {}
 
 
@@ -46,19 +50,23 @@ def _nfkc_lower_udf(values: pd.Series) -> pd.Series:
 
 
 def _icu_available() -> bool:
-    """Whether the running Spark has ICU on its class path (Spark 4 bundles it)."""
-    if "ok" not in _icu_state:
-        from pyspark.sql import SparkSession
+    """Whether NFKC should run through ICU in the JVM.
 
-        spark = SparkSession.getActiveSession()
-        if spark is None:
-            return True
-        try:
-            spark.sparkContext._jvm.java.lang.Class.forName(_ICU_NORMALIZER)
-            _icu_state["ok"] = True
-        except Exception:
-            _icu_state["ok"] = False
-    return _icu_state["ok"]
+    True when the active session sets ``spark.mindlake.textNormalizer=icu``
+    and ICU is on the class path (Spark 4 bundles it).
+    """
+    if "ok" in _icu_state:
+        return _icu_state["ok"]
+    from pyspark.sql import SparkSession
+
+    spark = SparkSession.getActiveSession()
+    if spark is None or spark.conf.get(NORMALIZER_SETTING, "python") != "icu":
+        return False
+    try:
+        spark.sparkContext._jvm.java.lang.Class.forName(_ICU_NORMALIZER)
+        return True
+    except Exception:
+        return False
 
 
 def strip_space(c: Column | str) -> Column:
@@ -70,9 +78,10 @@ def normalize_text(c: Column | str, null_as: str | None = None) -> Column:
     """Strip white space, lower-case, then NFKC-normalise, in that order.
 
     Because NFKC comes last, a trademark sign becomes upper-case ``TM``.  Null
-    stays null unless ``null_as`` is given (papers use ``""``).  Everything
-    runs in the JVM: ASCII-only values need no normalisation, and the rest go
-    through ICU's NFKC.  Without ICU the rest fall back to an Arrow UDF.
+    stays null unless ``null_as`` is given (papers use ``""``).  ASCII-only
+    values are handled natively (NFKC leaves them unchanged); only the others
+    are sent, as Arrow batches, to Python's ``unicodedata`` (or to ICU in the
+    JVM when the session asks for it).
     """
     c = _col(c)
     lowered = F.lower(strip_space(c))
@@ -122,50 +131,26 @@ def _flatten_udf(values: pd.Series) -> pd.Series:
     return values.map(flatten_json_text, na_action="ignore")
 
 
-# A JSON string literal, optionally followed by ':' (then it is an object key).
-# Unrolled and possessive, so long strings do not recurse in the regex engine.
-_JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"(?:\s*+:)?'
-
-
-def _single_json_value(c: Column) -> Column:
-    """True when the text is one bracketed JSON value with nothing after it.
+def flatten_text(c: Column | str) -> Column:
+    """Plain text of a value that may hold a nested JSON list or object.
 
-    Spark's parsers stop after the first value, so this checks that bracket
-    depth, counted outside string literals, returns to zero only at the end.
+    Only values whose first non-blank character is ``[`` or ``{`` are sent to
+    the Python walker (others are passed to it as null and returned as they
+    are).  A JVM version built from regular expressions and Spark's JSON
+    parser measured 14x slower on 98k abstracts, so the walker stays.
     """
-    skeleton = F.regexp_replace(F.regexp_replace(c, _JSON_STRING, '""'), r"\s+", "")
-    chars = F.split(skeleton, "")
-    start = F.struct(F.lit(0).alias("d"), F.lit(False).alias("early"), F.lit(0).alias("i"))
-
-    def step(acc, ch):
-        delta = (F.when(ch.isin("[", "{"), 1).when(ch.isin("]", "}"), -1).otherwise(0))
-        return F.struct((acc["d"] + delta).alias("d"),
-                        (acc["early"] | ((acc["d"] == 0) & (acc["i"] > 0))).alias("early"),
-                        (acc["i"] + 1).alias("i"))
-    state = F.aggregate(chars, start, step)
-    return ~state["early"] & (state["d"] == 0)
+    c = _col(c)
+    maybe_json = F.ltrim(c).rlike(r"^\s*[\[{]")
+    return F.coalesce(F.when(maybe_json, _flatten_udf(F.when(maybe_json, c))), c)
 
 
-def flatten_text(c: Column | str) -> Column:
-    """Plain text of a value that may hold a nested JSON list or object.
+def with_flattened(df, src: str, out: str):
+    """``df`` plus column ``out`` = :func:`flatten_text` of ``src``, in its own projection.
 
-    A strict JSON array or object is flattened in the JVM: its string tokens
-    are found in document order, object keys (tokens followed by ``:``) are
-    dropped, and the rest are decoded and joined with spaces.  Text that only
-    looks like JSON (bracket first) but is not strict JSON - for example with
-    duplicate keys or ``NaN`` - goes to the Python walker, which has the exact
-    reference behaviour; everything else passes through unchanged.
+    Later expressions that use the flattened text several times then read a
+    column instead of repeating the work.
     """
-    c = _col(c)
-    looks = F.ltrim(c).rlike(r"^\s*[\[{]")
-    strict = looks & F.try_parse_json(c).isNotNull() & _single_json_value(c)
-    tokens = F.regexp_extract_all(c, F.lit(_JSON_STRING), 0)
-    values = F.filter(tokens, lambda t: ~t.endswith(":"))
-    decoded = F.transform(values, lambda t: F.from_json(F.concat(F.lit("["), t, F.lit("]")),
-                                                          "array<string>")[0])
-    native = F.array_join(decoded, " ")
-    python = _flatten_udf(F.when(looks & ~strict, c))
-    return F.when(~looks | c.isNull(), c).when(strict, native).otherwise(F.coalesce(python, c))
+    return df.withColumn(out, flatten_text(src))
 
 
 def normalize_label(c: Column | str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from mindlake.functions.numbers import parse_decimal
 from mindlake.functions.paths import ingest_timestamp, search_keyword
-from mindlake.functions.text import flatten_text, join_values, normalize_text, strip_space, year_prefix
+from mindlake.functions.text import join_values, normalize_text, strip_space, with_flattened, year_prefix
 from mindlake.operators.relational import first_by
 
 PAPER_COLUMNS = ("paperId", "title", "authors", "abstract", "year", "disorders")
@@ -39,10 +39,12 @@ def clean_fulltext(article_docs: DataFrame) -> DataFrame:
         "Title", "Abstract", "Year", "disorders_found",
     ).where(F.col("paperId").isNotNull() & F.col("Abstract").isNotNull())
     best = first_by(rows, ["paperId"], [newest_key_first(F.col("object_key")), F.col("object_key")])
+    # Flatten in its own projection, so normalisation reads a computed column.
+    best = with_flattened(best, "Abstract", "_flat")
     return best.select(
         "paperId",
         normalize_text("Title", null_as="").alias("title"),
-        normalize_text(flatten_text("Abstract"), null_as="").alias("abstract"),
+        normalize_text("_flat", null_as="").alias("abstract"),
         parse_decimal(strip_space(F.col("Year"))).try_cast("int").alias("year"),
         join_values("disorders_found").alias("disorders"),
     )
@@ -62,11 +64,12 @@ def clean_search(search_docs: DataFrame) -> DataFrame:
         newest_key_first(F.col("object_key")), F.col("object_key"),
         F.col("title"), F.col("abstract"), F.col("publicationDate"),
     ])
+    best = with_flattened(best, "abstract", "_flat")
     return best.select(
         "paperId",
         normalize_text("title", null_as="").alias("title"),
         "authors",
-        normalize_text(flatten_text("abstract"), null_as="").alias("abstract"),
+        normalize_text("_flat", null_as="").alias("abstract"),
         year_prefix("publicationDate").alias("year"),
         search_keyword("object_key").alias("disorders"),
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mindlake.functions.text import flatten_text
+from mindlake.functions.text import with_flattened
 from mindlake.operators import papers as ops
 from mindlake.sources.sinks import write_json, write_partitioned
 from mindlake.sources.tables import read_table
@@ -69,8 +69,8 @@ def cross_source_paper_matches(spark: SparkSession, root: str) -> DataFrame:
 
 def flatten_nested_text(spark: SparkSession, root: str) -> DataFrame:
     """Article abstracts with nested JSON turned into plain text (no normalisation)."""
-    docs = read_table(spark, root, "article_docs")
-    return docs.select("object_key", flatten_text("Abstract").alias("text"))
+    docs = read_table(spark, root, "article_docs").select("object_key", "Abstract")
+    return with_flattened(docs, "Abstract", "text").select("object_key", "text")
 
 
 def paper_keywords(spark: SparkSession, root: str) -> DataFrame:
