@@ -16,7 +16,7 @@ from mindlake.functions.lexicon import load_preset, substring_terms
 from mindlake.operators import landing as ops
 from mindlake.operators.relational import first_by, top_n_per_group
 from mindlake.sources.sinks import append_partitioned, write_json
-from mindlake.sources.tables import read_table, table_path
+from mindlake.sources.tables import path_exists, read_table, table_path
 
 MRI_ANAT_SUFFIXES = ("T1w.nii.gz", "T2w.nii.gz")
 EEG_LISTING_SUFFIXES = (".edf", ".bdf", ".set", ".vhdr", ".vmrk", ".eeg", ".mat")
@@ -297,13 +297,6 @@ def run_ingest_articles(spark: SparkSession, root: str, landing: str, ledger_roo
     return {"landed": landed}
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its (possibly remote) file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
 
 # The same result stated in SQL (DuckDB, tables registered as views by name).
 

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mindlake.functions.lexicon import Lexicon, load_preset
 from mindlake.session import scratch_dir
-from mindlake.sources.tables import read_table, table_path
+from mindlake.sources.tables import is_file, path_exists, read_table, table_path
 from mindlake.streaming import posts as live
 
 ONCE = {"availableNow": True}
@@ -25,13 +25,6 @@ def stream_lexicon(spark: SparkSession, root: str) -> Lexicon:
     return load_preset(spark, table_path(root, "term_map"), "stream")
 
 
-def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
-
-
 def post_stream(spark: SparkSession, root: str) -> DataFrame:
     """The landed post table as a stream source.
 
@@ -39,7 +32,7 @@ def post_stream(spark: SparkSession, root: str) -> DataFrame:
     since a file stream source watches folders or globs.
     """
     path = table_path(root, "post_stream")
-    if _is_file(spark, path):
+    if is_file(spark, path):
         path = f"{path[:-1]}[{path[-1]}]"
     return live.table_stream(spark, path)
 
@@ -55,8 +48,6 @@ def _run_totals(spark: SparkSession, counts: DataFrame, purpose: str, schema: st
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str, fmt: str) -> DataFrame:
-    from mindlake.plans.intake import path_exists
-
     if path_exists(spark, path):
         return spark.read.schema(schema).format(fmt).load(path)
     return spark.createDataFrame([], schema)

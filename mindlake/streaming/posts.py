@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.window import Window
 
 from mindlake.functions.lexicon import Lexicon, mentioned_canonicals
+from mindlake.sources.tables import path_exists
 
 # Fields of a post message on the topic.
 POST_MESSAGE_SCHEMA = ("id string, title string, selftext string, created_utc double, "
@@ -112,12 +113,6 @@ def distinct_post_counts(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
             .groupBy("disorder").agg(F.count(F.lit(1)).alias("posts")))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
-
-
 def first_delivery_totals(posts: DataFrame, lexicon: Lexicon, state_dir: str, out_path: str,
                           checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Stream mention totals where only the first delivery of each post id counts.
@@ -134,7 +129,7 @@ def first_delivery_totals(posts: DataFrame, lexicon: Lexicon, state_dir: str, ou
     counts_schema = "disorder string, posts long, batch_id long"
 
     def state(spark: SparkSession, path: str, schema: str) -> DataFrame:
-        if _exists(spark, path):
+        if path_exists(spark, path):
             return spark.read.schema(schema).parquet(path)
         return spark.createDataFrame([], schema)
 
