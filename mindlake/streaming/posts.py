@@ -117,39 +117,40 @@ def first_delivery_totals(posts: DataFrame, lexicon: Lexicon, state_dir: str, ou
                           checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Stream mention totals where only the first delivery of each post id counts.
 
-    State lives in two tables under ``state_dir``, partitioned by micro-batch:
-    ``seen`` (post ids first delivered in that batch, with their mentions) and
-    ``counts`` (that batch's new mentions per canonical name).  Within a batch
-    the smallest offset wins; a post id already seen in an earlier batch is
-    ignored.  A replayed batch rewrites only its own partitions, so a restart
-    from the checkpoint neither loses nor double-counts a post.
+    A streaming aggregation keyed by post id keeps, in the state store, the
+    mentions of the delivery with the smallest offset and the timestamps of
+    the first and latest micro-batch that delivered the id.  In update mode
+    every emitted id was delivered in this batch, so it is new exactly when
+    its first and latest batch timestamps are equal.  Each batch's new
+    mentions per canonical name are written to their own ``batch_id``
+    partition under ``state_dir``, and the totals are their sum, so a batch
+    replayed after a failure rewrites the same partition and nothing is
+    counted twice.  Work per batch grows with the batch, not with history.
     """
-    seen_path, counts_path = f"{state_dir}/seen", f"{state_dir}/counts"
-    seen_schema = "post_id string, mentions array<string>, batch_id long"
+    counts_path = f"{state_dir}/counts"
     counts_schema = "disorder string, posts long, batch_id long"
-
-    def state(spark: SparkSession, path: str, schema: str) -> DataFrame:
-        if path_exists(spark, path):
-            return spark.read.schema(schema).parquet(path)
-        return spark.createDataFrame([], schema)
+    stamped = with_mentions(posts, lexicon).withColumn("_batch", F.current_timestamp())
+    per_post = stamped.groupBy("post_id").agg(
+        F.min_by(F.col("mentions"), F.col("msg_offset")).alias("mentions"),
+        F.min("_batch").alias("first_batch"),
+        F.max("_batch").alias("last_batch"),
+    )
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        earlier = state(spark, seen_path, seen_schema).where(F.col("batch_id") < batch_id).select("post_id")
-        first = first_deliveries(batch).join(earlier, "post_id", "left_anti")
-        new = with_mentions(first, lexicon).select("post_id", "mentions", F.lit(batch_id).cast("long").alias("batch_id"))
-        (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(seen_path))
-        added = (_explode_mentions(state(spark, seen_path, seen_schema).where(F.col("batch_id") == batch_id), [])
-                 .groupBy("disorder").agg(F.count(F.lit(1)).alias("posts"))
+        new = batch.where(F.col("first_batch") == F.col("last_batch"))
+        added = (_explode_mentions(new, []).groupBy("disorder").agg(F.count(F.lit(1)).alias("posts"))
                  .withColumn("batch_id", F.lit(batch_id).cast("long")))
         (added.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(counts_path))
-        totals = (state(spark, counts_path, counts_schema).where(F.col("batch_id") <= batch_id)
+        stored = (spark.read.schema(counts_schema).parquet(counts_path) if path_exists(spark, counts_path)
+                  else spark.createDataFrame([], counts_schema))
+        totals = (stored.where(F.col("batch_id") <= batch_id)
                   .groupBy("disorder").agg(F.sum("posts").cast("long").alias("posts")))
         totals.coalesce(1).write.mode("overwrite").parquet(out_path)
 
-    writer = posts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
+    writer = (per_post.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(process))
     return writer.trigger(**(trigger or {"processingTime": REFRESH_INTERVAL})).start()
 
 
