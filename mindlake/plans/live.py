@@ -217,3 +217,15 @@ SELECT a.disorder AS disorder_a, b.disorder AS disorder_b, count(*) AS posts
 FROM tags a JOIN tags b ON a.msg_offset = b.msg_offset AND a.disorder < b.disorder
 GROUP BY 1, 2
 """
+
+
+def community_mention_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries mentioning each canonical disorder per forum community.
+
+    The community is the path segment after ``/r/`` in the post URL (``""``
+    when the URL has none); matching is as in the live counts.
+    """
+    posts = read_table(spark, root, "post_stream").withColumn(
+        "community", F.regexp_extract("url", r"/r/([^/]+)", 1))
+    tagged = live.tag_mentions(posts, stream_lexicon(spark, root), keep=("community",))
+    return tagged.groupBy("community", "disorder").agg(F.count(F.lit(1)).alias("count"))

@@ -158,3 +158,9 @@ SELECT path, folder, dataset, file_name,
        nullif(regexp_extract(dataset, '(ds[0-9]{6})', 1), '') AS dataset_key
 FROM f
 """
+
+
+def datasets_per_disorder(spark: SparkSession, root: str) -> DataFrame:
+    """Number of tagged imaging datasets per disorder label and modality folder."""
+    return (datasets_by_disorder(spark, root).groupBy("disorder", "folder")
+            .agg(F.countDistinct("dataset_id").alias("datasets")))

@@ -898,3 +898,24 @@ def test_tag_article_terms(spark, data_root, scale):
         text = " ".join(x for x in (r.title, r.abstract, r.body, r.year) if x is not None).lower()
         want.append((r.PMC_ID, [t for t in dict.fromkeys(terms) if t in text]))
     assert normalized_rows(intake.tag_article_terms(spark, root).collect()) == normalized_rows(want)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_community_and_dataset_counts(spark, data_root, scale):
+    from mindlake.plans import live
+
+    root = f"{data_root}/{scale}"
+    want = {}
+    for p, names in py_mentions(root):
+        m = re.search(r"/r/([^/]+)", p["url"])
+        community = m.group(1) if m else ""
+        for n in names:
+            want[(community, n)] = want.get((community, n), 0) + 1
+    got = live.community_mention_counts(spark, root).collect()
+    assert normalized_rows(got) == normalized_rows((c, n, k) for (c, n), k in want.items())
+
+    sets = {}
+    for t in py_tag_datasets(root):
+        sets.setdefault((t[9].strip().lower(), t[0]), set()).add(t[1].strip())
+    got = neuro.datasets_per_disorder(spark, root).collect()
+    assert normalized_rows(got) == normalized_rows((d, f, len(ids)) for (d, f), ids in sets.items())
