@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from mindlake.functions.lexicon import load_preset, substring_terms
 from mindlake.operators import landing as ops
-from mindlake.operators.relational import first_by, top_n_per_group
+from mindlake.operators.relational import exclude_seen, first_by, top_n_per_group
 from mindlake.sources.sinks import append_partitioned, write_json
 from mindlake.sources.tables import path_exists, read_table, table_path
 
@@ -253,7 +253,7 @@ def ingest_articles(spark: SparkSession, root: str, ledger: DataFrame | None = N
     """New articles to land: found by the searches, not in the ledger, with a readable archive."""
     lexicon = load_preset(spark, table_path(root, "term_map"), "article")
     seen = _ledger(spark, root) if ledger is None else ledger
-    wanted = resolve_archive_links(spark, root).join(seen, "PMC_ID", "left_anti")
+    wanted = exclude_seen(resolve_archive_links(spark, root), seen, ["PMC_ID"])
     # Only payloads of wanted links move past the scan; the newest download of
     # each link is chosen on keys alone, then its bytes are joined back.
     payloads = read_table(spark, root, "fetched_payloads").select("url", "fetched_at", "content") \

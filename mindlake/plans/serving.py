@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 
 from mindlake.functions.lexicon import Lexicon, canonical_of_label, label_matches, load_preset
 from mindlake.functions.text import join_values, percent_decode, title_case
+from mindlake.operators.relational import union_distinct
 from mindlake.plans import literature, neuro, statistics
 from mindlake.plans.live import batch_mention_counts
 from mindlake.sources.tables import table_path
@@ -31,11 +32,8 @@ def serving_lexicon(spark: SparkSession, root: str) -> Lexicon:
 
 def partition_labels(tables: list[DataFrame], key: str = "disorder") -> DataFrame:
     """Distinct non-null partition labels over several published tables."""
-    labels = None
-    for t in tables:
-        part = t.select(F.col(key).alias("label")).where(F.col("label").isNotNull())
-        labels = part if labels is None else labels.unionByName(part)
-    return labels.distinct()
+    return union_distinct([t.select(F.col(key).alias("label")).where(F.col("label").isNotNull())
+                           for t in tables])
 
 
 def menu_from(labels: DataFrame, lexicon: Lexicon) -> DataFrame:
