@@ -27,8 +27,12 @@ SEARCH_WINDOW_DAYS = 7
 
 
 def _utc_timestamp(name: str) -> F.Column:
-    """A timestamp column as an instant (landed times are UTC wall-clock values)."""
-    return F.col(name).cast("timestamp").alias(name)
+    """A landed UTC wall-clock time as an instant, whatever the session time zone.
+
+    Casting reads the wall clock in the session zone; shifting back by that
+    zone's offset makes the instant's UTC rendering equal the landed value.
+    """
+    return F.from_utc_timestamp(F.col(name).cast("timestamp"), F.current_timezone()).alias(name)
 
 
 def _responses(spark: SparkSession, root: str, kind: str) -> DataFrame:

@@ -76,7 +76,8 @@ def rank_counts(counts: DataFrame) -> DataFrame:
 
 def hourly_counts(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Mentions per UTC hour of posting time; late posts count like others."""
-    hour = F.date_trunc("hour", F.timestamp_seconds("created_utc")).alias("hour")
+    # Whole hours since the epoch, so the result does not depend on the session time zone.
+    hour = F.timestamp_seconds(F.floor(F.col("created_utc") / 3600) * 3600).alias("hour")
     tagged = _explode_mentions(with_mentions(posts, lexicon).select(hour, "mentions"), ["hour"])
     return tagged.groupBy("hour", "disorder").agg(F.count(F.lit(1)).alias("count"))
 
