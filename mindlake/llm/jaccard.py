@@ -1,12 +1,12 @@
 """Exact similarity join of documents on word n-grams.
 
-Two documents link when their sets of ``SHINGLE``-word runs have a Jaccard
-similarity of at least ``PERCENT`` percent.  One minus that similarity is a
+Two documents link when their sets of n-word runs have at least a given Jaccard
+similarity.  One minus that similarity is a
 metric, and the join uses it as one:
 
 1. Equal sets become one node.
-2. Linked sets share at least one of their rarest ``(100 - PERCENT)`` percent of
-   runs, so each run there that several nodes have marks a region.  Its node
+2. Linked sets share at least one of their rarest runs (as many as they may
+   differ by), so each run there that several nodes have marks a region.  Its node
    with the smallest document is the pivot, and a node belongs to the regions
    of all pivots that it shares such a run with.
 3. Distances to the pivot divide a region into shells as wide as the largest
@@ -23,19 +23,17 @@ No link is lost, and only links that join groups are written, not all pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DoubleType
 
 from mindlake.llm import words
 from mindlake.llm.components import components, settle
 from mindlake.sources.tables import read_table
 
-SHINGLE = 4
-PERCENT = 85
 BLOCK = 512
 #: Sets that are compared at once.
 LEAF = 128
@@ -45,53 +43,68 @@ MARKS = 1 << 22
 LOCALLY, OVERALL = 3, 24
 
 
-def shingle_sets(part: words.Slice) -> list[np.ndarray]:
+class Rule(NamedTuple):
+    """When documents link: at least ``percent`` of their runs of ``size`` words are shared."""
+
+    size: int = 5
+    percent: int = 80
+
+    def links(self, shared, a, b):
+        """Whether sets of ``a`` and ``b`` runs link if they share so many."""
+        return 100 * shared >= self.percent * (a + b - shared)
+
+    @property
+    def width(self) -> float:
+        """The largest distance of a link, with room for rounding."""
+        return 1 - self.percent / 100 + 1e-9
+
+
+def shingle_sets(part: words.Slice, size: int) -> list[np.ndarray]:
     """The sorted distinct n-gram hashes of each text; a shorter text is one n-gram, an empty one has none."""
     found = words.split(part)
     values = words.hashes(part, found, fold_case=True)
-    grams = words.runs(values, SHINGLE)
+    grams = words.runs(values, size)
     out = []
     for a, b in zip(found.bounds[:-1], found.bounds[1:]):
-        out.append(np.unique(grams[a:b - SHINGLE + 1]) if b - a >= SHINGLE
+        out.append(np.unique(grams[a:b - size + 1]) if b - a >= size
                    else words.runs(values[a:b], b - a) ^ np.uint64(b - a) if b > a else np.zeros(0, np.uint64))
     return out
 
 
-def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in words.slices(batch.column("text")):
-            grams, counts = np.unique(np.concatenate(shingle_sets(part)), return_counts=True)
-            often = counts >= LOCALLY
-            yield pa.RecordBatch.from_arrays(
-                [pa.array((grams[often] % np.uint64(MARKS)).astype(np.int32)), pa.array(counts[often])], ["mark", "n"])
-
-
-def common_runs(texts: DataFrame) -> np.ndarray:
+def common_runs(texts: DataFrame, size: int) -> np.ndarray:
     """A table of ``MARKS`` bits that marks runs which many texts share.
 
     It only orders the runs of a set by rarity.  Any order gives the same links;
     this one keeps passages that many documents share from making large regions.
     """
-    marked = texts.select("text").mapInArrow(_common, "mark int, n long").groupBy("mark").agg(F.sum("n").alias("n"))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in words.slices(batch.column("text")):
+                grams, counts = np.unique(np.concatenate(shingle_sets(part, size)), return_counts=True)
+                often = counts >= LOCALLY
+                marks = (grams[often] % np.uint64(MARKS)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(marks), pa.array(counts[often])], ["mark", "n"])
+
+    marked = texts.select("text").mapInArrow(count, "mark int, n long").groupBy("mark").agg(F.sum("n").alias("n"))
     table = np.zeros(MARKS, bool)
     table[marked.where(F.col("n") >= OVERALL).select("mark").toArrow()["mark"].to_numpy()] = True
     return np.packbits(table)
 
 
-def profile(text: Column, common: np.ndarray) -> Column:
+def profile(text: Column, common: np.ndarray, rule: Rule) -> Column:
     """Of each text: its number of n-grams, a hash of the set, and the rare n-grams of which any link shares one."""
     @F.arrow_udf("n_shingles long, node long, rare array<long>")
     def profiled(column: pa.Array) -> pa.Array:
         table = np.unpackbits(common)
         sizes, nodes, rare = [], [], []
         for part in words.slices(column):
-            for grams in shingle_sets(part):
+            for grams in shingle_sets(part, rule.size):
                 n = len(grams)
                 sizes.append(n)
                 # A sum of well-mixed hashes does not depend on order.
                 nodes.append(words.mix(words.mix(grams ^ np.uint64(0x5851F42D4C957F2D)).sum(keepdims=True))[0])
                 order = np.argsort(table[(grams % np.uint64(MARKS)).astype(np.int64)], kind="stable")
-                rare.append(words.signed(grams[order[:n - -(-n * PERCENT // 100) + 1]]) if n else [])
+                rare.append(words.signed(grams[order[:n - -(-n * rule.percent // 100) + 1]]) if n else [])
         return pa.StructArray.from_arrays(
             [pa.array(sizes, pa.int64()), pa.array(words.signed(np.array(nodes, np.uint64))),
              pa.array(rare, pa.list_(pa.int64()))], ["n_shingles", "node", "rare"])
@@ -99,28 +112,31 @@ def profile(text: Column, common: np.ndarray) -> Column:
     return profiled(text)
 
 
-@F.arrow_udf(BinaryType())
-def packed_set(column: pa.Array) -> pa.Array:
+def packed_set(text: Column, size: int) -> Column:
     """The n-gram hashes of each text as bytes."""
-    return pa.array([grams.tobytes() for part in words.slices(column) for grams in shingle_sets(part)], pa.binary())
+    @F.arrow_udf("binary")
+    def packed(column: pa.Array) -> pa.Array:
+        return pa.array([grams.tobytes() for part in words.slices(column) for grams in shingle_sets(part, size)],
+                        pa.binary())
 
+    return packed(text)
 
-def _linked(shared, a, b):
-    return 100 * shared >= PERCENT * (a + b - shared)
 
-
-@F.arrow_udf(DoubleType())
-def distance(own: pa.Array, pivot: pa.Array) -> pa.Array:
+def distance(own: Column, pivot: Column, rule: Rule) -> Column:
     """The Jaccard distance of two packed sets; -1 if they link."""
-    out = []
-    for a, b in zip(own, pivot):
-        a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
-        shared = len(a) + len(b) - len(np.union1d(a, b))
-        out.append(-1.0 if _linked(shared, len(a), len(b)) else 1 - shared / (len(a) + len(b) - shared))
-    return pa.array(out, pa.float64())
+    @F.arrow_udf("double")
+    def measured(own: pa.Array, pivot: pa.Array) -> pa.Array:
+        out = []
+        for a, b in zip(own, pivot):
+            a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
+            shared = len(a) + len(b) - len(np.union1d(a, b))
+            out.append(-1.0 if rule.links(shared, len(a), len(b)) else 1 - shared / (len(a) + len(b) - shared))
+        return pa.array(out, pa.float64())
 
+    return measured(own, pivot)
 
-def compare(sets: list[np.ndarray]) -> list[tuple[int, int]]:
+
+def compare(sets: list[np.ndarray], rule: Rule) -> list[tuple[int, int]]:
     """Links that connect whatever is linked among ``sets``, by comparing all of them in one matrix product."""
     sizes = np.array([len(grams) for grams in sets])
     values, codes, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -137,7 +153,7 @@ def compare(sets: list[np.ndarray]) -> list[tuple[int, int]]:
         chunk = np.zeros((len(sets), width), np.float32)
         chunk[owner[a:b], codes[a:b] - low] = 1
         shared += chunk @ chunk.T
-    return spanning(_linked(shared.astype(np.int64), sizes[:, None], sizes[None, :]))
+    return spanning(rule.links(shared.astype(np.int64), sizes[:, None], sizes[None, :]))
 
 
 def spanning(links: np.ndarray) -> list[tuple[int, int]]:
@@ -152,9 +168,8 @@ def spanning(links: np.ndarray) -> list[tuple[int, int]]:
         label = least
 
 
-def join_region(sets: list[np.ndarray]) -> list[tuple[int, int]]:
+def join_region(sets: list[np.ndarray], rule: Rule) -> list[tuple[int, int]]:
     """Links that connect whatever is linked in a region, by dividing it at pivots."""
-    width = 1 - PERCENT / 100 + 1e-9
     found, waiting = [], [np.arange(len(sets))]
     while waiting:
         members = waiting.pop()
@@ -166,26 +181,25 @@ def join_region(sets: list[np.ndarray]) -> list[tuple[int, int]]:
             shared = np.diff(np.concatenate([[0], np.cumsum(inside)])[ends])
             sizes = np.diff(ends)
             away = 1 - shared / (sizes + len(pivot) - shared)
-            near = _linked(shared, sizes, len(pivot))
+            near = rule.links(shared, sizes, len(pivot))
             found += [(int(k), int(members[0])) for k in members[near] if k != members[0]]
-            shell = np.where(near, 0, np.maximum(1, away // width)).astype(int)
+            shell = np.where(near, 0, np.maximum(1, away // rule.width)).astype(int)
             parts = [members[(shell == s) | (shell == s - 1)] for s in np.unique(shell[~near])]
             if sum(len(p) ** 2 for p in parts) < 0.7 * len(members) ** 2:
                 waiting += parts
                 continue
-        found += [(int(members[a]), int(members[b])) for a, b in compare([sets[k] for k in members])]
+        found += [(int(members[a]), int(members[b])) for a, b in compare([sets[k] for k in members], rule)]
     return found
 
 
-def _join_shell(table: pa.Table) -> pa.Table:
-    nodes = table["node"].to_numpy()
-    sets = [np.frombuffer(value.as_buffer(), np.uint64) for value in table["grams"]]
-    found = np.array(join_region(sets), np.int64).reshape(-1, 2)
-    return pa.table({"a": nodes[found[:, 0]], "b": nodes[found[:, 1]]})
-
-
-def links(docs: DataFrame, profiles: DataFrame) -> DataFrame:
+def links(docs: DataFrame, profiles: DataFrame, rule: Rule) -> DataFrame:
     """Links ``a``, ``b`` between nodes that connect exactly what similar documents connect."""
+    def join_shell(table: pa.Table) -> pa.Table:
+        nodes = table["node"].to_numpy()
+        sets = [np.frombuffer(value.as_buffer(), np.uint64) for value in table["grams"]]
+        found = np.array(join_region(sets, rule), np.int64).reshape(-1, 2)
+        return pa.table({"a": nodes[found[:, 0]], "b": nodes[found[:, 1]]})
+
     nodes = (profiles.where("n_shingles > 0").groupBy("node")
              .agg(F.min("doc_id").alias("doc_id"), F.first("rare").alias("rare")))
     runs = nodes.select("doc_id", "node", F.explode("rare").alias("run"))
@@ -194,14 +208,13 @@ def links(docs: DataFrame, profiles: DataFrame) -> DataFrame:
                      .where("node <> pivot.node").distinct())
     wanted = regions.select("doc_id", "node").union(regions.select("pivot.*")).distinct()
     texts = docs.select("doc_id", "text").join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
-    own = texts.select("doc_id", profile(F.col("text"), np.zeros(MARKS // 8, np.uint8))["node"].alias("node"),
-                       packed_set(F.col("text")).alias("grams"))
+    own = texts.select("doc_id", profile(F.col("text"), np.zeros(MARKS // 8, np.uint8), rule)["node"].alias("node"),
+                       packed_set(F.col("text"), rule.size).alias("grams"))
     sets = settle(own.join(wanted, ["doc_id", "node"]).dropDuplicates(["node"]).select("node", "grams"))
     of_pivots = sets.select(F.col("node").alias("pivot"), F.col("grams").alias("pivot_grams"))
     away = settle(regions.select("node", F.col("pivot.node").alias("pivot")).join(sets, "node")
-                  .join(of_pivots, "pivot").select("node", "pivot", distance("grams", "pivot_grams").alias("away")))
-    width = 1 - PERCENT / 100 + 1e-9
-    shell = F.when(F.col("away") < 0, 0).otherwise(F.greatest(F.lit(1), F.floor(F.col("away") / width))).cast("int")
+                  .join(of_pivots, "pivot").select("node", "pivot", distance("grams", "pivot_grams", rule).alias("away")))
+    shell = F.when(F.col("away") < 0, 0).otherwise(F.greatest(F.lit(1), F.floor(F.col("away") / rule.width))).cast("int")
     homes = away.select("pivot", shell.alias("shell"), "node")
     members = homes.where("shell > 0").union(homes.select("pivot", F.col("shell") + 1, "node"))
     counts = members.join(homes.select("pivot", "shell").where("shell > 0").distinct(), ["pivot", "shell"], "left_semi") \
@@ -210,12 +223,12 @@ def links(docs: DataFrame, profiles: DataFrame) -> DataFrame:
         "block", F.pmod(F.xxhash64("node"), "blocks"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
         "pivot", "shell", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "node")
-    within = dealt.join(sets, "node").groupBy("pivot", "shell", "i", "j").applyInArrow(_join_shell, "a long, b long")
+    within = dealt.join(sets, "node").groupBy("pivot", "shell", "i", "j").applyInArrow(join_shell, "a long, b long")
     return away.where("away < 0").select(F.col("node").alias("a"), F.col("pivot").alias("b")).union(within)
 
 
-def similar_groups(docs: DataFrame) -> DataFrame:
-    """For each row of ``docs`` (doc_id, text): n_shingles, and ``component_id``.
+def similar_groups(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
+    """For each row of ``docs`` (doc_id, text): a ``fingerprint`` of its text, n_shingles and ``component_id``.
 
     That is the smallest doc_id reachable by links, its own included.  A text
     without words, or null, links with nothing.  Rows of the same doc_id are
@@ -223,16 +236,36 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     unless its group has no other.
     """
     texts = docs.select("doc_id", "text")
-    found = texts.select("doc_id", profile(F.col("text"), common_runs(texts)).alias("p"))
-    profiles = settle(found.select("doc_id", "p.*"))
-    groups = components(links(texts, profiles), "a", "b")
-    placed = profiles.select("doc_id", "n_shingles", "node").join(groups, "node", "left").withColumn(
+    found = texts.select("doc_id", F.xxhash64("text").alias("fingerprint"),
+                         profile(F.col("text"), common_runs(texts, rule.size), rule).alias("p"))
+    profiles = settle(found.select("doc_id", "fingerprint", "p.*"))
+    groups = components(links(texts, profiles, rule), "a", "b")
+    placed = profiles.select("doc_id", "fingerprint", "n_shingles", "node").join(groups, "node", "left").withColumn(
         "group", F.coalesce("component", "node"))
     smallest = placed.where("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    linked = placed.where("n_shingles > 0").join(smallest, "group").select("doc_id", "n_shingles", "component_id")
-    return linked.union(placed.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id")))
+    linked = placed.where("n_shingles > 0").join(smallest, "group")
+    alone = placed.where("n_shingles = 0").withColumn("component_id", F.col("doc_id"))
+    return linked.unionByName(alone, allowMissingColumns=True).select(
+        "doc_id", "fingerprint", "n_shingles", "component_id")
+
+
+def one_of_each(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
+    """``docs`` with one row of each group of similar texts: the one with the smallest doc_id.
+
+    Rows that are equal in doc_id and text count as one; texts without words stay.
+    """
+    groups = similar_groups(docs, rule)
+    first = F.min(F.struct("doc_id", "fingerprint")).alias("key")
+    keys = groups.where("n_shingles > 0").groupBy("component_id").agg(first).select("key").union(
+        groups.where("n_shingles = 0").select(F.struct("doc_id", "fingerprint")).distinct())
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id",
+                       F.xxhash64("text").alias("fingerprint"))
+    kept = rows.join(keys, F.struct(rows.doc_id, rows.fingerprint).eqNullSafe(F.col("key")), "left_semi")
+    place = F.row_number().over(Window.partitionBy("doc_id", "fingerprint").orderBy(F.lit(0)))
+    return kept.withColumn("place", place).where("place = 1").select("row.*")
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
-    """Groups of near-duplicate documents."""
-    return similar_groups(read_table(spark, root, "documents"))
+    """Groups of documents that share 85 percent of their four-word runs."""
+    groups = similar_groups(read_table(spark, root, "documents"), Rule(4, 85))
+    return groups.select("doc_id", "n_shingles", "component_id")

@@ -11,6 +11,7 @@ import pytest
 from mindlake.llm import jaccard
 from mindlake.sources.tables import read_table
 
+RULE = jaccard.Rule(4, 85)
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -70,22 +71,23 @@ def test_near_copies_and_odd_texts(spark, monkeypatch, block):
     texts |= {300: None, 301: "", 302: " \n", 303: "One two", 304: "one\ttwo", 305: "two one", 306: "É a b c", 307: "é a b c",
               308: "x " * 5000, 309: texts[7].upper()}
     docs = spark.createDataFrame([(k, text, "clash") for k, text in texts.items()], "doc_id long, text string, node string")
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.similar_groups(docs).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.similar_groups(docs, RULE).collect()}
     assert got == plain(texts)
 
 
 def test_repeated_rows_and_empty_tables(spark):
     rows = [(5, "a b c d e"), (5, "a b c d e"), (5, "other words are in here"), (3, "Other words are in here"), (None, "a b c d e")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    got = sorted((r.doc_id or 0, r.component_id) for r in jaccard.similar_groups(docs).collect())
+    got = sorted((r.doc_id or 0, r.component_id) for r in jaccard.similar_groups(docs, RULE).collect())
     assert got == [(0, 5), (3, 3), (5, 3), (5, 5), (5, 5)]
-    assert jaccard.similar_groups(docs.limit(0)).count() == 0
+    assert jaccard.similar_groups(docs.limit(0), RULE).count() == 0
+    assert sorted(r.text for r in jaccard.one_of_each(docs, RULE).collect()) == ["Other words are in here", "a b c d e"]
 
 
 def test_a_divided_region_gives_the_same_groups(monkeypatch):
     words = near_copies(200, 5)
     sets = [np.array(sorted(hash(g) % (1 << 63) for g in grams(text)), np.uint64) for text in words]
-    whole = jaccard.compare(sets)
+    whole = jaccard.compare(sets, RULE)
     monkeypatch.setattr(jaccard, "LEAF", 8)
 
     def tops(found):
@@ -94,4 +96,4 @@ def test_a_divided_region_gives_the_same_groups(monkeypatch):
             links[a, b] = links[b, a] = True
         return sorted(jaccard.spanning(links))
 
-    assert tops(jaccard.join_region(sets)) == tops(whole)
+    assert tops(jaccard.join_region(sets, RULE)) == tops(whole)
