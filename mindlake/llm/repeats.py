@@ -70,23 +70,37 @@ def _extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             mark = lambda values, row: words.mix(values ^ words.mix(row.astype(np.uint64)))
             own = mark(shared[ends[rows[0]]:ends[rows[-1] + 1]], np.repeat(rows, np.diff(ends[rows[0]:rows[-1] + 2])))
             kept = np.isin(mark(anchor, part.first + owner), own)
+            owner, at, anchor, window = owner[kept], at[kept], anchor[kept], window[kept]
+            # One row for each stretch of windows with the same anchor.
+            new = np.ones(len(at), bool)
+            new[1:] = (anchor[1:] != anchor[:-1]) | (at[1:] != at[:-1] + 1) | (owner[1:] != owner[:-1])
+            first = np.flatnonzero(new)
+            lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(at)), pa.int32()),
+                                             pa.array((window >> np.uint64(32)).astype(np.uint32).view(np.int32)))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(words.signed(window[kept])), pa.array(ids[part.first + owner[kept]]),
-                 pa.array((at[kept] - found.bounds[owner[kept]]).astype(np.int32))], ["window", "doc_id", "at"])
+                [pa.array(words.signed(anchor[first])), pa.array(ids[part.first + owner[first]]),
+                 pa.array((at[first] - found.bounds[owner[first]]).astype(np.int32)), lists],
+                ["anchor", "doc_id", "at", "windows"])
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
-    """For each doc_id with repeats, ``starts``: first words of its windows that smaller ids hold too."""
+    """For each doc_id with repeats, ``starts``: first words of its windows that smaller ids hold too.
+
+    Anchors, and then windows, are dealt out once by anchor; both their smallest
+    holders and the rows that ask for them are read from there.
+    """
     texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
-    anchors = texts.mapInArrow(_anchors, "anchor long, doc_id long")
+    anchors = texts.mapInArrow(_anchors, "anchor long, doc_id long").repartition("anchor")
     shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
     by_doc = anchors.join(shared.select("anchor"), "anchor").groupBy("doc_id").agg(
         F.collect_set("anchor").alias("anchors"))
     held = texts.join(by_doc, "doc_id").select("doc_id", "text", "anchors").mapInArrow(
-        _extended, "window long, doc_id long, at int")
-    first = held.groupBy("window").agg(F.min("doc_id").alias("first"))
-    return (held.join(first, "window").where("first < doc_id")
-            .groupBy("doc_id").agg(F.collect_set("at").alias("starts")))
+        _extended, "anchor long, doc_id long, at int, windows array<int>").repartition("anchor")
+    # An anchor and 32 more bits identify a window.
+    each = held.select("anchor", "doc_id", "at", F.posexplode("windows").alias("k", "window"))
+    first = each.groupBy("anchor", "window").agg(F.min("doc_id").alias("first"))
+    return (each.join(first, ["anchor", "window"]).where("first < doc_id")
+            .groupBy("doc_id").agg(F.collect_set(F.col("at") + F.col("k")).alias("starts")))
 
 
 def cut(text: Column, starts: Column) -> Column:
