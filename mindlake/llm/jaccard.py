@@ -1,23 +1,24 @@
 """Exact similarity join of documents on word n-grams.
 
 Two documents link when their sets of n-word runs have at least a given Jaccard
-similarity.  One minus that similarity is a
-metric, and the join uses it as one:
+similarity.  One minus that similarity is a metric, and the join uses it as one:
 
 1. Equal sets become one node.
 2. Linked sets share at least one of their rarest runs (as many as they may
-   differ by), so each run there that several nodes have marks a region.  Its node
-   with the smallest document is the pivot, and a node belongs to the regions
-   of all pivots that it shares such a run with.
+   differ by), so each run there that several nodes of similar size have marks a
+   region.  Its node with the smallest document is the pivot, and a node belongs
+   to the regions of all pivots that it shares such a run with.
 3. Distances to the pivot divide a region into shells as wide as the largest
    distance of a link.  By the triangle inequality links stay within a shell or
    reach the next one, so each shell is joined with a copy of the one inside
    it.  Nodes next to the pivot are linked through it and need no comparison.
 4. A shell is divided again by pivots of its own until it is small enough to
-   compare all of it at once.  Shells too large for a task are dealt into blocks
-   of ``BLOCK`` nodes that meet pair by pair.
+   compare all of it at once.
 
-No link is lost, and only links that join groups are written, not all pairs.
+A region of up to ``BLOCK`` nodes is joined by one task.  Larger ones are divided
+into shells across tasks first, and shells that are still too large are dealt
+into blocks that meet pair by pair.  No link is lost, and only links that join
+groups are written, not all pairs.
 """
 
 from __future__ import annotations
@@ -37,8 +38,8 @@ from mindlake.sources.tables import read_table
 BLOCK = 512
 #: Sets that are compared at once.
 LEAF = 128
-#: Size of the table of common runs, in bits; a run's place is its hash.
-MARKS = 1 << 22
+#: Sizes of the tables of common runs, in bits, and of words.
+MARKS, WORDS = 1 << 22, 1 << 16
 #: Runs in so many texts of a slice, and in so many texts overall, are common.
 LOCALLY, OVERALL = 3, 24
 
@@ -59,65 +60,100 @@ class Rule(NamedTuple):
         return 1 - self.percent / 100 + 1e-9
 
 
-def shingle_sets(part: words.Slice, size: int) -> list[np.ndarray]:
-    """The sorted distinct n-gram hashes of each text; a shorter text is one n-gram, an empty one has none."""
+def shingle_sets(part: words.Slice, size: int) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+    """The slice's word hashes, and for each text its sorted distinct n-gram hashes and where these first start.
+
+    A text of fewer words is one n-gram, and one without words has none.
+    """
     found = words.split(part)
     values = words.hashes(part, found, fold_case=True)
     grams = words.runs(values, size)
-    out = []
+    sets, starts = [], []
     for a, b in zip(found.bounds[:-1], found.bounds[1:]):
-        out.append(np.unique(grams[a:b - size + 1]) if b - a >= size
-                   else words.runs(values[a:b], b - a) ^ np.uint64(b - a) if b > a else np.zeros(0, np.uint64))
-    return out
+        if b - a >= size:
+            own, first = np.unique(grams[a:b - size + 1], return_index=True)
+        else:
+            own, first = words.runs(values[a:b], b - a) ^ np.uint64(b - a) if b > a else values[:0], np.zeros(min(1, b - a), int)
+        sets.append(own)
+        starts.append(first + a)
+    return values, sets, starts
 
 
-def common_runs(texts: DataFrame, size: int) -> np.ndarray:
-    """A table of ``MARKS`` bits that marks runs which many texts share.
+class Rarity(NamedTuple):
+    """How common runs are, in tables of fixed size.
 
-    It only orders the runs of a set by rarity.  Any order gives the same links;
-    this one keeps passages that many documents share from making large regions.
+    It only orders the runs of a set.  Any order gives the same links; this one
+    keeps phrases and passages that many documents share from making regions.
     """
+
+    passages: np.ndarray   # bits: runs that many texts share, by hash
+    words: np.ndarray      # how often words occur, in eighths of powers of two, by hash
+
+    def order(self, values: np.ndarray, grams: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+        """Positions of a set's runs from rare to common, ties by hash."""
+        levels = self.words[(values & np.uint64(WORDS - 1)).astype(np.int64)]
+        at = np.minimum(starts[:, None] + np.arange(size), len(values) - 1)
+        shared = np.unpackbits(self.passages[(grams % np.uint64(MARKS) >> np.uint64(3)).astype(np.int64)][:, None], axis=1)
+        shared = shared[np.arange(len(grams)), (grams & np.uint64(7)).astype(np.int64)]
+        return np.argsort(levels[at].sum(1, dtype=np.int32) + (shared.astype(np.int32) << 20), kind="stable")
+
+
+def rarity(texts: DataFrame, size: int) -> Rarity:
+    """Count words, and runs that several texts of a slice share, over all texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(WORDS, np.int64)
         for batch in batches:
             for part in words.slices(batch.column("text")):
-                grams, counts = np.unique(np.concatenate(shingle_sets(part, size)), return_counts=True)
+                values, sets, _ = shingle_sets(part, size)
+                total += np.bincount((values & np.uint64(WORDS - 1)).astype(np.int64), minlength=WORDS)
+                grams, counts = np.unique(np.concatenate(sets), return_counts=True)
                 often = counts >= LOCALLY
                 marks = (grams[often] % np.uint64(MARKS)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([pa.array(marks), pa.array(counts[often])], ["mark", "n"])
+        # Words have negative marks.
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(-WORDS, 0, dtype=np.int32)), pa.array(total)], ["mark", "n"])
+
+    counted = texts.select("text").mapInArrow(count, "mark int, n long").groupBy("mark").agg(F.sum("n").alias("n"))
+    rows = counted.where(F.col("n") >= F.when(F.col("mark") < 0, 1).otherwise(OVERALL)).toArrow()
+    marks, n = rows["mark"].to_numpy(), rows["n"].to_numpy()
+    passages, frequent = np.zeros(MARKS, bool), np.zeros(WORDS, np.int32)
+    passages[marks[marks >= 0]] = True
+    frequent[marks[marks < 0] + WORDS] = np.log2(n[marks < 0]) * 8
+    return Rarity(np.packbits(passages), frequent)
+
 
-    marked = texts.select("text").mapInArrow(count, "mark int, n long").groupBy("mark").agg(F.sum("n").alias("n"))
-    table = np.zeros(MARKS, bool)
-    table[marked.where(F.col("n") >= OVERALL).select("mark").toArrow()["mark"].to_numpy()] = True
-    return np.packbits(table)
+def set_hash(grams: np.ndarray) -> np.int64:
+    """A hash of a set of n-grams: a sum of well-mixed values does not depend on order."""
+    return words.signed(words.mix(words.mix(grams ^ np.uint64(0x5851F42D4C957F2D)).sum(keepdims=True)))[0]
 
 
-def profile(text: Column, common: np.ndarray, rule: Rule) -> Column:
+def profile(text: Column, common: Rarity, rule: Rule) -> Column:
     """Of each text: its number of n-grams, a hash of the set, and the rare n-grams of which any link shares one."""
     @F.arrow_udf("n_shingles long, node long, rare array<long>")
     def profiled(column: pa.Array) -> pa.Array:
-        table = np.unpackbits(common)
         sizes, nodes, rare = [], [], []
         for part in words.slices(column):
-            for grams in shingle_sets(part, rule.size):
+            values, sets, starts = shingle_sets(part, rule.size)
+            for grams, first in zip(sets, starts):
                 n = len(grams)
                 sizes.append(n)
-                # A sum of well-mixed hashes does not depend on order.
-                nodes.append(words.mix(words.mix(grams ^ np.uint64(0x5851F42D4C957F2D)).sum(keepdims=True))[0])
-                order = np.argsort(table[(grams % np.uint64(MARKS)).astype(np.int64)], kind="stable")
-                rare.append(words.signed(grams[order[:n - -(-n * rule.percent // 100) + 1]]) if n else [])
+                nodes.append(set_hash(grams))
+                differ = n - -(-n * rule.percent // 100) + 1
+                rare.append(words.signed(grams[common.order(values, grams, first, rule.size)[:differ]]) if n else [])
         return pa.StructArray.from_arrays(
-            [pa.array(sizes, pa.int64()), pa.array(words.signed(np.array(nodes, np.uint64))),
-             pa.array(rare, pa.list_(pa.int64()))], ["n_shingles", "node", "rare"])
+            [pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(rare, pa.list_(pa.int64()))],
+            ["n_shingles", "node", "rare"])
 
     return profiled(text)
 
 
 def packed_set(text: Column, size: int) -> Column:
-    """The n-gram hashes of each text as bytes."""
-    @F.arrow_udf("binary")
+    """The n-gram hashes of each text as bytes, with the hash of the set."""
+    @F.arrow_udf("node long, grams binary")
     def packed(column: pa.Array) -> pa.Array:
-        return pa.array([grams.tobytes() for part in words.slices(column) for grams in shingle_sets(part, size)],
-                        pa.binary())
+        sets = [grams for part in words.slices(column) for grams in shingle_sets(part, size)[1]]
+        return pa.StructArray.from_arrays([pa.array(map(set_hash, sets), pa.int64()),
+                                           pa.array((grams.tobytes() for grams in sets), pa.binary())], ["node", "grams"])
 
     return packed(text)
 
@@ -201,29 +237,39 @@ def links(docs: DataFrame, profiles: DataFrame, rule: Rule) -> DataFrame:
         return pa.table({"a": nodes[found[:, 0]], "b": nodes[found[:, 1]]})
 
     nodes = (profiles.where("n_shingles > 0").groupBy("node")
-             .agg(F.min("doc_id").alias("doc_id"), F.first("rare").alias("rare")))
-    runs = nodes.select("doc_id", "node", F.explode("rare").alias("run"))
-    pivots = runs.groupBy("run").agg(F.min(F.struct("doc_id", "node")).alias("pivot"), F.count("*").alias("n"))
-    regions = settle(runs.join(pivots.where("n > 1"), "run").select("doc_id", "node", "pivot")
-                     .where("node <> pivot.node").distinct())
-    wanted = regions.select("doc_id", "node").union(regions.select("pivot.*")).distinct()
+             .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("rare").alias("rare")))
+    runs = nodes.select("doc_id", "node", "n", F.explode("rare").alias("run"))
+    by_size = Window.partitionBy("run").orderBy("n")
+    alike = (F.lag("n").over(by_size) * 100 >= F.col("n") * rule.percent) | (
+        F.lead("n").over(by_size) * rule.percent <= F.col("n") * 100)
+    met = runs.withColumn("alike", alike).where("alike")
+    pivot = F.min(F.struct("doc_id", "node")).over(Window.partitionBy("run"))
+    regions = settle(met.select("doc_id", "node", pivot.alias("pivot")).distinct())
+    wanted = regions.select("doc_id", "node").distinct()
     texts = docs.select("doc_id", "text").join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
-    own = texts.select("doc_id", profile(F.col("text"), np.zeros(MARKS // 8, np.uint8), rule)["node"].alias("node"),
-                       packed_set(F.col("text"), rule.size).alias("grams"))
+    own = texts.select("doc_id", packed_set(F.col("text"), rule.size).alias("set")).select("doc_id", "set.*")
     sets = settle(own.join(wanted, ["doc_id", "node"]).dropDuplicates(["node"]).select("node", "grams"))
+
+    members = regions.select(F.col("pivot.node").alias("pivot"), "node")
+    sizes = members.groupBy("pivot").agg(F.count("*").alias("n")).where("n > 1")
+    small = members.join(sizes.where(F.col("n") <= BLOCK), "pivot").select("pivot", F.lit(0).alias("shell"), "node")
+    large = members.join(sizes.where(F.col("n") > BLOCK), "pivot").select("pivot", "node")
+
     of_pivots = sets.select(F.col("node").alias("pivot"), F.col("grams").alias("pivot_grams"))
-    away = settle(regions.select("node", F.col("pivot.node").alias("pivot")).join(sets, "node")
-                  .join(of_pivots, "pivot").select("node", "pivot", distance("grams", "pivot_grams", rule).alias("away")))
+    away = settle(large.join(sets, "node").join(of_pivots, "pivot")
+                  .select("node", "pivot", distance("grams", "pivot_grams", rule).alias("away")))
     shell = F.when(F.col("away") < 0, 0).otherwise(F.greatest(F.lit(1), F.floor(F.col("away") / rule.width))).cast("int")
     homes = away.select("pivot", shell.alias("shell"), "node")
-    members = homes.where("shell > 0").union(homes.select("pivot", F.col("shell") + 1, "node"))
-    counts = members.join(homes.select("pivot", "shell").where("shell > 0").distinct(), ["pivot", "shell"], "left_semi") \
-        .groupBy("pivot", "shell").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.count("*").alias("n"))
-    dealt = members.join(counts.where("n > 1"), ["pivot", "shell"]).withColumn(
-        "block", F.pmod(F.xxhash64("node"), "blocks"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
-        "pivot", "shell", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "node")
-    within = dealt.join(sets, "node").groupBy("pivot", "shell", "i", "j").applyInArrow(join_shell, "a long, b long")
+    # Copies of a shell go one further out; beyond the last shell they have nothing to meet.
+    used = homes.where("shell > 0").groupBy("pivot", "shell").count().select("pivot", "shell")
+    shells = homes.where("shell > 0").union(
+        homes.select("pivot", (F.col("shell") + 1).alias("shell"), "node").join(used, ["pivot", "shell"], "left_semi"))
+    blocks = shells.groupBy("pivot", "shell").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    dealt = (small.withColumn("blocks", F.lit(1).cast("long")).unionByName(shells.join(blocks, ["pivot", "shell"]))
+             .withColumn("block", F.pmod("node", "blocks"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
+    pairs = dealt.select("pivot", "shell", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "node")
+    within = pairs.join(sets, "node").groupBy("pivot", "shell", "i", "j").applyInArrow(join_shell, "a long, b long")
     return away.where("away < 0").select(F.col("node").alias("a"), F.col("pivot").alias("b")).union(within)
 
 
@@ -237,7 +283,7 @@ def similar_groups(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     """
     texts = docs.select("doc_id", "text")
     found = texts.select("doc_id", F.xxhash64("text").alias("fingerprint"),
-                         profile(F.col("text"), common_runs(texts, rule.size), rule).alias("p"))
+                         profile(F.col("text"), rarity(texts, rule.size), rule).alias("p"))
     profiles = settle(found.select("doc_id", "fingerprint", "p.*"))
     groups = components(links(texts, profiles, rule), "a", "b")
     placed = profiles.select("doc_id", "fingerprint", "n_shingles", "node").join(groups, "node", "left").withColumn(
