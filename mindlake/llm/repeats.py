@@ -20,12 +20,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mindlake.llm import words
 from mindlake.sources.tables import read_table
 
+#: Words of a window, and of the runs that anchors are chosen from.
 WINDOW = 13
 SEED = 5
 
@@ -45,61 +46,37 @@ def windows(part: words.Slice, found: words.Words) -> tuple[np.ndarray, np.ndarr
     return owner[at], at, least[at], words.runs(values, WINDOW)[at]
 
 
-def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each stretch of neighbouring windows that share an anchor, with their hashes."""
     for batch in batches:
         ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-        for part in words.slices(batch.column("text")):
-            owner, _, anchor, _ = windows(part, words.split(part))
-            new = np.ones(len(owner), bool)
-            new[1:] = (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(words.signed(anchor[new])), pa.array(ids[part.first + owner[new]])], ["anchor", "doc_id"])
-
-
-def _extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-        shared = batch.column("anchors")
-        ends = shared.offsets.to_numpy()
-        shared = shared.values.to_numpy(zero_copy_only=False).view(np.uint64)
         for part in words.slices(batch.column("text")):
             found = words.split(part)
             owner, at, anchor, window = windows(part, found)
-            # Marking each anchor with its text lets one search serve the whole slice.
-            rows = np.arange(part.first, part.first + len(part.offsets) - 1)
-            mark = lambda values, row: words.mix(values ^ words.mix(row.astype(np.uint64)))
-            own = mark(shared[ends[rows[0]]:ends[rows[-1] + 1]], np.repeat(rows, np.diff(ends[rows[0]:rows[-1] + 2])))
-            kept = np.isin(mark(anchor, part.first + owner), own)
-            owner, at, anchor, window = owner[kept], at[kept], anchor[kept], window[kept]
-            # One row for each stretch of windows with the same anchor.
             new = np.ones(len(at), bool)
-            new[1:] = (anchor[1:] != anchor[:-1]) | (at[1:] != at[:-1] + 1) | (owner[1:] != owner[:-1])
+            new[1:] = (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1])
             first = np.flatnonzero(new)
-            lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(at)), pa.int32()),
-                                             pa.array((window >> np.uint64(32)).astype(np.uint32).view(np.int32)))
+            hashes = pa.ListArray.from_arrays(pa.array(np.append(first, len(at)), pa.int32()),
+                                              pa.array((window >> np.uint64(32)).astype(np.uint32).view(np.int32)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(words.signed(anchor[first])), pa.array(ids[part.first + owner[first]]),
-                 pa.array((at[first] - found.bounds[owner[first]]).astype(np.int32)), lists],
+                 pa.array((at[first] - found.bounds[owner[first]]).astype(np.int32)), hashes],
                 ["anchor", "doc_id", "at", "windows"])
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """For each doc_id with repeats, ``starts``: first words of its windows that smaller ids hold too.
 
-    Anchors, and then windows, are dealt out once by anchor; both their smallest
-    holders and the rows that ask for them are read from there.
+    Everything about an anchor is dealt out once; an anchor and 32 more bits identify a window.
     """
     texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
-    anchors = texts.mapInArrow(_anchors, "anchor long, doc_id long").repartition("anchor")
-    shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
-    by_doc = anchors.join(shared.select("anchor"), "anchor").groupBy("doc_id").agg(
-        F.collect_set("anchor").alias("anchors"))
-    held = texts.join(by_doc, "doc_id").select("doc_id", "text", "anchors").mapInArrow(
-        _extended, "anchor long, doc_id long, at int, windows array<int>").repartition("anchor")
-    # An anchor and 32 more bits identify a window.
-    each = held.select("anchor", "doc_id", "at", F.posexplode("windows").alias("k", "window"))
-    first = each.groupBy("anchor", "window").agg(F.min("doc_id").alias("first"))
-    return (each.join(first, ["anchor", "window"]).where("first < doc_id")
+    seeds = texts.mapInArrow(_seeds, "anchor long, doc_id long, at int, windows array<int>").repartition("anchor")
+    same_anchor = Window.partitionBy("anchor")
+    shared = (seeds.withColumn("first", F.min("doc_id").over(same_anchor))
+              .withColumn("last", F.max("doc_id").over(same_anchor)).where("first < last"))
+    extended = shared.select("anchor", "doc_id", "at", F.posexplode("windows").alias("k", "window"))
+    first = F.min("doc_id").over(Window.partitionBy("anchor", "window"))
+    return (extended.withColumn("first", first).where("first < doc_id")
             .groupBy("doc_id").agg(F.collect_set(F.col("at") + F.col("k")).alias("starts")))
 
 
