@@ -245,32 +245,47 @@ def links(docs: DataFrame, profiles: DataFrame, rule: Rule) -> DataFrame:
     met = runs.withColumn("alike", alike).where("alike")
     pivot = F.min(F.struct("doc_id", "node")).over(Window.partitionBy("run"))
     regions = settle(met.select("doc_id", "node", pivot.alias("pivot")).distinct())
-    wanted = regions.select("doc_id", "node").distinct()
-    texts = docs.select("doc_id", "text").join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
-    own = texts.select("doc_id", packed_set(F.col("text"), rule.size).alias("set")).select("doc_id", "set.*")
-    sets = settle(own.join(wanted, ["doc_id", "node"]).dropDuplicates(["node"]).select("node", "grams"))
+    wanted = regions.select("doc_id", F.col("node").alias("wanted")).distinct()
+    own = docs.select("doc_id", "text").join(wanted, "doc_id").select(
+        "wanted", packed_set(F.col("text"), rule.size).alias("set"))
+    sets = own.where("set.node = wanted").select("set.*")
 
     members = regions.select(F.col("pivot.node").alias("pivot"), "node")
     sizes = members.groupBy("pivot").agg(F.count("*").alias("n")).where("n > 1")
-    small = members.join(sizes.where(F.col("n") <= BLOCK), "pivot").select("pivot", F.lit(0).alias("shell"), "node")
+    joined = members.join(sizes.where(F.col("n") <= BLOCK), "pivot").select(
+        "pivot", F.lit(0).alias("shell"), F.lit(0).cast("long").alias("i"), F.lit(0).cast("long").alias("j"), "node")
     large = members.join(sizes.where(F.col("n") > BLOCK), "pivot").select("pivot", "node")
+    near = None
+    if not large.isEmpty():
+        away = settle(distances(large, sets, rule))
+        near = away.where("away < 0").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
+        joined = joined.union(shells(away, rule))
+    within = joined.join(sets, "node").groupBy("pivot", "shell", "i", "j").applyInArrow(join_shell, "a long, b long")
+    return within if near is None else within.union(near)
 
+
+def distances(members: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
+    """How far each node of a region is from the region's pivot."""
     of_pivots = sets.select(F.col("node").alias("pivot"), F.col("grams").alias("pivot_grams"))
-    away = settle(large.join(sets, "node").join(of_pivots, "pivot")
-                  .select("node", "pivot", distance("grams", "pivot_grams", rule).alias("away")))
+    return (members.join(sets, "node").join(of_pivots.join(members.select("pivot").distinct(), "pivot"), "pivot")
+            .select("node", "pivot", distance("grams", "pivot_grams", rule).alias("away")))
+
+
+def shells(away: DataFrame, rule: Rule) -> DataFrame:
+    """Nodes by shell around their pivot, dealt into pairs of blocks ``i`` and ``j``.
+
+    A node is in its own shell and visits the next one out, if that has nodes of its own.
+    """
     shell = F.when(F.col("away") < 0, 0).otherwise(F.greatest(F.lit(1), F.floor(F.col("away") / rule.width))).cast("int")
     homes = away.select("pivot", shell.alias("shell"), "node")
-    # Copies of a shell go one further out; beyond the last shell they have nothing to meet.
-    used = homes.where("shell > 0").groupBy("pivot", "shell").count().select("pivot", "shell")
-    shells = homes.where("shell > 0").union(
-        homes.select("pivot", (F.col("shell") + 1).alias("shell"), "node").join(used, ["pivot", "shell"], "left_semi"))
-    blocks = shells.groupBy("pivot", "shell").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    dealt = (small.withColumn("blocks", F.lit(1).cast("long")).unionByName(shells.join(blocks, ["pivot", "shell"]))
-             .withColumn("block", F.pmod("node", "blocks"))
+    outer = homes.where("shell > 0")
+    members = outer.union(homes.select("pivot", (F.col("shell") + 1).alias("shell"), "node").join(
+        outer.select("pivot", "shell").distinct(), ["pivot", "shell"], "left_semi"))
+    blocks = members.groupBy("pivot", "shell").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    dealt = (members.join(blocks, ["pivot", "shell"]).withColumn("block", F.pmod("node", "blocks"))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
-    pairs = dealt.select("pivot", "shell", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "node")
-    within = pairs.join(sets, "node").groupBy("pivot", "shell", "i", "j").applyInArrow(join_shell, "a long, b long")
-    return away.where("away < 0").select(F.col("node").alias("a"), F.col("pivot").alias("b")).union(within)
+    return dealt.select("pivot", "shell", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
+                        "node")
 
 
 def similar_groups(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
