@@ -35,7 +35,7 @@ from mindlake.llm import words
 from mindlake.llm.components import components, settle
 from mindlake.sources.tables import read_table
 
-BLOCK = 512
+BLOCK = 2048
 #: Sets that are compared at once.
 LEAF = 128
 #: Sizes of the tables of common runs, in bits, and of words.
@@ -89,13 +89,16 @@ class Rarity(NamedTuple):
     passages: np.ndarray   # bits: runs that many texts share, by hash
     words: np.ndarray      # how often words occur, in eighths of powers of two, by hash
 
-    def order(self, values: np.ndarray, grams: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    def levels(self, values: np.ndarray, size: int) -> np.ndarray:
+        """How common the words of each run of a slice are, by its first word."""
+        single = np.append(self.words[(values & np.uint64(WORDS - 1)).astype(np.int64)], np.zeros(size, np.int32))
+        return sum(single[k:k + len(values)] for k in range(size))
+
+    def order(self, levels: np.ndarray, grams: np.ndarray) -> np.ndarray:
         """Positions of a set's runs from rare to common, ties by hash."""
-        levels = self.words[(values & np.uint64(WORDS - 1)).astype(np.int64)]
-        at = np.minimum(starts[:, None] + np.arange(size), len(values) - 1)
         shared = np.unpackbits(self.passages[(grams % np.uint64(MARKS) >> np.uint64(3)).astype(np.int64)][:, None], axis=1)
         shared = shared[np.arange(len(grams)), (grams & np.uint64(7)).astype(np.int64)]
-        return np.argsort(levels[at].sum(1, dtype=np.int32) + (shared.astype(np.int32) << 20), kind="stable")
+        return np.argsort(levels + (shared.astype(np.int32) << 20), kind="stable")
 
 
 def rarity(texts: DataFrame, size: int) -> Rarity:
@@ -134,12 +137,13 @@ def profile(text: Column, common: Rarity, rule: Rule) -> Column:
         sizes, nodes, rare = [], [], []
         for part in words.slices(column):
             values, sets, starts = shingle_sets(part, rule.size)
+            levels = common.levels(values, rule.size)
             for grams, first in zip(sets, starts):
                 n = len(grams)
                 sizes.append(n)
                 nodes.append(set_hash(grams))
                 differ = n - -(-n * rule.percent // 100) + 1
-                rare.append(words.signed(grams[common.order(values, grams, first, rule.size)[:differ]]) if n else [])
+                rare.append(words.signed(grams[common.order(levels[first], grams)[:differ]]) if n else [])
         return pa.StructArray.from_arrays(
             [pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(rare, pa.list_(pa.int64()))],
             ["n_shingles", "node", "rare"])
@@ -238,37 +242,47 @@ def links(docs: DataFrame, profiles: DataFrame, rule: Rule) -> DataFrame:
 
     nodes = (profiles.where("n_shingles > 0").groupBy("node")
              .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("rare").alias("rare")))
-    runs = nodes.select("doc_id", "node", "n", F.explode("rare").alias("run"))
+    runs = nodes.select("doc_id", F.col("n").cast("int").alias("n"), F.explode("rare").alias("run"))
     by_size = Window.partitionBy("run").orderBy("n")
     alike = (F.lag("n").over(by_size) * 100 >= F.col("n") * rule.percent) | (
         F.lead("n").over(by_size) * rule.percent <= F.col("n") * 100)
     met = runs.withColumn("alike", alike).where("alike")
-    pivot = F.min(F.struct("doc_id", "node")).over(Window.partitionBy("run"))
-    regions = settle(met.select("doc_id", "node", pivot.alias("pivot")).distinct())
-    wanted = regions.select("doc_id", F.col("node").alias("wanted")).distinct()
-    own = docs.select("doc_id", "text").join(wanted, "doc_id").select(
-        "wanted", packed_set(F.col("text"), rule.size).alias("set"))
-    sets = own.where("set.node = wanted").select("set.*")
-
-    members = regions.select(F.col("pivot.node").alias("pivot"), "node")
-    sizes = members.groupBy("pivot").agg(F.count("*").alias("n")).where("n > 1")
-    joined = members.join(sizes.where(F.col("n") <= BLOCK), "pivot").select(
-        "pivot", F.lit(0).alias("shell"), F.lit(0).cast("long").alias("i"), F.lit(0).cast("long").alias("j"), "node")
-    large = members.join(sizes.where(F.col("n") > BLOCK), "pivot").select("pivot", "node")
+    regions = settle(met.select("doc_id", F.min("doc_id").over(Window.partitionBy("run")).alias("pivot")).distinct())
+
+    sizes = regions.groupBy("pivot").agg(F.count("*").alias("n"))
+    whole = F.lit(0).cast("long")
+    joined = regions.join(sizes.where(F.col("n") <= BLOCK), "pivot").select(
+        "doc_id", "pivot", F.lit(0).alias("shell"), whole.alias("i"), whole.alias("j"))
+    large = regions.join(sizes.where(F.col("n") > BLOCK), "pivot").select("doc_id", "pivot")
     near = None
     if not large.isEmpty():
-        away = settle(distances(large, sets, rule))
-        near = away.where("away < 0").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
+        away = settle(distances(docs, large, rule))
+        near = away.where("away < 0").select(F.col("node").alias("a"), F.col("pivot_node").alias("b"))
         joined = joined.union(shells(away, rule))
-    within = joined.join(sets, "node").groupBy("pivot", "shell", "i", "j").applyInArrow(join_shell, "a long, b long")
+    within = with_sets(docs, joined, rule).groupBy("pivot", "shell", "i", "j").applyInArrow(join_shell, "a long, b long")
     return within if near is None else within.union(near)
 
 
-def distances(members: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
-    """How far each node of a region is from the region's pivot."""
-    of_pivots = sets.select(F.col("node").alias("pivot"), F.col("grams").alias("pivot_grams"))
-    return (members.join(sets, "node").join(of_pivots.join(members.select("pivot").distinct(), "pivot"), "pivot")
-            .select("node", "pivot", distance("grams", "pivot_grams", rule).alias("away")))
+def with_sets(docs: DataFrame, places: DataFrame, rule: Rule) -> DataFrame:
+    """Rows of ``places``, each with the n-grams of its document: one for each row of ``docs`` with that doc_id.
+
+    A document's places are gathered first, so its text is moved and read once.
+    """
+    columns = [c for c in places.columns if c != "doc_id"]
+    gathered = places.groupBy("doc_id").agg(F.collect_list(F.struct(*columns)).alias("places"))
+    sets = docs.select("doc_id", "text").join(gathered, "doc_id").select(
+        "doc_id", "places", packed_set(F.col("text"), rule.size).alias("set"))
+    return sets.where("length(set.grams) > 0").select("doc_id", F.explode("places").alias("place"), "set").select(
+        "doc_id", "place.*", "set.*")
+
+
+def distances(docs: DataFrame, members: DataFrame, rule: Rule) -> DataFrame:
+    """How far each member of a region is from the region's pivot."""
+    sets = with_sets(docs, members, rule)
+    pivots = sets.where("doc_id = pivot").groupBy("pivot").agg(
+        F.min(F.struct(F.col("node").alias("pivot_node"), F.col("grams").alias("pivot_grams"))).alias("p"))
+    return sets.join(pivots, "pivot").select(
+        "doc_id", "node", "pivot", "p.pivot_node", distance(F.col("grams"), F.col("p.pivot_grams"), rule).alias("away"))
 
 
 def shells(away: DataFrame, rule: Rule) -> DataFrame:
@@ -277,15 +291,15 @@ def shells(away: DataFrame, rule: Rule) -> DataFrame:
     A node is in its own shell and visits the next one out, if that has nodes of its own.
     """
     shell = F.when(F.col("away") < 0, 0).otherwise(F.greatest(F.lit(1), F.floor(F.col("away") / rule.width))).cast("int")
-    homes = away.select("pivot", shell.alias("shell"), "node")
+    homes = away.select("doc_id", "pivot", shell.alias("shell")).distinct()
     outer = homes.where("shell > 0")
-    members = outer.union(homes.select("pivot", (F.col("shell") + 1).alias("shell"), "node").join(
-        outer.select("pivot", "shell").distinct(), ["pivot", "shell"], "left_semi"))
+    members = outer.union(homes.select("doc_id", "pivot", (F.col("shell") + 1).alias("shell")).join(
+        outer.select("pivot", "shell").distinct(), ["pivot", "shell"], "left_semi").select("doc_id", "pivot", "shell"))
     blocks = members.groupBy("pivot", "shell").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    dealt = (members.join(blocks, ["pivot", "shell"]).withColumn("block", F.pmod("node", "blocks"))
+    dealt = (members.join(blocks, ["pivot", "shell"]).withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
-    return dealt.select("pivot", "shell", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
-                        "node")
+    return dealt.select("doc_id", "pivot", "shell", F.least("block", "other").alias("i"),
+                        F.greatest("block", "other").alias("j"))
 
 
 def similar_groups(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
