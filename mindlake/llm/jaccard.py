@@ -15,7 +15,8 @@ similarity.  One minus that similarity is a metric, and the join uses it as one:
 4. A shell is divided again by pivots of its own until it is small enough to
    compare all of it at once.
 
-A region of up to ``BLOCK`` nodes is joined by one task.  Larger ones are divided
+A region of up to ``BLOCK`` nodes is joined by one task, after small bit tables
+have ruled out the nodes that only share a passage.  Larger ones are divided
 into shells across tasks first, and shells that are still too large are dealt
 into blocks that meet pair by pair.  No link is lost, and only links that join
 groups are written, not all pairs.
@@ -130,11 +131,53 @@ def set_hash(grams: np.ndarray) -> np.int64:
     return words.signed(words.mix(words.mix(grams ^ np.uint64(0x5851F42D4C957F2D)).sum(keepdims=True)))[0]
 
 
+def bit_table(grams: np.ndarray) -> np.ndarray:
+    """Which low bits of hashes occur in a set, in a table of two to four bits for each n-gram."""
+    bits = 1 << max(6, (2 * len(grams) - 1).bit_length())
+    table = np.zeros(bits, bool)
+    table[(grams & np.uint64(bits - 1)).astype(np.int64)] = True
+    return np.packbits(table, bitorder="little")
+
+
+def fold(tables: np.ndarray, size: int) -> np.ndarray:
+    """Bit tables (rows of bytes) as they would be at ``size`` bytes."""
+    while tables.shape[1] > size:
+        half = tables.shape[1] // 2
+        tables = tables[:, :half] | tables[:, half:]
+    return tables
+
+
+def may_link(sizes: np.ndarray, tables: list[np.ndarray], rule: Rule) -> np.ndarray:
+    """Whether each set may link with another, as far as bit tables tell; never false for one that does.
+
+    A bit that only one of two sets has proves an n-gram that the other lacks.
+    """
+    lengths = np.array([len(table) for table in tables])
+    out = np.zeros(len(sizes), bool)
+    for length in np.unique(lengths):
+        own = np.flatnonzero(lengths == length)
+        for other in (length, length // 2):   # sets of similar size have tables of at most twice the length
+            rest = np.flatnonzero(lengths == other)
+            if not len(rest):
+                continue
+            a, b = fold(np.stack([tables[k] for k in own]), other), np.stack([tables[k] for k in rest])
+            for k, table in zip(own, a):
+                shared = np.minimum(sizes[k] - np.bitwise_count(table & ~b).sum(1, dtype=np.int64),
+                                    sizes[rest] - np.bitwise_count(b & ~table).sum(1, dtype=np.int64))
+                found = rule.links(shared, sizes[k], sizes[rest]) & (rest != k)
+                out[k] |= found.any()
+                out[rest[found]] = True
+    return out
+
+
 def profile(text: Column, common: Rarity, rule: Rule) -> Column:
-    """Of each text: its number of n-grams, a hash of the set, and the rare n-grams of which any link shares one."""
-    @F.arrow_udf("n_shingles long, node long, rare array<long>")
+    """Of each text: its number of n-grams, a hash of the set, its bit table, and its rare n-grams.
+
+    Of these any two linked texts share one.
+    """
+    @F.arrow_udf("n_shingles long, node long, bits binary, rare array<long>")
     def profiled(column: pa.Array) -> pa.Array:
-        sizes, nodes, rare = [], [], []
+        sizes, nodes, tables, rare = [], [], [], []
         for part in words.slices(column):
             values, sets, starts = shingle_sets(part, rule.size)
             levels = common.levels(values, rule.size)
@@ -142,11 +185,12 @@ def profile(text: Column, common: Rarity, rule: Rule) -> Column:
                 n = len(grams)
                 sizes.append(n)
                 nodes.append(set_hash(grams))
+                tables.append(bit_table(grams).tobytes())
                 differ = n - -(-n * rule.percent // 100) + 1
                 rare.append(words.signed(grams[common.order(levels[first], grams)[:differ]]) if n else [])
         return pa.StructArray.from_arrays(
-            [pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(rare, pa.list_(pa.int64()))],
-            ["n_shingles", "node", "rare"])
+            [pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(tables, pa.binary()),
+             pa.array(rare, pa.list_(pa.int64()))], ["n_shingles", "node", "bits", "rare"])
 
     return profiled(text)
 
@@ -240,6 +284,10 @@ def links(docs: DataFrame, profiles: DataFrame, rule: Rule) -> DataFrame:
         found = np.array(join_region(sets, rule), np.int64).reshape(-1, 2)
         return pa.table({"a": nodes[found[:, 0]], "b": nodes[found[:, 1]]})
 
+    def plausible(table: pa.Table) -> pa.Table:
+        tables = [np.frombuffer(value.as_buffer(), np.uint8) for value in table["bits"]]
+        return table.select(["doc_id", "pivot"]).filter(pa.array(may_link(table["n_shingles"].to_numpy(), tables, rule)))
+
     nodes = (profiles.where("n_shingles > 0").groupBy("node")
              .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("rare").alias("rare")))
     runs = nodes.select("doc_id", F.col("n").cast("int").alias("n"), F.explode("rare").alias("run"))
@@ -251,7 +299,10 @@ def links(docs: DataFrame, profiles: DataFrame, rule: Rule) -> DataFrame:
 
     sizes = regions.groupBy("pivot").agg(F.count("*").alias("n"))
     whole = F.lit(0).cast("long")
-    joined = regions.join(sizes.where(F.col("n") <= BLOCK), "pivot").select(
+    small = regions.join(sizes.where(F.col("n") <= BLOCK), "pivot").join(
+        profiles.where("n_shingles > 0").select("doc_id", "n_shingles", "bits"), "doc_id")
+    joined = small.select("doc_id", "pivot", "n_shingles", "bits").groupBy("pivot").applyInArrow(
+        plausible, "doc_id long, pivot long").distinct().select(
         "doc_id", "pivot", F.lit(0).alias("shell"), whole.alias("i"), whole.alias("j"))
     large = regions.join(sizes.where(F.col("n") > BLOCK), "pivot").select("doc_id", "pivot")
     near = None

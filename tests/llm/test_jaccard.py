@@ -97,3 +97,13 @@ def test_a_divided_region_gives_the_same_groups(monkeypatch):
         return sorted(jaccard.spanning(links))
 
     assert tops(jaccard.join_region(sets, RULE)) == tops(whole)
+
+
+def test_bit_tables_never_rule_out_a_link():
+    sets = [np.unique(np.array([hash(g) % (1 << 63) for g in grams(text)], np.uint64))
+            for text in near_copies(60, 8) + ["a b c d e f", "a b c d e f g", "x y"]]
+    likely = jaccard.may_link(np.array([len(s) for s in sets]), [jaccard.bit_table(s) for s in sets], RULE)
+    for k, own in enumerate(sets):
+        linked = any(RULE.links(len(np.intersect1d(own, s)), len(own), len(s)) for j, s in enumerate(sets) if j != k)
+        assert likely[k] or not linked
+    assert not likely[-1]
