@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from mindlake.sources.tables import read_table
 
 #: Words that a worker remembers; further ones are merged each time they occur.
-MEMO_WORDS = 1_000_000
+MEMO_WORDS = 300_000
 
 
 def tokenizer_source(path: str | None = None) -> str:
