@@ -22,9 +22,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A lexicon larger than this is not a lookup any more; it would need a join.
-MAX_LEXICON_ENTRIES = 10_000
-
 # A character that continues a word: letters, digits (any script) or underscore.
 _WORD_CHAR = r"[\p{L}\p{N}_]"
 
@@ -68,12 +65,9 @@ class Lexicon:
 
 
 def lexicon_from_table(term_map: DataFrame, preset: str) -> Lexicon:
-    """Read one preset of a ``term_map`` table, refusing an unbounded one."""
+    """Read one preset of a ``term_map`` table; its length is set by the vocabulary, not by the data."""
     rows = (term_map.where(F.col("preset") == preset)
-            .select("canonical", "variant", "priority")
-            .limit(MAX_LEXICON_ENTRIES + 1).collect())
-    if len(rows) > MAX_LEXICON_ENTRIES:
-        raise ValueError(f"lexicon preset {preset!r} exceeds {MAX_LEXICON_ENTRIES} entries")
+            .select("canonical", "variant", "priority").collect())
     return Lexicon(tuple(sorted(((r.canonical, r.variant, int(r.priority)) for r in rows),
                                 key=lambda r: (r[2], r[0], r[1]))))
 

@@ -27,7 +27,7 @@ _ASCII_ONLY = r"^[\x00-\x7F]*$"
 
 # ICU (bundled with Spark) can normalise in the JVM: compose(text, compat=true) is
 # NFKC.  Chosen with the session setting below; the default is the Arrow UDF,
-# which measured slightly faster and is exactly Python's unicodedata.
+# which is exactly Python's unicodedata.
 _ICU_NORMALIZER = "com.ibm.icu.text.Normalizer"
 NORMALIZER_SETTING = "spark.mindlake.textNormalizer"
 _icu_state: dict[str, bool] = {}
@@ -123,7 +123,8 @@ def flatten_json_text(value):
         return value
     leaves: list = []
     _string_leaves(parsed, leaves)
-    return " ".join(leaves)
+    # JSON may escape half of a surrogate pair, which no encoding can hold.
+    return " ".join(leaves).encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
 
 @pandas_udf(StringType())
@@ -136,8 +137,7 @@ def flatten_text(c: Column | str) -> Column:
 
     Only values whose first non-blank character is ``[`` or ``{`` are sent to
     the Python walker (others are passed to it as null and returned as they
-    are).  A JVM version built from regular expressions and Spark's JSON
-    parser measured 14x slower on 98k abstracts, so the walker stays.
+    are).
     """
     c = _col(c)
     maybe_json = F.ltrim(c).rlike(r"^\s*[\[{]")

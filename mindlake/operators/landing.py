@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mindlake.functions.text import strip_space
 from mindlake.operators.relational import first_by
 
 # Classification kinds and their landing extension and MIME type.
@@ -67,7 +68,7 @@ def looks_like_csv(text: Column) -> Column:
     first = _field_count(F.get(lines, 0))
     rest = F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(1)))
     ok = F.forall(rest, lambda ln: _field_count(ln) <= first)
-    return (F.length(F.trim(text)) > 0) & F.coalesce(ok, F.lit(True))
+    return (F.length(strip_space(text)) > 0) & F.coalesce(ok, F.lit(True))
 
 
 def payload_kind(url: Column, content_type: Column, content: Column) -> Column:
@@ -279,7 +280,8 @@ def read_article(archive: bytes | None):
         if title == "":
             return None
     abstract_el = meta.find("abstract") if meta is not None else None
-    abstract = "No Abstract" if abstract_el is None else _text_of(abstract_el.findall("p"))
+    paragraphs = [] if abstract_el is None else list(abstract_el.iter("p"))
+    abstract = _text_of(paragraphs) if paragraphs else "No Abstract"
     pub = meta.find("pub-date") if meta is not None else None
     year_el = pub.find("year") if pub is not None else None
     year = "No Date" if year_el is None else _text_of([year_el])

@@ -14,9 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-# Lookups broadcast only below this many rows; larger ones take a shuffle join.
-MAX_BROADCAST_ROWS = 1_000_000
-
 
 def first_by(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """One row per ``keys``: the row whose ``order`` struct is smallest.
@@ -54,16 +51,6 @@ def union_distinct(dfs: list[DataFrame]) -> DataFrame:
     return union_all(dfs).distinct()
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only after proving the table has at most ``max_rows`` rows.
-
-    Above the bound the table is returned unhinted and the planner falls back
-    to a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def exclude_seen(candidates: DataFrame, seen: DataFrame, keys: list[str]) -> DataFrame:
     """Candidates whose keys are not in ``seen`` (a left anti-join), each once."""
     return candidates.join(seen.select(*keys).distinct(), keys, "left_anti").dropDuplicates(keys)

@@ -98,38 +98,10 @@ def hourly_mention_counts(spark: SparkSession, root: str) -> DataFrame:
                        files=None)
 
 
-def stage_in_arrival_order(spark: SparkSession, posts: DataFrame, folder: str, chunks: int) -> None:
-    """Write ``posts`` as ``chunks`` files in delivery (offset) order, one write per chunk.
-
-    A file stream reading the folder one file per trigger then sees the posts
-    in arrival order across several micro-batches, as it would on the topic.
-    """
-    bounds = posts.agg(F.min("msg_offset").alias("lo"), F.max("msg_offset").alias("hi")).first()
-    if bounds.lo is None:
-        return
-    width = (bounds.hi - bounds.lo) // chunks + 1
-    for i in range(chunks):
-        lo, hi = bounds.lo + i * width, bounds.lo + (i + 1) * width
-        part = posts.where((F.col("msg_offset") >= lo) & (F.col("msg_offset") < hi))
-        part.write.mode("overwrite").parquet(f"{folder}/arrival={i:05d}")
-
-
-def windowed_mention_counts_with_watermark(spark: SparkSession, root: str, lateness: str = "2 hours",
-                                           chunks: int | None = None) -> DataFrame:
-    """Final per-hour counts, emitted when the watermark passes; too-late posts dropped.
-
-    The watermark advances between micro-batches.  By default the table is
-    one micro-batch; with ``chunks`` the posts are replayed in arrival order
-    over that many micro-batches.
-    """
+def windowed_mention_counts_with_watermark(spark: SparkSession, root: str, lateness: str = "2 hours") -> DataFrame:
+    """Final per-hour counts; posts that arrive more than ``lateness`` after their hour do not count."""
     work = scratch_dir(spark, "windowed-mentions")
-    if chunks:
-        stage_in_arrival_order(spark, read_table(spark, root, "post_stream"), f"{work}/arrivals", chunks)
-        source = spark.readStream.schema(live.POST_TABLE_SCHEMA).option("maxFilesPerTrigger", 1) \
-            .parquet(f"{work}/arrivals/*")
-    else:
-        source = post_stream(spark, root)
-    counts = live.windowed_counts(source, stream_lexicon(spark, root), lateness)
+    counts = live.windowed_counts(post_stream(spark, root), stream_lexicon(spark, root), lateness)
     query = live.append_to_files(counts, f"{work}/windows", f"{work}/checkpoint", fmt="parquet", trigger=ONCE)
     query.awaitTermination()
     schema = "window_start timestamp, window_end timestamp, disorder string, count long"

@@ -62,10 +62,8 @@ def build_mri_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 def build_eeg_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Every landed EEG file, valid or not, with header facts and dataset metadata."""
-    files = _eeg_files(spark, root)
-    fields = ops.path_fields(files.select("path")).select("path", "file_name", "dataset", "subject_id")
-    checked = ops.validate_eeg(files)
-    catalog = fields.join(checked, "path")
+    catalog = ops.path_fields(ops.validate_eeg(_eeg_files(spark, root)),
+                              ("is_valid", "sampling_rate", "channel_count", "duration_sec", "error_msg"))
     meta = ops.dataset_metadata(read_table(spark, root, "study_meta"), "eeg")
     return ops.enrich_with_metadata(catalog, meta).select(
         "path", "file_name", "dataset", "subject_id", "is_valid", "sampling_rate", "channel_count",
@@ -76,7 +74,7 @@ def _all_validations(spark: SparkSession, root: str) -> DataFrame:
     mri = validate_mri_files(spark, root).select("path", "is_valid", F.lit("mri").alias("modality"))
     eeg = validate_eeg_files(spark, root).select("path", "is_valid", F.lit("eeg").alias("modality"))
     both = mri.unionByName(eeg)
-    return ops.path_fields(both.select("path")).join(both, "path")
+    return ops.path_fields(both, ("is_valid", "modality"))
 
 
 def imaging_validity_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 from mindlake.functions.lexicon import label_matches, load_preset
 from mindlake.functions.text import normalize_text, normalize_value
 from mindlake.operators import statistics as ops
-from mindlake.operators.relational import bounded_broadcast, top_n_per_group
+from mindlake.operators.relational import top_n_per_group
 from mindlake.sources.tables import read_table, table_path
 
 COUNTRY_KINDS = ("country", "region")
@@ -64,7 +64,7 @@ def prevalence_by_disorder(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _lookup(spark: SparkSession, root: str, kinds) -> DataFrame:
-    return bounded_broadcast(ops.continent_lookup(read_table(spark, root, "place_map"), kinds))
+    return ops.continent_lookup(read_table(spark, root, "place_map"), kinds)
 
 
 def assign_continent(spark: SparkSession, root: str) -> DataFrame:

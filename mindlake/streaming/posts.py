@@ -86,13 +86,18 @@ def windowed_counts(posts: DataFrame, lexicon: Lexicon, lateness: str = "2 hours
                     window: str = "1 hour") -> DataFrame:
     """Per-window mention counts under an event-time watermark.
 
-    A window is emitted once, final, when the watermark (latest posting time
-    seen minus ``lateness``) passes its end; posts older than the watermark
-    are dropped.
+    Posts that arrive more than ``lateness`` after the end of their window do not
+    count, however the stream is cut into batches.  A window is emitted once,
+    final, when the watermark (latest posting time seen minus ``lateness``)
+    passes its end, which bounds the state.
     """
     timed = with_mentions(posts, lexicon).withColumn("event_time", F.timestamp_seconds("created_utc"))
-    tagged = _explode_mentions(timed.withWatermark("event_time", lateness), ["event_time"])
-    counts = tagged.groupBy(F.window("event_time", window), "disorder").agg(F.count(F.lit(1)).alias("count"))
+    tagged = _explode_mentions(timed.withWatermark("event_time", lateness), ["event_time", "received_at"])
+    windowed = tagged.withColumn("window", F.window("event_time", window))
+    # Without an arrival time only the watermark decides.
+    in_time = windowed.where(F.col("received_at").isNull() | (
+        F.col("received_at") <= F.col("window.end") + F.expr(f"INTERVAL {lateness}")))
+    counts = in_time.groupBy("window", "disorder").agg(F.count(F.lit(1)).alias("count"))
     return counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                          "disorder", "count")
 
