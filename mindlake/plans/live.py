@@ -15,10 +15,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mindlake.functions.lexicon import Lexicon, load_preset
 from mindlake.session import scratch_dir
-from mindlake.sources.tables import is_file, path_exists, read_table, table_path
+from mindlake.sources.tables import is_file, path_exists, read_newest_version, read_table, table_path
 from mindlake.streaming import posts as live
 
 ONCE = {"availableNow": True}
+MENTION_TOTALS = "disorder string, count long"
 
 
 def stream_lexicon(spark: SparkSession, root: str) -> Lexicon:
@@ -44,7 +45,7 @@ def _run_totals(spark: SparkSession, counts: DataFrame, purpose: str, schema: st
     query.awaitTermination()
     if query.exception():
         raise query.exception()
-    return _read_or_empty(spark, f"{work}/totals", schema, "parquet")
+    return read_newest_version(spark, f"{work}/totals", schema)
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str, fmt: str) -> DataFrame:
@@ -56,15 +57,20 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str, fmt: str) -> Dat
 def live_mention_counts(spark: SparkSession, root: str) -> DataFrame:
     """All-time posts per canonical disorder, maintained by a checkpointed stream."""
     counts = live.count_mentions(post_stream(spark, root), stream_lexicon(spark, root))
-    return _run_totals(spark, counts, "live-mentions", "disorder string, count long")
+    return _run_totals(spark, counts, "live-mentions", MENTION_TOTALS)
 
 
 def start_live_mention_counts(spark: SparkSession, root: str, out_path: str, checkpoint: str) -> StreamingQuery:
-    """Run the live counter continuously, republishing totals every 5 seconds."""
+    """Run the live counter continuously, with new totals every 5 seconds (read by ``current_mention_counts``)."""
     counts = live.count_mentions(post_stream(spark, root), stream_lexicon(spark, root))
     return live.publish_totals(counts, out_path, checkpoint, name="live_mention_counts")
 
 
+def current_mention_counts(spark: SparkSession, out_path: str) -> DataFrame:
+    """The newest complete totals of a running live counter that publishes to ``out_path``."""
+    return read_newest_version(spark, out_path, MENTION_TOTALS)
+
+
 def batch_mention_counts(spark: SparkSession, root: str) -> DataFrame:
     """The same totals recounted over the whole post table in one batch."""
     return live.count_mentions(read_table(spark, root, "post_stream"), stream_lexicon(spark, root))
@@ -84,11 +90,11 @@ def distinct_post_mention_counts(spark: SparkSession, root: str) -> DataFrame:
     """Live counts where only the first delivery of each post id counts."""
     work = scratch_dir(spark, "distinct-mentions")
     query = live.first_delivery_totals(post_stream(spark, root), stream_lexicon(spark, root),
-                                       f"{work}/state", f"{work}/totals", f"{work}/checkpoint", trigger=ONCE)
+                                       f"{work}/totals", f"{work}/checkpoint", trigger=ONCE)
     query.awaitTermination()
     if query.exception():
         raise query.exception()
-    return _read_or_empty(spark, f"{work}/totals", "disorder string, posts long", "parquet")
+    return read_newest_version(spark, f"{work}/totals", live.FIRST_DELIVERY_SCHEMA)
 
 
 def hourly_mention_counts(spark: SparkSession, root: str) -> DataFrame:

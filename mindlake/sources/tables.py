@@ -37,6 +37,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def complete_versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the completely written ``version=<n>`` folders under ``path``, ascending."""
+    pattern, fs = _file_system(spark, f"{path}/version=*/_SUCCESS")
+    found = fs.globStatus(pattern) or []
+    return sorted(int(f.getPath().getParent().getName().split("=")[1]) for f in found)
+
+
+def read_newest_version(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
+    """The newest complete version of a table (older than ``before``, if given); empty if there is none."""
+    versions = [v for v in complete_versions(spark, path) if before is None or v < before]
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/version={versions[-1]}")
+
+
+def delete_version(spark: SparkSession, path: str, version: int) -> None:
+    """Remove one version folder."""
+    hpath, fs = _file_system(spark, f"{path}/version={version}")
+    fs.delete(hpath, True)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file rather than a folder."""
     hpath, fs = _file_system(spark, path)

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.window import Window
 
 from mindlake.functions.lexicon import Lexicon, mentioned_canonicals
-from mindlake.sources.tables import path_exists
+from mindlake.sources.tables import complete_versions, delete_version, read_newest_version
 
 # Fields of a post message on the topic.
 POST_MESSAGE_SCHEMA = ("id string, title string, selftext string, created_utc double, "
@@ -29,6 +29,9 @@ POST_TABLE_SCHEMA = ("msg_offset long, received_at timestamp, post_id string, ti
                      "selftext string, created_utc double, author string, url string")
 POST_FIELDS = ("post_id", "title", "selftext", "created_utc", "author", "url")
 REFRESH_INTERVAL = "5 seconds"
+# Versions of the totals that a stream keeps, so that slow readers finish: a minute's worth.
+VERSIONS_KEPT = 12
+FIRST_DELIVERY_SCHEMA = "disorder string, posts long"
 
 
 def post_text(title: str = "title", body: str = "selftext") -> F.Column:
@@ -119,22 +122,20 @@ def distinct_post_counts(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
             .groupBy("disorder").agg(F.count(F.lit(1)).alias("posts")))
 
 
-def first_delivery_totals(posts: DataFrame, lexicon: Lexicon, state_dir: str, out_path: str,
-                          checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def first_delivery_totals(posts: DataFrame, lexicon: Lexicon, out_path: str, checkpoint: str,
+                          trigger: dict | None = None) -> StreamingQuery:
     """Stream mention totals where only the first delivery of each post id counts.
 
     A streaming aggregation keyed by post id keeps, in the state store, the
     mentions of the delivery with the smallest offset and the timestamps of
     the first and latest micro-batch that delivered the id.  In update mode
     every emitted id was delivered in this batch, so it is new exactly when
-    its first and latest batch timestamps are equal.  Each batch's new
-    mentions per canonical name are written to their own ``batch_id``
-    partition under ``state_dir``, and the totals are their sum, so a batch
-    replayed after a failure rewrites the same partition and nothing is
-    counted twice.  Work per batch grows with the batch, not with history.
+    its first and latest batch timestamps are equal.  Each batch adds its new
+    mentions to the totals of the batch before it and writes the sum as its own
+    version (see :func:`publish_totals`), so a batch replayed after a failure
+    counts nothing twice, and work per batch grows with the batch, not with history.
     """
-    counts_path = f"{state_dir}/counts"
-    counts_schema = "disorder string, posts long, batch_id long"
+    publish = _version_writer(out_path)
     stamped = with_mentions(posts, lexicon).withColumn("_batch", F.current_timestamp())
     per_post = stamped.groupBy("post_id").agg(
         F.min_by(F.col("mentions"), F.col("msg_offset")).alias("mentions"),
@@ -145,15 +146,10 @@ def first_delivery_totals(posts: DataFrame, lexicon: Lexicon, state_dir: str, ou
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         new = batch.where(F.col("first_batch") == F.col("last_batch"))
-        added = (_explode_mentions(new, []).groupBy("disorder").agg(F.count(F.lit(1)).alias("posts"))
-                 .withColumn("batch_id", F.lit(batch_id).cast("long")))
-        (added.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(counts_path))
-        stored = (spark.read.schema(counts_schema).parquet(counts_path) if path_exists(spark, counts_path)
-                  else spark.createDataFrame([], counts_schema))
-        totals = (stored.where(F.col("batch_id") <= batch_id)
-                  .groupBy("disorder").agg(F.sum("posts").cast("long").alias("posts")))
-        totals.coalesce(1).write.mode("overwrite").parquet(out_path)
+        added = _explode_mentions(new, []).groupBy("disorder").agg(F.count(F.lit(1)).alias("posts"))
+        before = read_newest_version(spark, out_path, FIRST_DELIVERY_SCHEMA, before=batch_id)
+        totals = before.unionByName(added).groupBy("disorder").agg(F.sum("posts").cast("long").alias("posts"))
+        publish(totals.coalesce(1), batch_id)
 
     writer = (per_post.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(process))
@@ -225,32 +221,62 @@ def topic_stream(spark: SparkSession, bootstrap: str, topic: str, starting: str
 
 
 def decode_messages(raw: DataFrame) -> DataFrame:
-    """``offset, timestamp, value`` messages to post rows; unparsable values are dropped."""
+    """``offset, timestamp, value`` messages to post rows; unparsable values are dropped.
+
+    A topic ``partition`` is kept as ``msg_partition``: offsets repeat across partitions.
+    """
     msg = F.from_json(F.col("value").cast("string"), POST_MESSAGE_SCHEMA)
-    rows = raw.select(F.col("offset").alias("msg_offset"), F.col("timestamp").alias("received_at"),
+    partition = [F.col("partition").alias("msg_partition")] if "partition" in raw.columns else []
+    rows = raw.select(*partition, F.col("offset").alias("msg_offset"), F.col("timestamp").alias("received_at"),
                       msg.alias("m"))
     return rows.where(F.col("m").isNotNull() & F.col("m.id").isNotNull()).select(
-        "msg_offset", "received_at", F.col("m.id").alias("post_id"), "m.title", "m.selftext",
+        *rows.columns[:-1], F.col("m.id").alias("post_id"), "m.title", "m.selftext",
         "m.created_utc", "m.author", "m.url")
 
 
 # --- sinks ------------------------------------------------------------------
 
+def _version_writer(out_path: str):
+    """A function that writes the totals of a micro-batch as version ``batch_id`` under ``out_path``.
+
+    A version that is complete stays as it is.  Versions that this stream run wrote
+    are removed once ``VERSIONS_KEPT`` newer ones exist.
+    """
+    written: list[int] = []
+
+    def publish(totals: DataFrame, batch_id: int) -> None:
+        spark = totals.sparkSession
+        versions = complete_versions(spark, out_path)
+        if versions and versions[-1] > batch_id:
+            raise ValueError(f"{out_path} holds newer totals of a stream with another checkpoint")
+        if batch_id in versions:
+            return
+        totals.write.mode("overwrite").parquet(f"{out_path}/version={batch_id}")
+        written.append(batch_id)
+        if len(written) > VERSIONS_KEPT:
+            delete_version(spark, out_path, written.pop(0))
+
+    return publish
+
+
 def publish_totals(counts: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None,
                    name: str | None = None, files: int | None = 1) -> StreamingQuery:
-    """Keep current totals readable at ``out_path``, rewritten after every micro-batch.
+    """Keep current totals readable at ``out_path``: every micro-batch writes a new version.
 
-    Complete mode hands each batch the full totals, so rewriting is idempotent
-    and a replayed batch after a failure publishes the same numbers.  Totals
+    Readers take the newest complete version with ``read_newest_version``, so
+    they never see a half-written one.  ``out_path`` belongs to one checkpoint.
+    Complete mode hands each batch the full totals, so a replayed batch after a
+    failure publishes the same numbers.  Totals
     keyed by a lexicon are tiny and written as one file (``files=1``); pass
     ``files=None`` for totals that grow with time, such as hourly counts.
     """
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        out = batch.coalesce(files) if files else batch
-        out.write.mode("overwrite").parquet(out_path)
+    publish = _version_writer(out_path)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        publish(batch.coalesce(files) if files else batch, batch_id)
 
     writer = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-              .foreachBatch(publish))
+              .foreachBatch(process))
     if name:
         writer = writer.queryName(name)
     return writer.trigger(**(trigger or {"processingTime": REFRESH_INTERVAL})).start()
