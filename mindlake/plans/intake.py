@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from mindlake.functions.lexicon import load_preset, substring_terms
 from mindlake.operators import landing as ops
 from mindlake.operators.relational import exclude_seen, first_by, top_n_per_group
-from mindlake.sources.sinks import append_partitioned, write_json
+from mindlake.operators.statistics import PREVALENCE_CELLS, SURVEY_CELLS
+from mindlake.sources.sinks import append_new, write_json
 from mindlake.sources.tables import path_exists, read_table, table_path
 
 MRI_ANAT_SUFFIXES = ("T1w.nii.gz", "T2w.nii.gz")
@@ -24,6 +25,8 @@ MODALITY_FOLDER = {"MRI": "nii", "EEG": "eeg"}
 NEWEST_DATASETS_PER_RESPONSE = 20
 PAPERS_PER_RESPONSE = 10
 SEARCH_WINDOW_DAYS = 7
+LANDED_OBJECTS = "landing_key string, mime string, length long, content binary, kind string, dataset_id string"
+LANDED_SEARCHES = "object_name string, body string"
 
 
 def _utc_timestamp(name: str) -> F.Column:
@@ -54,10 +57,19 @@ def land_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_land_payloads(spark: SparkSession, root: str, landing: str) -> int:
-    """Append payload bytes with key and MIME type, partitioned by kind and dataset."""
+    """Append payloads not landed before, with key and MIME type, partitioned by kind and dataset."""
     keyed = ops.landing_keys(ops.classify(read_table(spark, root, "fetched_payloads")))
     out = keyed.select("landing_key", "mime", "length", "content", "kind", "dataset_id")
-    return append_partitioned(out, f"{landing}/objects", ["kind", "dataset_id"], "parquet")
+    return append_new(out, f"{landing}/objects", "landing_key", LANDED_OBJECTS, ("kind", "dataset_id"))
+
+
+def landed_csv_rows(spark: SparkSession, landing: str, family: str) -> DataFrame:
+    """Data lines of the landed CSV objects of one family; each object is its own source file."""
+    objects = spark.read.schema(LANDED_OBJECTS).parquet(f"{landing}/objects").where(F.col("kind") == "CSV")
+    header = ops.csv_header(F.col("content").cast("string"))
+    files = objects.where(ops.csv_family(header) == family).withColumn(
+        "filename", F.substring_index("landing_key", "/", -1))
+    return ops.csv_cells(files, _cells_of(family))
 
 
 def _csv_payloads(spark: SparkSession, root: str) -> DataFrame:
@@ -72,16 +84,17 @@ def route_csv_sources(spark: SparkSession, root: str) -> DataFrame:
         "url", _utc_timestamp("fetched_at"), "family", F.size("header").cast("int").alias("columns"))
 
 
+def _cells_of(family: str) -> list[str]:
+    return list(PREVALENCE_CELLS if family == "prevalence" else SURVEY_CELLS)
+
+
 def routed_csv_rows(spark: SparkSession, root: str, family: str) -> DataFrame:
     """Data lines of one CSV family, read by each file's own header.
 
     Prevalence files give ``stat_rows``-shaped rows and survey files
     ``survey_rows``-shaped rows, so the cleaning jobs apply unchanged.
     """
-    from mindlake.operators.statistics import PREVALENCE_CELLS, SURVEY_CELLS
-
-    names = list(PREVALENCE_CELLS if family == "prevalence" else SURVEY_CELLS)
-    return ops.csv_cells(_csv_payloads(spark, root).where(F.col("family") == family), names)
+    return ops.csv_cells(_csv_payloads(spark, root).where(F.col("family") == family), _cells_of(family))
 
 
 def routed_prevalence_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -203,7 +216,8 @@ def ingest_search_papers(spark: SparkSession, root: str) -> DataFrame:
 def run_ingest_search_papers(spark: SparkSession, root: str, landing: str) -> int:
     """Land one JSON array per keyword and run as ``semantic_scholar_<keyword>_<ts>.json``.
 
-    A run is one response; its document holds at most ten papers.
+    A run is one response; its document holds at most ten papers.  Documents of
+    earlier runs stay, and a response that is landed already is not landed again.
     """
     papers = _recent_papers(spark, root)
     doc = F.struct("paperId", "title", "publicationDate", "authors", "abstract")
@@ -214,7 +228,7 @@ def run_ingest_search_papers(spark: SparkSession, root: str, landing: str) -> in
         F.to_json(F.transform(F.array_sort(F.collect_list(F.struct("position", doc.alias("p")))),
                               lambda x: x["p"])).alias("body"))
     out = docs.select(key.alias("object_name"), "body")
-    return write_json(out, f"{landing}/data/json/semantic_scholar")
+    return append_new(out, f"{landing}/data/json/semantic_scholar", "object_name", LANDED_SEARCHES, fmt="json")
 
 
 # --- full-text articles -----------------------------------------------------

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from mindlake.functions.text import with_flattened
 from mindlake.operators import papers as ops
+from mindlake.sources.files import scan_json_lines
 from mindlake.sources.sinks import write_json, write_partitioned
 from mindlake.sources.tables import read_table
 
@@ -21,6 +22,8 @@ DISTINCT_RSD = 0.01
 # so a nested list or object arrives as its JSON text for flattening.
 ARTICLE_OBJECT_SCHEMA = ("PMC_ID string, Title string, Abstract string, Year string, "
                          "`Disorders Found` array<string>")
+LANDED_ARTICLES = ("PMC_ID string, Title string, Abstract string, Year string, "
+                   "disorders_found array<string>, object_name string")
 # Landed search results: one JSON array of papers per keyword file.
 SEARCH_OBJECT_SCHEMA = ("title string, publicationDate string, authors string, abstract string, "
                         "paperId string")
@@ -46,6 +49,22 @@ def read_landed_search_papers(spark: SparkSession, path: str) -> DataFrame:
                        .alias("object_key"), "title", "publicationDate", "authors", "abstract", "paperId")
 
 
+def landed_articles(spark: SparkSession, landing: str) -> DataFrame:
+    """Articles that ingest runs landed under ``landing``, in the ``article_docs`` shape."""
+    docs = scan_json_lines(spark, f"{landing}/data/json/pmc/*", LANDED_ARTICLES)
+    return docs.select(F.concat(F.lit("data/json/pmc/"), "object_name").alias("object_key"), "PMC_ID", "Title",
+                       "Abstract", "Year",
+                       F.coalesce("disorders_found", F.array().cast("array<string>")).alias("disorders_found"))
+
+
+def landed_search_papers(spark: SparkSession, landing: str) -> DataFrame:
+    """Papers that search runs landed under ``landing``, in the ``search_docs`` shape."""
+    docs = scan_json_lines(spark, f"{landing}/data/json/semantic_scholar", "object_name string, body string")
+    papers = F.from_json("body", f"array<struct<{SEARCH_OBJECT_SCHEMA}>>")
+    return docs.select(F.concat(F.lit("data/json/semantic_scholar/"), "object_name").alias("object_key"),
+                       F.inline(papers))
+
+
 def clean_fulltext_papers(spark: SparkSession, root: str) -> DataFrame:
     """One trusted row per full-text article id."""
     return ops.clean_fulltext(read_table(spark, root, "article_docs"))
@@ -93,15 +112,20 @@ def approx_distinct_papers_per_keyword(spark: SparkSession, root: str) -> DataFr
         F.approx_count_distinct("paperId", rsd=DISTINCT_RSD).cast("double").alias("papers"))
 
 
-def run_clean_papers(spark: SparkSession, root: str, trusted: str) -> dict[str, int]:
-    """Write both trusted paper tables as JSON Lines; report raw and cleaned counts."""
-    counts = {
-        "raw_fulltext": read_table(spark, root, "article_docs").count(),
-        "raw_search": read_table(spark, root, "search_docs").count(),
+def run_clean_papers(spark: SparkSession, root: str, landing: str, trusted: str) -> dict[str, int]:
+    """Write both trusted paper tables as JSON Lines; report raw and cleaned counts.
+
+    The documents are those of the tables under ``root`` and those that ingest
+    runs landed under ``landing``.
+    """
+    articles = read_table(spark, root, "article_docs").unionByName(landed_articles(spark, landing))
+    searches = read_table(spark, root, "search_docs").unionByName(landed_search_papers(spark, landing))
+    return {
+        "raw_fulltext": articles.count(),
+        "raw_search": searches.count(),
+        "clean_fulltext_papers": write_json(ops.clean_fulltext(articles), f"{trusted}/papers/fulltext"),
+        "clean_search_papers": write_json(ops.clean_search(searches), f"{trusted}/papers/search"),
     }
-    counts["clean_fulltext_papers"] = write_json(clean_fulltext_papers(spark, root), f"{trusted}/papers/fulltext")
-    counts["clean_search_papers"] = write_json(clean_search_papers(spark, root), f"{trusted}/papers/search")
-    return counts
 
 
 def run_papers_by_disorder(spark: SparkSession, trusted: str, exploitation: str) -> int:
