@@ -45,10 +45,15 @@ def normalize_value(value):
 
 
 @pandas_udf(StringType())
-def _nfkc_lower_udf(values: pd.Series) -> pd.Series:
+def _nfkc_lower(values: pd.Series) -> pd.Series:
     return values.map(normalize_value, na_action="ignore")
 
 
+# Marked so that the optimizer does not copy the call into filters below a deduplication,
+# where it would run a second time over all raw rows.
+_nfkc_lower_udf = _nfkc_lower.asNondeterministic()
+
+
 def _icu_available() -> bool:
     """Whether NFKC should run through ICU in the JVM.
 
