@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from mindlake.functions.text import strip_space
 from mindlake.operators.relational import first_by
@@ -45,9 +46,6 @@ SEARCH_PLACEHOLDERS = {
     "paperId": "No ID available",
 }
 
-# A comma that is not inside a double-quoted field.
-_UNQUOTED_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-
 
 def _any_suffix(c: Column, suffixes) -> Column:
     test = None
@@ -144,30 +142,41 @@ def csv_family(header: Column) -> Column:
             .otherwise(F.lit("rejected")))
 
 
-def csv_cells(payloads: DataFrame, names: list[str], source_col: str = "filename") -> DataFrame:
+@F.pandas_udf(ArrayType(ArrayType(StringType())))
+def csv_records(content: pd.Series) -> pd.Series:
+    """Records of each CSV file, header first; blank lines are none, and empty cells are null.
+
+    Quoted cells may hold commas, line breaks and doubled quotes.
+    """
+    import csv
+    import io
+    import sys
+
+    csv.field_size_limit(sys.maxsize)
+
+    def records(data):
+        lines = csv.reader(io.StringIO(bytes(data).decode("utf-8", "replace"), newline=""))
+        return [[cell or None for cell in line] for line in lines if len(line) > 1 or "".join(line).strip()]
+
+    return content.map(records, na_action="ignore")
+
+
+def csv_cells(payloads: DataFrame, names: list[str], source: str = "filename", keep: tuple[str, ...] = ()) -> DataFrame:
     """Data lines of CSV payloads as ``source_file, line_no`` plus one text cell per name.
 
     Each payload is read by its own header, so column order and extra columns
-    do not matter; a name absent from a header gives null cells.  Fields are
-    split on commas outside double quotes, then unquoted.
+    do not matter; a name absent from a header gives null cells.  ``keep`` names
+    payload columns that every line carries.
     """
-    text = F.col("content").cast("string")
-    lines = F.split(text, r"\r?\n")
-    header = csv_header(text)
-    rows = payloads.select(
-        F.col(source_col).alias("source_file"), header.alias("_header"),
-        F.posexplode(lines).alias("_pos", "_line"),
-    ).where((F.col("_pos") > 0) & (F.length(F.trim("_line")) > 0))
-    fields = F.split(F.col("_line"), _UNQUOTED_COMMA)
+    files = payloads.select(F.col(source).alias("source_file"), *keep, csv_records("content").alias("_records"))
+    rows = files.select("source_file", *keep, F.transform(F.get("_records", F.lit(0)), F.trim).alias("_header"),
+                        F.posexplode("_records").alias("_pos", "_cells")).where(F.col("_pos") > 0)
 
     def cell(name):
-        idx = F.array_position(F.col("_header"), name)
-        raw = F.when(idx > 0, F.try_element_at(fields, idx.cast("int")))
-        unquoted = F.when(raw.rlike(r'^\s*".*"\s*$'),
-                          F.regexp_replace(F.regexp_extract(raw, r'^\s*"(.*)"\s*$', 1), '""', '"'))
-        return F.coalesce(unquoted, raw).alias(name)
+        at = F.array_position("_header", name)
+        return F.when(at > 0, F.get("_cells", (at - 1).cast("int"))).alias(name)
 
-    return rows.select("source_file", (F.col("_pos") + 1).cast("int").alias("line_no"),
+    return rows.select("source_file", *keep, (F.col("_pos") + 1).cast("int").alias("line_no"),
                        *[cell(n) for n in names])
 
 

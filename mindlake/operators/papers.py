@@ -50,18 +50,24 @@ def clean_fulltext(article_docs: DataFrame) -> DataFrame:
     )
 
 
-def clean_search(search_docs: DataFrame) -> DataFrame:
+def clean_search(search_docs: DataFrame, landed: DataFrame | None = None) -> DataFrame:
     """One trusted row per search-result paper id, tagged with its search keyword.
 
     The newest result file wins; ties go to the smallest file name, then the
-    smallest raw title, abstract and publication date (nulls first).
+    smallest raw title, abstract and publication date (nulls first).  Papers of
+    ``landed`` are newer than all of ``search_docs``; their ties go to the
+    smallest keyword.
     """
+    search_docs = search_docs.withColumn("_tie", F.struct(F.lit(1).alias("age"), F.lit("").alias("keyword")))
+    if landed is not None:
+        search_docs = search_docs.unionByName(landed.withColumn(
+            "_tie", F.struct(F.lit(0).alias("age"), search_keyword("object_key").alias("keyword"))))
     rows = search_docs.select(
         "object_key", strip_space(F.col("paperId")).alias("paperId"),
-        "title", "publicationDate", "authors", "abstract",
+        "title", "publicationDate", "authors", "abstract", "_tie",
     ).where(F.col("paperId").isNotNull() & F.col("abstract").isNotNull())
     best = first_by(rows, ["paperId"], [
-        newest_key_first(F.col("object_key")), F.col("object_key"),
+        F.col("_tie.age"), newest_key_first(F.col("object_key")), F.col("_tie.keyword"), F.col("object_key"),
         F.col("title"), F.col("abstract"), F.col("publicationDate"),
     ])
     best = with_flattened(best, "abstract", "_flat")
@@ -75,6 +81,25 @@ def clean_search(search_docs: DataFrame) -> DataFrame:
     )
 
 
+def dropped_records(docs: DataFrame, source: str) -> DataFrame:
+    """Landed records (``object_key, paperId, abstract``) that cleaning leaves out, with the reason.
+
+    The winner of an id is found on counts per id and object, so no text moves.
+    """
+    rows = docs.select("object_key", strip_space(F.col("paperId")).alias("paperId"),
+                       F.when(F.col("paperId").isNull(), "no_id").when(F.col("abstract").isNull(), "no_abstract")
+                       .alias("reason"))
+    unusable = rows.where(F.col("reason").isNotNull())
+    objects = rows.where(F.col("reason").isNull()).groupBy("paperId", "object_key").agg(F.count(F.lit(1)).alias("n"))
+    order = F.struct(newest_key_first(F.col("object_key")), F.col("object_key"))
+    winners = objects.groupBy("paperId").agg(F.min_by("object_key", order).alias("winner"))
+    lost = F.col("n") - F.when(F.col("object_key") == F.col("winner"), 1).otherwise(0)
+    superseded = (objects.join(winners, "paperId").withColumn("lost", lost).where(F.col("lost") > 0)
+                  .select("object_key", "paperId", F.lit("superseded").alias("reason"),
+                          F.explode(F.sequence(F.lit(1), F.col("lost")))).drop("col"))
+    return unusable.unionByName(superseded).select(F.lit(source).alias("source"), "object_key", "paperId", "reason")
+
+
 def union_papers(fulltext: DataFrame, search: DataFrame) -> DataFrame:
     """Both trusted paper tables in one shape; full-text papers have null authors."""
     full = fulltext.select("paperId", "title", F.lit(None).cast("string").alias("authors"),

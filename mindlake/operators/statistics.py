@@ -164,6 +164,25 @@ def aggregate_entity_year(prevalence: DataFrame) -> DataFrame:
     )
 
 
+def context_correlations(clean: DataFrame, contexts=("Unemployment", "SuicideDeathsRate")) -> DataFrame:
+    """Pearson correlation of each disorder measure with each context measure, over rows that hold both.
+
+    All pairs are taken in one pass.  Fewer than two pairs, or equal values on
+    one side, give null.
+    """
+    pairs = []
+    for disorder in DISORDER_MEASURES:
+        for context in contexts:
+            x = F.when(F.col(context).isNotNull(), F.col(disorder))
+            y = F.when(F.col(disorder).isNotNull(), F.col(context))
+            r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+            varied = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+            pairs.append(F.struct(F.lit(disorder.lower()).alias("disorder"), F.lit(context).alias("context"),
+                                  F.count(x).alias("pairs"),
+                                  F.when(varied, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).alias("correlation")))
+    return clean.agg(F.array(*pairs).alias("p")).select(F.inline("p"))
+
+
 def invalid_cells(stat_rows: DataFrame, cells=("Year",) + PREVALENCE_MEASURES) -> DataFrame:
     """Cells that should be numbers but are not: one row per (file, line, column).
 

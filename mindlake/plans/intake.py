@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mindlake.functions.lexicon import load_preset, substring_terms
+from mindlake.functions.numbers import parse_whole
+from mindlake.functions.text import normalize_text, parse_flexible_date
 from mindlake.operators import landing as ops
 from mindlake.operators.relational import exclude_seen, first_by, top_n_per_group
 from mindlake.operators.statistics import PREVALENCE_CELLS, SURVEY_CELLS
@@ -97,6 +99,52 @@ def routed_csv_rows(spark: SparkSession, root: str, family: str) -> DataFrame:
     return ops.csv_cells(_csv_payloads(spark, root).where(F.col("family") == family), _cells_of(family))
 
 
+def _with_own_source(payloads: DataFrame) -> DataFrame:
+    """Payloads with ``own_source``: the URL and a digest of the whole row, so that only equal rows share it."""
+    facts = [F.coalesce(F.col(c).cast("string"), F.lit("\0"))
+             for c in ("url", "content_type", "source", "filename", "dataset_id", "fetched_at")]
+    digest = F.sha2(F.concat(F.concat_ws("\n", *facts).cast("binary"), F.col("content")), 256)
+    return payloads.withColumn("own_source", F.concat("url", F.lit("#"), digest))
+
+
+def url_of_source(source_file: str = "source_file") -> F.Column:
+    """The URL in a source name made for a fetched payload; other names stay as they are."""
+    return F.regexp_replace(source_file, "#[0-9a-f]{64}$", "")
+
+
+def fetched_csv_rows(spark: SparkSession, root: str, family: str) -> DataFrame:
+    """Data lines of one CSV family where each fetched payload is its own source file.
+
+    Payload rows that are equal in every column share a source, so the
+    cleaning jobs, which drop repeated lines of a source, count them once.
+    """
+    files = _with_own_source(_csv_payloads(spark, root).where(F.col("family") == family))
+    return ops.csv_cells(files, _cells_of(family), "own_source")
+
+
+YEAR_COLUMNS = ("Year", "Period", "Start", "End")
+
+
+def source_year_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Data lines per fetched CSV file and year, by the first date column that its header holds.
+
+    Lines without a readable year count under a null year.
+    """
+    named = F.coalesce(*[F.when(F.array_contains("header", c), F.lit(c)) for c in YEAR_COLUMNS])
+    files = _with_own_source(_csv_payloads(spark, root)).select(
+        "own_source", "url", _utc_timestamp("fetched_at"), named.alias("year_column"), "content")
+    lines = ops.csv_cells(files, list(YEAR_COLUMNS), "own_source", keep=("url", "fetched_at", "year_column"))
+    cell = F.coalesce(*[F.when(F.col("year_column") == c, F.col(c)) for c in YEAR_COLUMNS])
+    texts = lines.withColumn("cell", normalize_text(cell))
+    digits = F.nullif(F.regexp_extract("cell", "([0-9]{4})", 1), F.lit("")).cast("int")
+    year = (F.when(F.col("year_column") == "Year", parse_whole("cell"))
+            .when(F.col("year_column") == "Period", digits)
+            .otherwise(F.year(parse_flexible_date("cell"))))
+    # Equal payload rows share a source, so distinct line numbers count them once.
+    return (texts.withColumn("Year", year).groupBy("source_file", "url", "fetched_at", "year_column", "Year")
+            .agg(F.countDistinct("line_no").alias("lines")).drop("source_file"))
+
+
 def routed_prevalence_rows(spark: SparkSession, root: str) -> DataFrame:
     """Data lines of fetched prevalence CSV files, as raw text cells ready for cleaning."""
     return routed_csv_rows(spark, root, "prevalence")
@@ -222,7 +270,7 @@ def run_ingest_search_papers(spark: SparkSession, root: str, landing: str) -> in
     papers = _recent_papers(spark, root)
     doc = F.struct("paperId", "title", "publicationDate", "authors", "abstract")
     once = F.replace(F.url_encode("keyword"), F.lit("+"), F.lit("%20"))
-    key = F.concat(F.lit("semantic_scholar_"), F.url_encode(once),
+    key = F.concat(F.lit("semantic_scholar_"), F.coalesce(F.url_encode(once), F.lit("")),
                    F.lit("_"), F.date_format("fetched_at", "yyyyMMdd_HHmmss"), F.lit(".json"))
     docs = papers.groupBy("object_key", "keyword", "fetched_at").agg(
         F.to_json(F.transform(F.array_sort(F.collect_list(F.struct("position", doc.alias("p")))),

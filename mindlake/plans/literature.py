@@ -81,6 +81,14 @@ def papers_by_disorder(spark: SparkSession, root: str) -> DataFrame:
     return ops.explode_disorders(union)
 
 
+def dropped_paper_records(spark: SparkSession, root: str) -> DataFrame:
+    """Landed paper records that never reach the trusted tables, with the reason."""
+    articles = read_table(spark, root, "article_docs").select(
+        "object_key", F.col("PMC_ID").alias("paperId"), F.col("Abstract").alias("abstract"))
+    searches = read_table(spark, root, "search_docs").select("object_key", "paperId", "abstract")
+    return ops.dropped_records(articles, "fulltext").unionByName(ops.dropped_records(searches, "search"))
+
+
 def cross_source_paper_matches(spark: SparkSession, root: str) -> DataFrame:
     """Full-text and search papers sharing the same normalised, non-empty title."""
     return ops.title_matches(clean_fulltext_papers(spark, root), clean_search_papers(spark, root))
@@ -119,25 +127,29 @@ def run_clean_papers(spark: SparkSession, root: str, landing: str, trusted: str)
     runs landed under ``landing``.
     """
     articles = read_table(spark, root, "article_docs").unionByName(landed_articles(spark, landing))
-    searches = read_table(spark, root, "search_docs").unionByName(landed_search_papers(spark, landing))
+    searches, found = read_table(spark, root, "search_docs"), landed_search_papers(spark, landing)
     return {
         "raw_fulltext": articles.count(),
-        "raw_search": searches.count(),
+        "raw_search": searches.count() + found.count(),
         "clean_fulltext_papers": write_json(ops.clean_fulltext(articles), f"{trusted}/papers/fulltext"),
-        "clean_search_papers": write_json(ops.clean_search(searches), f"{trusted}/papers/search"),
+        "clean_search_papers": write_json(ops.clean_search(searches, found), f"{trusted}/papers/search"),
     }
 
 
+def trusted_papers_by_disorder(spark: SparkSession, trusted: str) -> DataFrame:
+    """The written trusted paper tables fanned out to one row per disorder tag."""
+    schema = "paperId string, title string, authors string, abstract string, year int, disorders string"
+    full = spark.read.schema(schema).json(f"{trusted}/papers/fulltext")
+    search = spark.read.schema(schema).json(f"{trusted}/papers/search")
+    return ops.explode_disorders(ops.union_papers(full, search))
+
+
 def run_papers_by_disorder(spark: SparkSession, trusted: str, exploitation: str) -> int:
     """Fan the trusted paper tables out by disorder, replacing the whole table.
 
     Reads the written trusted tables, so this stage's lineage starts there.
     """
-    schema = "paperId string, title string, authors string, abstract string, year int, disorders string"
-    full = spark.read.schema(schema).json(f"{trusted}/papers/fulltext")
-    search = spark.read.schema(schema).json(f"{trusted}/papers/search")
-    out = ops.explode_disorders(ops.union_papers(full, search))
-    return write_partitioned(out, f"{exploitation}/papers_by_disorder", ["disorder"], "json")
+    return write_partitioned(trusted_papers_by_disorder(spark, trusted), f"{exploitation}/papers_by_disorder", ["disorder"], "json")
 
 
 # The same result stated in SQL (DuckDB): keywords that found each search-result paper.

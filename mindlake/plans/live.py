@@ -104,6 +104,31 @@ def hourly_mention_counts(spark: SparkSession, root: str) -> DataFrame:
                        files=None)
 
 
+def daily_arrival_mention_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Mentions per day of arrival, maintained by a stream, to monitor its volume."""
+    counts = live.daily_arrival_counts(post_stream(spark, root), stream_lexicon(spark, root))
+    return _run_totals(spark, counts, "daily-mentions", "day date, disorder string, count long", files=None)
+
+
+def late_post_share(spark: SparkSession, root: str, delay_seconds: int = 7200) -> DataFrame:
+    """Share of each day's deliveries that a watermark delay of ``delay_seconds`` would call late."""
+    shares = live.late_share(post_stream(spark, root), delay_seconds)
+    return _run_totals(spark, shares, "late-posts", "day date, posts long, late_posts long, late_share double",
+                       files=None)
+
+
+def store_topic_messages(raw: DataFrame, out_path: str, checkpoint: str,
+                         trigger: dict | None = None) -> list[StreamingQuery]:
+    """Store the well-formed messages of a topic stream under ``posts``, the others, raw, under ``malformed``.
+
+    Each table has its own query and checkpoint; the file sink's log keeps every
+    message from being stored twice or lost after a restart.
+    """
+    tables = {"posts": live.decode_messages(raw), "malformed": live.malformed_messages(raw)}
+    return [live.append_to_files(rows, f"{out_path}/{name}", f"{checkpoint}/{name}", fmt="parquet", trigger=trigger)
+            for name, rows in tables.items()]
+
+
 def windowed_mention_counts_with_watermark(spark: SparkSession, root: str, lateness: str = "2 hours") -> DataFrame:
     """Final per-hour counts; posts that arrive more than ``lateness`` after their hour do not count."""
     work = scratch_dir(spark, "windowed-mentions")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mindlake.functions.lexicon import first_whole_word_term, load_preset
-from mindlake.functions.paths import dataset_key, zone_folder
+from mindlake.functions.paths import dataset_folder, dataset_key, zone_folder
 from mindlake.functions.text import normalize_text
 from mindlake.operators import imaging as ops
 from mindlake.operators.relational import first_by
@@ -96,6 +96,21 @@ def subject_modality_coverage(spark: SparkSession, root: str) -> DataFrame:
         has("mri").alias("has_valid_mri"), has("eeg").alias("has_valid_eeg"))
 
 
+def unfinished_imaging_datasets(spark: SparkSession, root: str) -> DataFrame:
+    """Datasets landed only in part: metadata without files, or files without metadata."""
+    def landed(table: str, path: str) -> DataFrame:
+        rows = read_table(spark, root, table).select(
+            zone_folder(path).alias("folder"), dataset_folder(path).alias("dataset_id"))
+        return rows.where((F.col("folder") != "") & (F.col("dataset_id") != ""))
+
+    files = landed("scan_objects", "path").groupBy("folder", "dataset_id").agg(F.count(F.lit(1)).alias("files"))
+    described = landed("study_meta", "object_key").distinct().withColumn("described", F.lit(True))
+    both = files.join(described, ["folder", "dataset_id"], "full")
+    return both.where(F.col("files").isNull() | F.col("described").isNull()).select(
+        "folder", "dataset_id", F.when(F.col("files").isNull(), "files").otherwise("metadata").alias("missing"),
+        F.coalesce("files", F.lit(0)).cast("long").alias("files"))
+
+
 def tag_datasets(spark: SparkSession, root: str) -> DataFrame:
     """Dataset metadata tagged with the first disorder named (as a whole word) in its title."""
     lexicon = load_preset(spark, table_path(root, "term_map"), "dataset")

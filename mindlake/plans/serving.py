@@ -16,9 +16,11 @@ from pyspark.sql.window import Window
 
 from mindlake.functions.lexicon import Lexicon, canonical_of_label, label_matches, load_preset
 from mindlake.functions.text import join_values, percent_decode, title_case
-from mindlake.operators.relational import union_distinct
+from mindlake.operators.relational import union_all, union_distinct
 from mindlake.plans import literature, neuro, statistics
 from mindlake.plans.live import batch_mention_counts
+from mindlake.session import scratch_dir
+from mindlake.sources.sinks import write_partitioned
 from mindlake.sources.tables import table_path
 
 LATEST_ARTICLES = 5
@@ -258,14 +260,50 @@ def lake_sections(spark: SparkSession, exploitation: str, lexicon: Lexicon, cano
     datasets = scan_partitions(spark, f"{exploitation}/datasets_by_disorder", "disorder", variants,
                                "json", PUBLISHED_DATASETS)
     prevalence = scan_partitions(spark, f"{exploitation}/prevalence_by_disorder", "disorder", variants,
-                                 "csv", PUBLISHED_PREVALENCE)
+                                 "parquet", PUBLISHED_PREVALENCE)
     series = prevalence.where((F.col("Entity") == normalize_value(entity)) & F.col("Year").isNotNull())
     papers = papers.select("paperId", "title", "authors", "abstract", "year", "disorder")
     return {
         "menu": lake_menu(spark, exploitation, lexicon),
         "series": series.select("source_file", "line_no", "Year", "percentage"),
         "countries": prevalence.select("Entity").where(F.col("Entity").isNotNull()).distinct(),
+        "articles": papers,
         "articles_per_year": articles_per_year_from(papers),
         "latest_articles": latest_articles_from(papers),
         "datasets": dataset_listing_from(datasets),
     }
+
+
+def publish_tables(spark: SparkSession, root: str, exploitation: str) -> None:
+    """Write the three tables that the report reads, partitioned by disorder."""
+    write_partitioned(statistics.prevalence_by_disorder(spark, root), f"{exploitation}/prevalence_by_disorder",
+                      ["disorder"], "parquet")
+    write_partitioned(literature.papers_by_disorder(spark, root), f"{exploitation}/papers_by_disorder",
+                      ["disorder"], "json")
+    write_partitioned(neuro.datasets_by_disorder(spark, root), f"{exploitation}/datasets_by_disorder",
+                      ["folder", "disorder"], "json")
+
+
+def published_report(spark: SparkSession, exploitation: str, lexicon: Lexicon, canonical: str,
+                     entity: str) -> DataFrame:
+    """The report of one disorder and place as ``section, item, value`` rows, from the published tables only."""
+    parts = lake_sections(spark, exploitation, lexicon, canonical, entity)
+    papers = parts["articles"].agg(F.count(F.lit(1)).alias("n"))
+    entries = [("menu", parts["menu"], "canonical", None), ("place", parts["countries"], "Entity", None),
+               ("series", parts["series"], "Year", "percentage"), ("papers", papers, None, "n"),
+               ("year", parts["articles_per_year"], "year", "count"),
+               ("latest", parts["latest_articles"], "title", "rank"), ("dataset", parts["datasets"], "dataset_id", None)]
+
+    def column(name, kind):
+        return (F.col(name) if name else F.lit(None)).cast(kind)
+
+    return union_all([df.select(F.lit(section).alias("section"), column(item, "string").alias("item"),
+                                column(value, "double").alias("value")) for section, df, item, value in entries])
+
+
+def serve_published_report(spark: SparkSession, root: str, canonical: str = "depression",
+                           entity: str = "world") -> DataFrame:
+    """Publish the tables under ``root`` to a new folder and serve one disorder's report from them."""
+    exploitation = scratch_dir(spark, "published")
+    publish_tables(spark, root, exploitation)
+    return published_report(spark, exploitation, serving_lexicon(spark, root), canonical, entity)

@@ -85,6 +85,11 @@ def survey_by_geography(spark: SparkSession, root: str) -> DataFrame:
     return ops.survey_geography(clean_therapy_survey(spark, root), _lookup(spark, root, STATE_KINDS))
 
 
+def prevalence_context_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """How closely each disorder's prevalence goes with unemployment and with suicide rates."""
+    return ops.context_correlations(clean_prevalence(spark, root))
+
+
 def continent_year_summary(spark: SparkSession, root: str) -> DataFrame:
     """Mean prevalence per continent, year and disorder across entities."""
     long = ops.assign_continent(prevalence_long(spark, root), "Entity", _lookup(spark, root, COUNTRY_KINDS))

@@ -85,6 +85,26 @@ def hourly_counts(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     return tagged.groupBy("hour", "disorder").agg(F.count(F.lit(1)).alias("count"))
 
 
+def arrival_day() -> F.Column:
+    """UTC date of arrival, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int")).alias("day")
+
+
+def daily_arrival_counts(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Mentions per UTC day of arrival; every delivery counts on the day it arrives."""
+    tagged = _explode_mentions(with_mentions(posts, lexicon).select(arrival_day(), "mentions"), ["day"])
+    return tagged.groupBy("day", "disorder").agg(F.count(F.lit(1)).alias("count"))
+
+
+def late_share(posts: DataFrame, delay_seconds: int) -> DataFrame:
+    """Deliveries per UTC day of arrival, and how many were posted more than the delay before they arrived."""
+    waited = F.unix_micros("received_at") - F.round(F.col("created_utc") * 1e6)
+    late = F.count_if(waited > delay_seconds * 1_000_000)
+    return (posts.groupBy(arrival_day())
+            .agg(F.count(F.lit(1)).alias("posts"), late.alias("late_posts"))
+            .withColumn("late_share", F.col("late_posts") / F.col("posts")))
+
+
 def windowed_counts(posts: DataFrame, lexicon: Lexicon, lateness: str = "2 hours",
                     window: str = "1 hour") -> DataFrame:
     """Per-window mention counts under an event-time watermark.
@@ -220,16 +240,27 @@ def topic_stream(spark: SparkSession, bootstrap: str, topic: str, starting: str
     return decode_messages(raw)
 
 
+def _parsed(raw: DataFrame) -> DataFrame:
+    """Messages with their fields ``m`` and whether they are ``whole``: one complete JSON object with an id."""
+    msg = F.from_json(F.col("value").cast("string"), f"{POST_MESSAGE_SCHEMA}, broken string",
+                      {"columnNameOfCorruptRecord": "broken"})
+    return raw.withColumn("m", msg).withColumn("whole", F.col("m.id").isNotNull() & F.col("m.broken").isNull())
+
+
+def malformed_messages(raw: DataFrame) -> DataFrame:
+    """The messages that :func:`decode_messages` leaves out, with their raw value."""
+    return _parsed(raw).where(~F.coalesce("whole", F.lit(False))).select(*raw.columns)
+
+
 def decode_messages(raw: DataFrame) -> DataFrame:
-    """``offset, timestamp, value`` messages to post rows; unparsable values are dropped.
+    """``offset, timestamp, value`` messages to post rows; malformed values give none, not even in part.
 
     A topic ``partition`` is kept as ``msg_partition``: offsets repeat across partitions.
     """
-    msg = F.from_json(F.col("value").cast("string"), POST_MESSAGE_SCHEMA)
     partition = [F.col("partition").alias("msg_partition")] if "partition" in raw.columns else []
-    rows = raw.select(*partition, F.col("offset").alias("msg_offset"), F.col("timestamp").alias("received_at"),
-                      msg.alias("m"))
-    return rows.where(F.col("m").isNotNull() & F.col("m.id").isNotNull()).select(
+    rows = _parsed(raw).where("whole").select(
+        *partition, F.col("offset").alias("msg_offset"), F.col("timestamp").alias("received_at"), "m")
+    return rows.select(
         *rows.columns[:-1], F.col("m.id").alias("post_id"), "m.title", "m.selftext",
         "m.created_utc", "m.author", "m.url")
 
