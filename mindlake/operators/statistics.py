@@ -106,13 +106,13 @@ def standardize_dates(survey_rows: DataFrame, cols=("Start", "End")) -> DataFram
     return survey_rows.select(*FILE_KEYS, *[standardize_date(strip_space(F.col(c))).alias(c) for c in cols])
 
 
-def unpivot_disorders(clean: DataFrame) -> DataFrame:
-    """Seven rows per cleaned row: ``disorder`` (lower-cased measure name), ``percentage``.
+def unpivot_disorders(clean: DataFrame, measures: tuple[str, ...] = DISORDER_MEASURES) -> DataFrame:
+    """One row per cleaned row and measure: ``disorder`` (lower-cased measure name), ``percentage``.
 
-    Nulls are kept, so the output always has exactly seven times the rows.
+    Nulls are kept, so all measures give exactly seven times the rows.
     """
     ids = list(FILE_KEYS) + ["Entity", "Code", "Year"] + list(CONTEXT_MEASURES)
-    long = clean.unpivot(ids, list(DISORDER_MEASURES), "measure", "percentage")
+    long = clean.unpivot(ids, list(measures), "measure", "percentage")
     return long.select(*FILE_KEYS, "Entity", "Code", "Year",
                        F.lower(F.col("measure")).alias("disorder"),
                        F.col("percentage").cast("double").alias("percentage"),

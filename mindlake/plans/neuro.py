@@ -114,12 +114,13 @@ def unfinished_imaging_datasets(spark: SparkSession, root: str) -> DataFrame:
 def tag_datasets(spark: SparkSession, root: str) -> DataFrame:
     """Dataset metadata tagged with the first disorder named (as a whole word) in its title."""
     lexicon = load_preset(spark, table_path(root, "term_map"), "dataset")
-    meta = read_table(spark, root, "study_meta")
+    # The normalised name is its own column, computed once for all terms.
+    meta = read_table(spark, root, "study_meta").withColumn("_name", normalize_text("name"))
     tagged = meta.select(
         zone_folder("object_key").alias("folder"),
         dataset_key("object_key").alias("dataset_id"),
         "object_key", *DATASET_COLUMNS,
-        first_whole_word_term(normalize_text("name"), lexicon).alias("disorder"),
+        first_whole_word_term(F.col("_name"), lexicon).alias("disorder"),
     ).where(F.col("dataset_id").isNotNull() & F.col("disorder").isNotNull())
     best = first_by(tagged, ["folder", "dataset_id"], [F.col("object_key")])
     return best.select("folder", "dataset_id", *DATASET_COLUMNS, "disorder")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from mindlake.functions.lexicon import label_matches, load_preset
+from mindlake.functions.lexicon import load_preset
 from mindlake.functions.text import normalize_text, normalize_value
 from mindlake.operators import statistics as ops
 from mindlake.operators.relational import top_n_per_group
@@ -115,10 +115,12 @@ def country_prevalence_series(spark: SparkSession, root: str, entity: str = "wor
                               disorder: str = "depression") -> DataFrame:
     """Prevalence over time of one canonical disorder in one place."""
     serving = load_preset(spark, table_path(root, "term_map"), "serving")
-    place = normalize_value(entity)
-    long = prevalence_long(spark, root)
-    rows = long.where(label_matches(F.col("disorder"), serving, disorder)
-                      & (F.col("Entity") == F.lit(place)) & F.col("Year").isNotNull())
+    labels = {v.lower() for v in serving.variants_of(disorder)}
+    measures = tuple(m for m in ops.DISORDER_MEASURES if m.lower() in labels)
+    clean = clean_prevalence(spark, root)
+    chosen = clean.where((F.col("Entity") == normalize_value(entity)) & F.col("Year").isNotNull())
+    # Only the disorder's own measures are unpivoted; an unknown disorder has none.
+    rows = ops.unpivot_disorders(chosen, measures) if measures else prevalence_long(spark, root).limit(0)
     return rows.select("source_file", "line_no", "Year", "percentage")
 
 
