@@ -29,6 +29,8 @@ from mindlake.sources.tables import read_table
 #: Words of a window, and of the runs that anchors are chosen from.
 WINDOW = 13
 SEED = 5
+#: Anchors that occur once are sorted out by a bitmap of 2 ** FILTER_BITS bits (32 MB).
+FILTER_BITS = 28
 
 
 def windows(part: words.Slice, found: words.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -46,33 +48,65 @@ def windows(part: words.Slice, found: words.Words) -> tuple[np.ndarray, np.ndarr
     return owner[at], at, least[at], words.runs(values, WINDOW)[at]
 
 
-def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each stretch of neighbouring windows that share an anchor, with their hashes."""
+def _stretches(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+    """Of each slice of texts: row, first word, anchor and first window of every stretch of neighbouring windows
+    that share an anchor, and the hashes of all windows."""
+    for part in words.slices(batch.column("text")):
+        found = words.split(part)
+        owner, at, anchor, window = windows(part, found)
+        new = np.ones(len(at), bool)
+        new[1:] = (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1])
+        first = np.flatnonzero(new)
+        yield part.first + owner[first], at[first] - found.bounds[owner[first]], anchor[first], first, window
+
+
+def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The anchors of each text, one for each stretch."""
     for batch in batches:
-        ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-        for part in words.slices(batch.column("text")):
-            found = words.split(part)
-            owner, at, anchor, window = windows(part, found)
-            new = np.ones(len(at), bool)
-            new[1:] = (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1])
-            first = np.flatnonzero(new)
-            hashes = pa.ListArray.from_arrays(pa.array(np.append(first, len(at)), pa.int32()),
-                                              pa.array((window >> np.uint64(32)).astype(np.uint32).view(np.int32)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(words.signed(anchor[first])), pa.array(ids[part.first + owner[first]]),
-                 pa.array((at[first] - found.bounds[owner[first]]).astype(np.int32)), hashes],
-                ["anchor", "doc_id", "at", "windows"])
+        for _, _, anchor, _, _ in _stretches(batch):
+            yield pa.RecordBatch.from_arrays([pa.array(words.signed(anchor))], ["anchor"])
+
+
+def _frequent(texts: DataFrame) -> np.ndarray:
+    """A bitmap of ``FILTER_BITS`` bits, set at the lowest bits of every anchor that occurs twice.
+
+    It may let an anchor of one document pass, but never drops one that documents share.
+    """
+    twice = texts.select("text").mapInArrow(_anchors, "anchor long").groupBy("anchor").count().where("count > 1")
+    place = F.col("anchor").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
+    parts = (twice.groupBy(F.shiftright(place, 15).alias("part"))
+             .agg(F.bitmap_construct_agg(place.bitwiseAND(F.lit((1 << 15) - 1))).alias("bits")).toArrow())
+    bits = np.zeros((1 << FILTER_BITS - 15, 1 << 12), np.uint8)
+    for part, held in zip(parts["part"].to_pylist(), parts["bits"]):
+        bits[part] = np.frombuffer(held.as_buffer(), np.uint8)
+    return bits.reshape(-1)
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """For each doc_id with repeats, ``starts``: first words of its windows that smaller ids hold too.
 
-    Everything about an anchor is dealt out once; an anchor and 32 more bits identify a window.
+    An anchor and the whole hash of a window identify it.  Only stretches whose anchor
+    may be in other documents too are dealt out, once, by anchor.
     """
     texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
-    seeds = texts.mapInArrow(_seeds, "anchor long, doc_id long, at int, windows array<int>").repartition("anchor")
+    frequent = docs.sparkSession.sparkContext.broadcast(_frequent(texts))
+
+    def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = frequent.value
+        for batch in batches:
+            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            for row, at, anchor, first, window in _stretches(batch):
+                place = (anchor & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
+                kept = np.flatnonzero(bits[place >> 3] >> (place & 7).astype(np.uint8) & 1)
+                hashes = pa.ListArray.from_arrays(pa.array(np.append(first, len(window)), pa.int32()),
+                                                  pa.array(words.signed(window)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(words.signed(anchor[kept])), pa.array(ids[row[kept]]), pa.array(at[kept].astype(np.int32)),
+                     hashes.take(pa.array(kept))], ["anchor", "doc_id", "at", "windows"])
+
+    dealt = texts.mapInArrow(seeds, "anchor long, doc_id long, at int, windows array<long>").repartition("anchor")
     same_anchor = Window.partitionBy("anchor")
-    shared = (seeds.withColumn("first", F.min("doc_id").over(same_anchor))
+    shared = (dealt.withColumn("first", F.min("doc_id").over(same_anchor))
               .withColumn("last", F.max("doc_id").over(same_anchor)).where("first < last"))
     extended = shared.select("anchor", "doc_id", "at", F.posexplode("windows").alias("k", "window"))
     first = F.min("doc_id").over(Window.partitionBy("anchor", "window"))

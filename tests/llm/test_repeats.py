@@ -47,3 +47,12 @@ def test_odd_texts(spark):
     assert got == plain(texts)
     assert [r.kept.n_removed for r in found if r.row.doc_id is None] == [0, 0]
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_passages_with_half_a_hash_in_common_stay(spark):
+    # Made-up texts, searched for: their windows have the same anchor, and hashes with equal upper 32 bits.
+    texts = {1: "a b c d we met at noon 181228 e f g 4610", 2: "a b c d we met at noon 181228 e f g 197028",
+             3: "a b c d we met at noon 181228 e f g 4610"}
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    got = {r.row.doc_id: r.kept.n_removed for r in repeats.remove_repeats(docs).collect()}
+    assert got == {1: 0, 2: 0, 3: 13}
