@@ -75,9 +75,13 @@ class WordIds(dict):
 
     def of(self, text: bytes) -> bytes:
         """The ids of a whole text."""
-        if b"<|" not in text:  # special tokens are spelled in lower case; all else is lower-cased anyway
-            text = text.lower()
-        return b"".join(map(self.__getitem__, text.split()))
+        if b"<|" in text:  # special tokens are spelled in lower case; all else is lower-cased anyway
+            parts = text.split()
+        elif text.isascii():
+            parts = text.lower().split()
+        else:  # characters are composed before they are lower-cased, and some capitals compose with less
+            parts = [part.lower() if part.isascii() else part for part in text.split()]
+        return b"".join(map(self.__getitem__, parts))
 
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:

@@ -77,6 +77,15 @@ def test_token_counts_equal_the_tokenizer(spark, docs, data_root):
         assert r.over_limit == (r.n_tokens > 2048)
 
 
+def test_capitals_before_combining_marks_keep_their_tokens():
+    source = token_counts.tokenizer_source()
+    ids = token_counts.WordIds(source, token_counts.single_tokens(source))
+    # Made-up words: only the small letters compose with these marks.
+    for text in ("J\u030c", "An H\u0331at, T\u0308o W\u030a. Y\u030aES", "\u00c9T\u00c9 Now"):
+        want = ids.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(ids.of(text.encode()), "<u4").tolist() == want
+
+
 def check_pieces(rows, texts):
     """Every document is whole, sequences have no gap, and only powers of two are shorter than 4096."""
     tokenizer = token_counts.load(token_counts.tokenizer_source())
