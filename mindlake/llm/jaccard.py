@@ -353,10 +353,17 @@ def shells(away: DataFrame, rule: Rule) -> DataFrame:
                         F.greatest("block", "other").alias("j"))
 
 
+def identified(rows: DataFrame, text_hash: str) -> DataFrame:
+    """``rows`` with the hash of the text as doc_id where that is null; of these, one row for each text."""
+    unnamed = rows.where("doc_id is null").withColumn("doc_id", F.expr(text_hash)).dropDuplicates(["doc_id"])
+    return rows.where("doc_id is not null").union(unnamed)
+
+
 def similar_groups(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
-    """For each row of ``docs`` (doc_id, text): a ``fingerprint`` of its text, n_shingles and ``component_id``.
+    """For each row of ``docs`` (doc_id, text): a ``fingerprint`` of its text, n_shingles, ``group`` and ``component_id``.
 
-    That is the smallest doc_id reachable by links, its own included.  A text
+    That is the smallest doc_id reachable by links, its own included; ``group`` is
+    the same for linked texts only, also where doc_ids are null or repeated.  A text
     without words, or null, links with nothing.  Rows of the same doc_id are
     compared like any others; a null doc_id is never another row's component
     unless its group has no other.
@@ -365,14 +372,15 @@ def similar_groups(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     found = texts.select("doc_id", F.xxhash64("text").alias("fingerprint"),
                          profile(F.col("text"), rarity(texts, rule.size), rule).alias("p"))
     profiles = settle(found.select("doc_id", "fingerprint", "p.*"))
-    groups = components(links(texts, profiles, rule), "a", "b")
+    linked = links(identified(texts, "xxhash64(text)"), identified(profiles, "fingerprint"), rule)
+    groups = components(linked, "a", "b")
     placed = profiles.select("doc_id", "fingerprint", "n_shingles", "node").join(groups, "node", "left").withColumn(
         "group", F.coalesce("component", "node"))
     smallest = placed.where("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    linked = placed.where("n_shingles > 0").join(smallest, "group")
+    together = placed.where("n_shingles > 0").join(smallest, "group")
     alone = placed.where("n_shingles = 0").withColumn("component_id", F.col("doc_id"))
-    return linked.unionByName(alone, allowMissingColumns=True).select(
-        "doc_id", "fingerprint", "n_shingles", "component_id")
+    return together.unionByName(alone, allowMissingColumns=True).select(
+        "doc_id", "fingerprint", "n_shingles", "group", "component_id")
 
 
 def one_of_each(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
@@ -382,7 +390,7 @@ def one_of_each(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     """
     groups = similar_groups(docs, rule)
     first = F.min(F.struct("doc_id", "fingerprint")).alias("key")
-    keys = groups.where("n_shingles > 0").groupBy("component_id").agg(first).select("key").union(
+    keys = groups.where("n_shingles > 0").groupBy("group").agg(first).select("key").union(
         groups.where("n_shingles = 0").select(F.struct("doc_id", "fingerprint")).distinct())
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id",
                        F.xxhash64("text").alias("fingerprint"))

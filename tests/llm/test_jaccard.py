@@ -107,3 +107,13 @@ def test_bit_tables_never_rule_out_a_link():
         linked = any(RULE.links(len(np.intersect1d(own, s)), len(own), len(s)) for j, s in enumerate(sets) if j != k)
         assert likely[k] or not linked
     assert not likely[-1]
+
+
+def test_unrelated_texts_without_an_id_of_their_own_stay(spark):
+    # Made-up texts.
+    long = " ".join(f"w{k}" for k in range(60))
+    rows = [(None, "a b c d e f g"), (None, "h i j k l m n"), (7, "o p q r s t u"), (7, "v w x y z a b"),
+            (None, long), (None, f"{long} more"), (None, long)]
+    kept = [r.text for r in jaccard.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert sorted(text for text in kept if len(text) < 20) == sorted(text for _, text in rows[:4])
+    assert len(kept) == 5
