@@ -198,7 +198,7 @@ def test_article_text_of_crawled_pages(spark, data_root):
         assert r.n_chars == len(r.text)
 
 
-def texts_of(spark, pages):
+def main_texts(spark, pages):
     """The main text of each page, given as its url and blocks."""
     rows = [(k, url, "".join(f"<p>{block}</p>" for block in blocks)) for k, (url, blocks) in enumerate(pages)]
     table = spark.createDataFrame(rows, "page_id long, url string, html string")
@@ -214,7 +214,7 @@ def test_runs_shared_by_pages_of_a_host_are_left_out(spark):
     same = [["the same page twice over and over again"]] * 5
     placed = [("http://a.b/", page) for page in [*pages, pages[0], []]] + [("http://c.d/", page) for page in same]
     placed += [("http://e.f/", [menu]), (None, [menu])]
-    assert texts_of(spark, placed) == [*own, own[0], "", *[page[0] for page in same], menu, menu]
+    assert main_texts(spark, placed) == [*own, own[0], "", *[page[0] for page in same], menu, menu]
     assert html_text.main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
@@ -223,4 +223,4 @@ def test_runs_on_few_pages_of_a_large_host_are_left_out(spark):
     menu = "all the news of the day in one place"
     own = [f"first{k} says thing{k} and more{k}" for k in range(2000)]
     pages = [("http://a.b/", [menu, text] if k % 500 == 0 else [text]) for k, text in enumerate(own)]
-    assert texts_of(spark, pages) == own
+    assert main_texts(spark, pages) == own
