@@ -19,6 +19,8 @@ SLICE_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+_NO_LETTER = np.ones(256, bool)
+_NO_LETTER[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), *range(0x80, 0x100)]] = False
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _STEP = np.uint64(0xD1342543DE82EF95)
@@ -69,9 +71,14 @@ def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[Slice]:
         first = last
 
 
-def split(part: Slice) -> Words:
-    """The words of each text of a slice; a word never spans two texts."""
-    inside = ~_SPACE[part.data]
+def terms(part: Slice) -> Words:
+    """The runs of letters of each text of a slice; every character that is not ASCII counts as a letter."""
+    return split(part, _NO_LETTER)
+
+
+def split(part: Slice, gaps: np.ndarray = _SPACE) -> Words:
+    """The words of each text of a slice, with ``gaps`` between them; a word never spans two texts."""
+    inside = ~gaps[part.data]
     before, after = np.zeros_like(inside), np.zeros_like(inside)
     before[1:], after[:-1] = inside[:-1], inside[1:]
     edges = part.offsets[part.offsets < len(inside)]
@@ -114,6 +121,19 @@ def hashes(part: Slice, words: Words, fold_case: bool = False) -> np.ndarray:
     return mix(np.add.reduceat(weighted, words.start) * _power(_INVERSE, n)[words.start])
 
 
+def order(keys: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of 64-bit hashes.
+
+    Sorting plain numbers is many times quicker, so each key's lowest bits make way for its
+    place.  Where two keys differ in no other bits and come out of order, all are sorted slowly.
+    """
+    bits = np.uint64(len(keys).bit_length())
+    packed = np.sort(keys >> bits << bits | np.arange(len(keys), dtype=np.uint64))
+    found = (packed & np.uint64((1 << int(bits)) - 1)).astype(np.int64)
+    ordered = keys[found]
+    return found if (ordered[1:] >= ordered[:-1]).all() else np.argsort(keys, kind="stable")
+
+
 def runs(values: np.ndarray, length: int) -> np.ndarray:
     """A hash of each run of ``length`` consecutive values, by its first position."""
     n = len(values) - length + 1
