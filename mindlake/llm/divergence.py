@@ -29,7 +29,7 @@ PREFIXES = (4, 8)
 #: Frequent prefixes are passed on as a bitmap of 2 ** FILTER_BITS bits (32 MB).
 FILTER_BITS = 28
 #: Bytes of text whose terms are counted together in a task.
-PIECE = 16 << 20
+PIECE = 8 << 20
 #: Shares that one group of the comparison holds at once.
 CELLS = 1 << 22
 
@@ -50,8 +50,8 @@ class Terms:
         # The eight bytes that begin at each place, as one number.
         self.eight = np.ndarray(len(part.data) + 1, "<u8", self.data, strides=(1,))
         found = words.terms(part)
-        self.text = np.repeat(np.arange(len(found.bounds) - 1), np.diff(found.bounds))
-        self.start, self.end, self.languages = found.start, found.end, languages
+        self.text = np.repeat(np.arange(len(found.bounds) - 1, dtype=np.int32), np.diff(found.bounds))
+        self.start, self.end, self.languages = found.start.astype(np.int32), found.end.astype(np.int32), languages
         for length, bits in zip(PREFIXES, frequent):
             kept = holds(bits, self.prefixes(length))
             self.text, self.start, self.end = self.text[kept], self.start[kept], self.end[kept]
@@ -87,7 +87,7 @@ class Terms:
     def spelled(self, chosen: np.ndarray) -> pa.Array:
         """The chosen terms, which must be in order, as strings."""
         # Terms and what lies between them alternate, so every other string is a term.
-        edges = np.column_stack([self.start[chosen], self.end[chosen]]).astype(np.int32).ravel()
+        edges = np.column_stack([self.start[chosen], self.end[chosen]]).ravel()
         strings = pa.Array.from_buffers(pa.binary(), max(0, len(edges) - 1), [None, pa.py_buffer(edges), pa.py_buffer(self.data)])
         return strings.take(pa.array(np.arange(0, len(edges), 2))).cast(pa.string())
 
