@@ -392,11 +392,11 @@ def one_of_each(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     first = F.min(F.struct("doc_id", "fingerprint")).alias("key")
     keys = groups.where("n_shingles > 0").groupBy("group").agg(first).select("key").union(
         groups.where("n_shingles = 0").select(F.struct("doc_id", "fingerprint")).distinct())
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id",
-                       F.xxhash64("text").alias("fingerprint"))
-    kept = rows.join(keys, F.struct(rows.doc_id, rows.fingerprint).eqNullSafe(F.col("key")), "left_semi")
-    place = F.row_number().over(Window.partitionBy("doc_id", "fingerprint").orderBy(F.lit(0)))
-    return kept.withColumn("place", place).where("place = 1").select("row.*")
+    # One column for both steps, so that each text moves once; structs are equal where both hold null.
+    rows = docs.select(F.struct("doc_id", F.xxhash64("text").alias("fingerprint")).alias("key"),
+                       F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    place = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("row")))
+    return rows.join(keys, "key", "left_semi").withColumn("place", place).where("place = 1").select("row.*")
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 Words are hashed to random directions, and their mean places a document in a
 space of few dimensions.  Documents are sorted by their position on a Hilbert
-curve through that space, so neighbours in a sequence share vocabulary.  Each
-partition of the sorted documents fills its sequences one after the other and
-cuts a document where a sequence ends.  What is left at the end is cut into
+curve through that space, so neighbours in a sequence share vocabulary.  The
+curve is divided into partitions of about equal text.  Each fills its sequences
+one after the other and cuts a document where a sequence ends.  What is left at the end is cut into
 sequences whose lengths are powers of two, which need no padding.
 """
 
@@ -24,6 +24,10 @@ from mindlake.sources.tables import read_table
 
 DIMENSIONS = 4
 BITS = 12
+#: Stretches of the curve whose text is measured: two to this power, at most.
+STRETCH_BITS = 16
+#: Bytes of text in a partition, at least and at most; in between the session's number of partitions decides.
+LEAST, MOST = 4 << 20, 128 << 20
 #: Token that ends each document.
 END = 2
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -118,6 +122,27 @@ class _Filler:
                     # ``left`` counts what is still to place, which the next sequence starts with.
 
 
+def along_curve(docs: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, text) with their ``key`` on the curve, sorted by it, in partitions of about equal text.
+
+    A stretch with much text, such as thousands of copies, is dealt to several partitions.
+    """
+    spark = docs.sparkSession
+    keyed = docs.select("doc_id", "text", curve_key(F.col("text")).alias("key"))
+    stretch = F.shiftright("key", DIMENSIONS * BITS - STRETCH_BITS).alias("stretch")
+    size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1).alias("size")
+    sizes = keyed.groupBy(stretch).agg(size).toArrow().sort_by("stretch")
+    own = sizes["size"].to_numpy().astype(np.float64)
+    total = max(own.sum(), 1)
+    wanted = max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(total // MOST) + 1)
+    n = min(wanted, int(total // LEAST) + 1)
+    starts = spark.createDataFrame(pa.table({"stretch": sizes["stretch"], "first": (np.cumsum(own) - own) * n / total, "wide": own * n / total}))
+    within = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
+    part = F.least(F.floor(F.col("first") + within * F.col("wide")), F.lit(n - 1)).cast("int")
+    dealt = keyed.withColumn("stretch", stretch).join(F.broadcast(starts), "stretch").select("doc_id", "text", "key", part.alias("part"))
+    return dealt.repartitionById(n, "part").sortWithinPartitions("key", "doc_id", F.xxhash64("text"))
+
+
 def pack(docs: DataFrame, tokenizer: Broadcast, length: int = 4096) -> DataFrame:
     """Pieces of documents in sequences of ``length`` tokens, without padding.
 
@@ -151,9 +176,7 @@ def pack(docs: DataFrame, tokenizer: Broadcast, length: int = 4096) -> DataFrame
         if filler.done:
             yield flush()
 
-    keyed = docs.select("doc_id", "text", curve_key(F.col("text")).alias("key"))
-    ordered = keyed.repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id", F.xxhash64("text"))
-    return ordered.select("doc_id", "text").mapInArrow(fill, PIECES)
+    return along_curve(docs).select("doc_id", "text").mapInArrow(fill, PIECES)
 
 
 def packed_documents(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:

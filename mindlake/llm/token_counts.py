@@ -3,8 +3,8 @@
 A byte-pair tokenizer that drops white space treats each word between two
 white-space characters alone.  Which strings of its vocabulary encode as one
 token is proven once, with the tokenizer itself; words found there count as
-one.  Only other words are merged by the tokenizer, and each of them once per
-Python worker while the memo has room.
+one.  Only other words are merged by the tokenizer, and a Python worker remembers
+those that it met lately.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from mindlake.sources.tables import read_table
 
-#: Words that a worker remembers; further ones are merged each time they occur.
-MEMO_WORDS = 300_000
+#: Words that a worker remembers: when half of them are new, older ones that did not come up again are dropped.
+MEMO_WORDS = 400_000
 
 
 def tokenizer_source(path: str | None = None) -> str:
@@ -58,21 +58,29 @@ class WordIds(dict):
     """Token ids of single words as packed little-endian 32-bit numbers, by the word's UTF-8 bytes."""
 
     def __init__(self, source: str, singles: dict[str, int]):
-        super().__init__((word.encode(), code.to_bytes(4, "little")) for word, code in singles.items())
+        self.singles = {word.encode(): code.to_bytes(4, "little") for word, code in singles.items()}
+        super().__init__(self.singles)
+        self.older: dict[bytes, bytes] = {}
         self.tokenizer = load(source)
+        self.packed = [code.to_bytes(4, "little") for code in range(self.tokenizer.get_vocab_size())]
 
     def __missing__(self, word: bytes) -> bytes:
-        if word[-1:] in (b".", b",") and word[-2:-1].isalpha():
-            packed = self[word[:-1]] + self[word[-1:]]  # letters and one mark are always apart
-        elif word.isalpha() and word.islower():
-            packed = b"".join(part.id.to_bytes(4, "little") for part in self.tokenizer.model.tokenize(word.decode()))
-        else:
-            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-            packed = b"".join(code.to_bytes(4, "little") for code in ids)
-        if len(self) < MEMO_WORDS:
-            self[word] = packed
+        packed = self.older.get(word) or self.merge(word)
+        if len(self) - len(self.singles) >= MEMO_WORDS // 2:
+            self.older = dict(self)
+            self.clear()
+            self.update(self.singles)
+        self[word] = packed
         return packed
 
+    def merge(self, word: bytes) -> bytes:
+        """The ids of a word that is not in the table."""
+        if word[-1:] in (b".", b",") and word[-2:-1].isalpha():
+            return self[word[:-1]] + self[word[-1:]]  # letters and one mark are always apart
+        if word.isalpha() and word.islower():
+            return b"".join([self.packed[part.id] for part in self.tokenizer.model.tokenize(word.decode())])
+        return b"".join([self.packed[code] for code in self.tokenizer.encode(word.decode(), add_special_tokens=False).ids])
+
     def of(self, text: bytes) -> bytes:
         """The ids of a whole text."""
         if b"<|" in text:  # special tokens are spelled in lower case; all else is lower-cased anyway
