@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import re
+import time
 import zlib
 
 import numpy as np
@@ -178,6 +179,11 @@ def test_main_text_of_marked_pages(spark):
         "<div class='reader comments'>no</div><p>end &quo</article><footer>f</footer>": "A & B one two three x end &quo",
         "<article><p>a<p title='>'>b<script>var t='</p>'</script><!-- c --> c": "a b c",
         "<body><header>top</header><main><header><h1>t</h1></header>x</main>y": "t x",
+        "<div class='layout with-sidebar'><article>a<div class='entry-content share-enabled'>b</div></article></div>": "a b",
+        "<div class='site no-sidebar'><main>a<div id='sidebar-left'>b</div></main></div><div class=ad>c</div>": "a",
+        "<article>a</article><article class='comment'>b</article><section class='comments-list'><article>c</article></section>": "a",
+        "<article>If <math><mi>x</mi><mo>=</mo><mn>2</mn></math>, stop.</article>": "If x=2, stop.",
+        "<script>'<article>'</script><!-- <main> --><p>only text": "only text",
     }
     table = spark.createDataFrame([(k, "http://a.b/", page, "clash") for k, page in enumerate(pages)],
                                   "page_id long, url string, html string, text string")
@@ -185,6 +191,12 @@ def test_main_text_of_marked_pages(spark):
     assert [got[k] for k in range(len(pages))] == [*pages.values()]
 
 
+def test_broken_pages_take_linear_time():
+    began = time.perf_counter()
+    assert html_text.read_blocks("<article>" + "<b>x</i>" * 100_000 + "</article>") == (True, ["x" * 100_000])
+    assert time.perf_counter() - began < 3
+
+
 def test_article_text_of_crawled_pages(spark, data_root):
     import html
 
