@@ -29,8 +29,8 @@ from mindlake.sources.tables import read_table
 #: Words of a window, and of the runs that anchors are chosen from.
 WINDOW = 13
 SEED = 5
-#: Anchors that occur once are sorted out by a bitmap of 2 ** FILTER_BITS bits (32 MB).
-FILTER_BITS = 28
+#: Anchors that occur once are sorted out by a bitmap of 2 ** FILTER_BITS bits (16 MB).
+FILTER_BITS = 27
 
 
 def windows(part: words.Slice, found: words.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

@@ -50,8 +50,12 @@ def single_tokens(source: str) -> dict[str, int]:
     tokenizer = load(source)
     spelled = sorted({word.removesuffix("</w>") for word in tokenizer.get_vocab()})
     spelled = [word for word in spelled if word and not any(c.isspace() for c in word)]
-    found = tokenizer.encode_batch(spelled, add_special_tokens=False)
-    return {word: code.ids[0] for word, code in zip(spelled, found) if len(code.ids) == 1}
+    proven = {}
+    for k in range(0, len(spelled), 1000):  # what the tokenizer returns is far larger than the ids
+        some = spelled[k:k + 1000]
+        found = tokenizer.encode_batch_fast(some, add_special_tokens=False)
+        proven |= {word: code.ids[0] for word, code in zip(some, found) if len(code.ids) == 1}
+    return proven
 
 
 class WordIds(dict):
