@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from mindlake.sources.tables import read_table
 
 #: Words that a worker remembers: when half of them are new, older ones that did not come up again are dropped.
-MEMO_WORDS = 400_000
+MEMO_WORDS = 160_000
 
 
 def tokenizer_source(path: str | None = None) -> str:
