@@ -257,6 +257,17 @@ def _text_of(elements) -> str:
     return " ".join(parts).strip()
 
 
+def _outermost(element, tag: str) -> Iterator:
+    """Elements named ``tag`` under ``element`` that lie in no other one, in document order."""
+    waiting = list(element)[::-1]
+    while waiting:
+        found = waiting.pop()
+        if found.tag == tag:
+            yield found
+        else:
+            waiting.extend(list(found)[::-1])
+
+
 def read_article(archive: bytes | None):
     """``(title, abstract, body, year)`` of the first ``.nxml`` article in a tar.gz.
 
@@ -289,7 +300,7 @@ def read_article(archive: bytes | None):
         if title == "":
             return None
     abstract_el = meta.find("abstract") if meta is not None else None
-    paragraphs = [] if abstract_el is None else list(abstract_el.iter("p"))
+    paragraphs = [] if abstract_el is None else list(_outermost(abstract_el, "p"))
     abstract = _text_of(paragraphs) if paragraphs else "No Abstract"
     pub = meta.find("pub-date") if meta is not None else None
     year_el = pub.find("year") if pub is not None else None

@@ -192,11 +192,11 @@ def cooccurrence(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 
 def distinct_authors(posts: DataFrame, lexicon: Lexicon, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct authors per canonical name (HyperLogLog++)."""
-    known = posts.where(F.col("author").isNotNull() & (F.col("author") != "None"))
-    tagged = tag_mentions(known, lexicon, keep=("author",))
+    """Approximate distinct known authors per canonical name (HyperLogLog++); 0 if only unknown ones mention it."""
+    tagged = tag_mentions(posts, lexicon, keep=("author",))
+    known = F.when(F.col("author") != "None", F.col("author"))
     return tagged.groupBy("disorder").agg(
-        F.approx_count_distinct("author", rsd=rsd).cast("double").alias("authors"))
+        F.approx_count_distinct(known, rsd=rsd).cast("double").alias("authors"))
 
 
 def message_values(posts: DataFrame) -> DataFrame:

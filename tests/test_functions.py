@@ -96,3 +96,20 @@ def test_normalize_text_fallback_matches_jvm_path(spark, monkeypatch):
     monkeypatch.setattr(text, "_icu_state", {"ok": False})
     fallback = _one_col(spark, values, normalize_text)
     assert native == fallback == [text.normalize_value(v) for v in values]
+
+
+def test_nested_paragraphs_of_an_abstract_are_read_once():
+    import io
+    import tarfile
+
+    from mindlake.operators.landing import read_article
+
+    # A made-up article whose abstract has a list inside a paragraph.
+    xml = (b"<article><front><article-meta><title-group><article-title>T</article-title></title-group><abstract><sec><p>Aims:"
+           b"<list><p>first</p><p>second</p></list></p></sec><p>End</p></abstract></article-meta></front></article>")
+    out = io.BytesIO()
+    with tarfile.open(fileobj=out, mode="w:gz") as tar:
+        member = tarfile.TarInfo("a.nxml")
+        member.size = len(xml)
+        tar.addfile(member, io.BytesIO(xml))
+    assert read_article(out.getvalue())[1] == "Aims: first second End"
