@@ -2,10 +2,10 @@
 
 A lexicon maps surface variants to canonical disorder names.  Presets live in
 the ``term_map`` lookup table (``stream``, ``serving``, ``dataset``,
-``article``).  A lexicon is a few dozen entries, so it is read once, checked
-against a hard size bound, and compiled into native Spark expressions: one
-``contains`` or ``rlike`` per variant, evaluated inside generated code with no
-join and no shuffle.
+``article``).  A lexicon is a few dozen entries, so it is read once and compiled
+into native Spark expressions: one ``contains`` or ``rlike`` per variant,
+evaluated inside generated code with no join and no shuffle.  ``term_index``
+matches vocabularies that are too large for that.
 
 Four matching rules exist and are kept apart:
 
