@@ -54,3 +54,25 @@ def union_distinct(dfs: list[DataFrame]) -> DataFrame:
 def exclude_seen(candidates: DataFrame, seen: DataFrame, keys: list[str]) -> DataFrame:
     """Candidates whose keys are not in ``seen`` (a left anti-join), each once."""
     return candidates.join(seen.select(*keys).distinct(), keys, "left_anti").dropDuplicates(keys)
+
+
+#: Bits that mark keys, in parts of 2 ** 15: 16 MB at most, however many keys there are.
+MARK_BITS = 27
+
+
+def marked(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows whose values in the columns of ``keys`` are among its rows, and few others.
+
+    For wide rows, such as files, that must stay where they were read: only a table of bits of
+    bounded size is sent to them.  A row passes wrongly if its bit is that of another key, so an
+    exact join has to follow once the rows are narrow.
+    """
+    place = F.xxhash64(*keys.columns).bitwiseAND(F.lit((1 << MARK_BITS) - 1))
+    within = F.col("_place").bitwiseAND(F.lit((1 << 15) - 1))
+    part = F.shiftright("_place", 15)
+    marks = keys.select(place.alias("_place")).groupBy(part.alias("_part")).agg(
+        F.bitmap_construct_agg(within).alias("_marks"))
+    byte = F.conv(F.hex(F.substring(F.col("_marks"), (F.shiftright(within, 3) + 1).cast("int"), F.lit(1))), 16, 10)
+    is_set = F.expr("shiftright(_byte, cast(_place % 8 as int)) % 2 = 1")
+    return (rows.withColumn("_place", place).join(F.broadcast(marks), part == F.col("_part"))
+            .withColumn("_byte", byte.cast("int")).where(is_set).select(*rows.columns))

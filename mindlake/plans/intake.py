@@ -16,7 +16,7 @@ from mindlake.functions.lexicon import load_preset, substring_terms
 from mindlake.functions.numbers import parse_whole
 from mindlake.functions.text import normalize_text, parse_flexible_date
 from mindlake.operators import landing as ops
-from mindlake.operators.relational import exclude_seen, first_by, top_n_per_group
+from mindlake.operators.relational import exclude_seen, first_by, marked, top_n_per_group
 from mindlake.operators.statistics import PREVALENCE_CELLS, SURVEY_CELLS
 from mindlake.sources.sinks import append_new, write_json
 from mindlake.sources.tables import path_exists, read_table, table_path
@@ -320,15 +320,17 @@ def ingest_articles(spark: SparkSession, root: str, ledger: DataFrame | None = N
     lexicon = load_preset(spark, table_path(root, "term_map"), "article")
     seen = _ledger(spark, root) if ledger is None else ledger
     wanted = exclude_seen(resolve_archive_links(spark, root), seen, ["PMC_ID"])
-    # Only payloads of wanted links move past the scan; the newest download of
-    # each link is chosen on keys alone, then its bytes are joined back.
-    payloads = read_table(spark, root, "fetched_payloads").select("url", "fetched_at", "content") \
-        .join(wanted.select("url"), "url", "left_semi")
-    newest = first_by(payloads.select("url", "fetched_at"), ["url"],
-                      [-F.unix_micros(F.col("fetched_at").cast("timestamp"))])
-    latest = payloads.join(newest, ["url", "fetched_at"], "left_semi").dropDuplicates(["url"])
-    archives = wanted.join(latest, "url").select("PMC_ID", "url", "fetched_at", "content")
-    fields = _tagged(ops.extract_articles(archives), lexicon)
+    # The newest download of each link is chosen on keys alone and read where it was scanned; only texts move.
+    downloads = read_table(spark, root, "fetched_payloads").select("url", "fetched_at", "content")
+    newest = (downloads.join(wanted.select("url"), "url", "left_semi").groupBy("url")
+              .agg(F.max("fetched_at").alias("fetched_at")))
+    read = ops.extract_articles(marked(downloads, newest).withColumn("PMC_ID", F.lit(None).cast("string")))
+    latest = newest.select(F.col("url").alias("_url"), F.unix_micros(F.col("fetched_at").cast("timestamp")).alias("_us"))
+    read = read.join(latest, (F.col("url") == F.col("_url")) & F.col("fetched_us").eqNullSafe(F.col("_us")), "left_semi")
+    # Two downloads at the same moment: the smallest texts win.
+    texts = ["title", "abstract", "body", "year"]
+    once = first_by(read.select("url", *texts), ["url"], [F.col(c) for c in texts])
+    fields = _tagged(wanted.join(once, "url"), lexicon)
     return fields.select("PMC_ID", F.col("title").alias("Title"), F.col("abstract").alias("Abstract"),
                          F.col("year").alias("Year"), "disorders_found")
 

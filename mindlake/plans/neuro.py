@@ -13,7 +13,7 @@ from mindlake.functions.lexicon import first_whole_word_term, load_preset
 from mindlake.functions.paths import dataset_folder, dataset_key, zone_folder
 from mindlake.functions.text import normalize_text
 from mindlake.operators import imaging as ops
-from mindlake.operators.relational import first_by
+from mindlake.operators.relational import first_by, marked
 from mindlake.sources.sinks import write_parquet, write_partitioned
 from mindlake.sources.tables import read_table, table_path
 
@@ -44,32 +44,39 @@ def extract_path_fields(spark: SparkSession, root: str) -> DataFrame:
     return fields.select("*", dataset_key(F.col("dataset")).alias("dataset_key"))
 
 
-def build_mri_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """The newest file of each subject, kept only if valid, with dataset metadata.
+def mri_catalog(files: DataFrame, study_meta: DataFrame) -> DataFrame:
+    """The newest of the MRI ``files`` (path, content) of each subject, kept only if valid, with dataset metadata.
 
-    Ranking runs on paths; only the winning files are opened and decoded.
+    Ranking runs on paths; only the winning files are opened and decoded, where they were read.
     """
-    files = _mri_files(spark, root)
-    fields = ops.path_fields(files.select("path"))
-    winners = ops.newest_per_subject(fields)
-    opened = ops.validate_mri(files.join(winners, "path", "left_semi")).where(F.col("is_valid"))
-    catalog = fields.select("path", "file_name", "dataset", "subject_id", "timestamp").join(opened, "path")
-    meta = ops.dataset_metadata(read_table(spark, root, "study_meta"), "nii")
-    return ops.enrich_with_metadata(catalog, meta).select(
+    winners = ops.newest_per_subject(ops.path_fields(files.select("path")))
+    opened = ops.validate_mri(marked(files, winners))
+    fields = ops.path_fields(winners).select("path", "file_name", "dataset", "subject_id", "timestamp")
+    catalog = fields.join(opened.where(F.col("is_valid")), "path")
+    return ops.enrich_with_metadata(catalog, ops.dataset_metadata(study_meta, "nii")).select(
         "path", "file_name", "dataset", "subject_id", "timestamp", "is_valid", "shape", "affine",
         "error_msg", *ops.METADATA_COLUMNS)
 
 
-def build_eeg_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """Every landed EEG file, valid or not, with header facts and dataset metadata."""
-    catalog = ops.path_fields(ops.validate_eeg(_eeg_files(spark, root)),
+def build_mri_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The newest landed MRI file of each subject, kept only if valid, with dataset metadata."""
+    return mri_catalog(_mri_files(spark, root), read_table(spark, root, "study_meta"))
+
+
+def eeg_catalog(files: DataFrame, study_meta: DataFrame) -> DataFrame:
+    """All of the EEG ``files`` (path, content), valid or not, with header facts and dataset metadata."""
+    catalog = ops.path_fields(ops.validate_eeg(files),
                               ("is_valid", "sampling_rate", "channel_count", "duration_sec", "error_msg"))
-    meta = ops.dataset_metadata(read_table(spark, root, "study_meta"), "eeg")
-    return ops.enrich_with_metadata(catalog, meta).select(
+    return ops.enrich_with_metadata(catalog, ops.dataset_metadata(study_meta, "eeg")).select(
         "path", "file_name", "dataset", "subject_id", "is_valid", "sampling_rate", "channel_count",
         "duration_sec", "error_msg", *ops.METADATA_COLUMNS)
 
 
+def build_eeg_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed EEG file, valid or not, with header facts and dataset metadata."""
+    return eeg_catalog(_eeg_files(spark, root), read_table(spark, root, "study_meta"))
+
+
 def _all_validations(spark: SparkSession, root: str) -> DataFrame:
     mri = validate_mri_files(spark, root).select("path", "is_valid", F.lit("mri").alias("modality"))
     eeg = validate_eeg_files(spark, root).select("path", "is_valid", F.lit("eeg").alias("modality"))
