@@ -13,6 +13,7 @@ from collections import defaultdict
 from typing import NamedTuple
 
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,35 +64,50 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     return F.coalesce(lower, F.lit("")), F.coalesce(F.substring(rest, F.length(host) + 1, F.lit(1 << 30)), F.lit(""))
 
 
+def site_rules(table: DataFrame) -> list[Rule]:
+    """Site rules from a table of ``site`` and ``verdict``, which fits on one machine; rows with a null are no rules."""
+    rows = table.select("site", "verdict").dropna().distinct()
+    return [site_rule(row.site, row.verdict) for row in rows.toLocalIterator()]
+
+
 def word_counts(addresses: DataFrame, rules: list[Rule]) -> dict[str, int]:
     """How many times each word of the rules occurs in ``address``; as many rows as the rules have words."""
-    wanted = sorted({word for rule in rules for word in rule.words})
-    words = F.explode(F.split("address", r"[\W_]+")).alias("word")
-    counted = addresses.select(words).where(F.col("word").isin(wanted)).groupBy("word").count()
-    return {word: n for word, n in counted.collect()}
+    wanted = addresses.sparkSession.createDataFrame([(word,) for word in {w for r in rules for w in r.words}], "word string")
+    words = addresses.select(F.explode(F.split("address", r"[\W_]+")).alias("word"))
+    return dict(words.join(F.broadcast(wanted), "word").groupBy("word").count().toLocalIterator())
+
+
+class Index:
+    """Rules filed under their rarest word, ties by code point; rules without a word under the empty string.
+
+    Patterns are compiled when a URL first needs them, and stay compiled in that worker.
+    """
+
+    def __init__(self, rules: list[Rule], counts: dict[str, int]) -> None:
+        self.rules: dict[str, list[Rule]] = defaultdict(list)
+        self.patterns: dict[str, re.Pattern] = {}
+        for rule in rules:
+            self.rules[min(rule.words, key=lambda word: (counts.get(word, 0), word), default="")].append(rule)
 
+    def fits(self, rule: Rule, address: str) -> bool:
+        if rule.pattern not in self.patterns:
+            self.patterns[rule.pattern] = re.compile(rule.pattern)
+        return self.patterns[rule.pattern].match(address) is not None
 
-def index_rules(rules: list[Rule], counts: dict[str, int]) -> dict[str, list[Rule]]:
-    """Rules by their rarest word, ties by code point; rules without a word are filed under the empty string."""
-    index = defaultdict(list)
-    for rule in rules:
-        index[min(rule.words, key=lambda word: (counts.get(word, 0), word), default="")].append(rule)
-    return dict(index)
+    def winner(self, address: str) -> Rule | None:
+        """The highest rule that fits, by rank and then by verdict."""
+        candidates = (rule for word in {"", *_WORD.findall(address)} for rule in self.rules.get(word, ()))
+        return max((rule for rule in candidates if self.fits(rule, address)),
+                   key=lambda rule: (rule.rank, rule.verdict), default=None)
 
 
-def judge(address: Column, index: dict[str, list[Rule]], default: str = "allow") -> Column:
+def judge(address: Column, index: Broadcast[Index], default: str = "allow") -> Column:
     """The winning rule's name and verdict for each host plus path; ``default`` where none fits."""
     @F.arrow_udf("rule string, verdict string")
     def judged(column: pa.Array) -> pa.Array:
-        ready = {word: [(rule, re.compile(rule.pattern)) for rule in rules] for word, rules in index.items()}
-        names, verdicts = [], []
-        for text in column.to_pylist():
-            own = {"", *_WORD.findall(text)} & ready.keys()
-            best = max((rule for word in own for rule, pattern in ready[word] if pattern.match(text)),
-                       key=lambda rule: (rule.rank, rule.verdict), default=None)
-            names.append(best and best.name)
-            verdicts.append(best.verdict if best else default)
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(verdicts, pa.string())],
+        best = [index.value.winner(text) for text in column.to_pylist()]
+        return pa.StructArray.from_arrays([pa.array([rule and rule.name for rule in best], pa.string()),
+                                           pa.array([rule.verdict if rule else default for rule in best], pa.string())],
                                           ["rule", "verdict"])
 
     return judged(address)
@@ -105,7 +121,7 @@ def judge_urls(urls: DataFrame, rules: list[Rule]) -> DataFrame:
     host, path = url_parts(F.col("url"))
     parts = urls.select(F.struct(*[F.col(f"`{c}`") for c in urls.columns if c != "url"]).alias("row"),
                         host.alias("host"), path.alias("path")).withColumn("address", F.concat("host", "path"))
-    index = index_rules(rules, word_counts(parts.select("address"), rules))
+    index = urls.sparkSession.sparkContext.broadcast(Index(rules, word_counts(parts.select("address"), rules)))
     return parts.withColumn("judged", judge(F.col("address"), index)).select("row", "host", "path", "judged.*")
 
 
