@@ -21,6 +21,8 @@ _DEFAULTS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    # Checkpoints are deleted once nothing can read them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (per-post first deliveries, hourly counts) lives in RocksDB,
     # off the JVM heap and checkpointed incrementally.
     "spark.sql.streaming.stateStore.providerClass":
