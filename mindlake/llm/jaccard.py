@@ -29,7 +29,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from mindlake.llm import words
@@ -43,6 +43,8 @@ LEAF = 128
 MARKS, WORDS = 1 << 22, 1 << 16
 #: Runs in so many texts of a slice, and in so many texts overall, are common.
 LOCALLY, OVERALL = 3, 24
+#: A run in more texts than this is crowded: its nodes are counted by size before they meet.
+CROWD = 100_000
 
 
 class Rule(NamedTuple):
@@ -88,6 +90,7 @@ class Rarity(NamedTuple):
     """
 
     passages: np.ndarray   # bits: runs that many texts share, by hash
+    crowded: np.ndarray    # bits: those of them that are crowded
     words: np.ndarray      # how often words occur, in eighths of powers of two, by hash
 
     def levels(self, values: np.ndarray, size: int) -> np.ndarray:
@@ -95,11 +98,11 @@ class Rarity(NamedTuple):
         single = np.append(self.words[(values & np.uint64(WORDS - 1)).astype(np.int64)], np.zeros(size, np.int32))
         return sum(single[k:k + len(values)] for k in range(size))
 
-    def order(self, levels: np.ndarray, grams: np.ndarray) -> np.ndarray:
-        """Positions of a set's runs from rare to common, ties by hash."""
-        shared = np.unpackbits(self.passages[(grams % np.uint64(MARKS) >> np.uint64(3)).astype(np.int64)][:, None], axis=1)
-        shared = shared[np.arange(len(grams)), (grams & np.uint64(7)).astype(np.int64)]
-        return np.argsort(levels + (shared.astype(np.int32) << 20), kind="stable")
+    def order(self, levels: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of a set's runs from rare to common, ties by hash, and which runs are crowded; these come last."""
+        place = (grams & np.uint64(MARKS - 1)).astype(np.int64)
+        shared, crowded = (table[place >> 3] >> (place & 7).astype(np.uint8) & 1 for table in (self.passages, self.crowded))
+        return np.argsort(levels + (shared.astype(np.int32) << 20) + (crowded.astype(np.int32) << 21), kind="stable"), crowded
 
 
 def rarity(texts: DataFrame, size: int) -> Rarity:
@@ -120,10 +123,11 @@ def rarity(texts: DataFrame, size: int) -> Rarity:
     counted = texts.select("text").mapInArrow(count, "mark int, n long").groupBy("mark").agg(F.sum("n").alias("n"))
     rows = counted.where(F.col("n") >= F.when(F.col("mark") < 0, 1).otherwise(OVERALL)).toArrow()
     marks, n = rows["mark"].to_numpy(), rows["n"].to_numpy()
-    passages, frequent = np.zeros(MARKS, bool), np.zeros(WORDS, np.int32)
+    passages, crowded, frequent = np.zeros(MARKS, bool), np.zeros(MARKS, bool), np.zeros(WORDS, np.int32)
     passages[marks[marks >= 0]] = True
+    crowded[marks[(marks >= 0) & (n > CROWD)]] = True
     frequent[marks[marks < 0] + WORDS] = np.log2(n[marks < 0]) * 8
-    return Rarity(np.packbits(passages), frequent)
+    return Rarity(np.packbits(passages, bitorder="little"), np.packbits(crowded, bitorder="little"), frequent)
 
 
 def set_hash(grams: np.ndarray) -> np.int64:
@@ -173,11 +177,11 @@ def may_link(sizes: np.ndarray, tables: list[np.ndarray], rule: Rule) -> np.ndar
 def profile(text: Column, common: Rarity, rule: Rule) -> Column:
     """Of each text: its number of n-grams, a hash of the set, its bit table, and its rare n-grams.
 
-    Of these any two linked texts share one.
+    Of these any two linked texts share one.  The first ``free`` of them are not crowded.
     """
-    @F.arrow_udf("n_shingles long, node long, bits binary, rare array<long>")
+    @F.arrow_udf("n_shingles long, node long, bits binary, rare array<long>, free int")
     def profiled(column: pa.Array) -> pa.Array:
-        sizes, nodes, tables, rare = [], [], [], []
+        sizes, nodes, tables, rare, free = [], [], [], [], []
         for part in words.slices(column):
             values, sets, starts = shingle_sets(part, rule.size)
             levels = common.levels(values, rule.size)
@@ -187,10 +191,13 @@ def profile(text: Column, common: Rarity, rule: Rule) -> Column:
                 nodes.append(set_hash(grams))
                 tables.append(bit_table(grams).tobytes())
                 differ = n - -(-n * rule.percent // 100) + 1
-                rare.append(words.signed(grams[common.order(levels[first], grams)[:differ]]) if n else [])
+                order, crowded = common.order(levels[first], grams)
+                rare.append(words.signed(grams[order[:differ]]))
+                free.append(int((crowded[order[:differ]] == 0).sum()))
         return pa.StructArray.from_arrays(
             [pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(tables, pa.binary()),
-             pa.array(rare, pa.list_(pa.int64()))], ["n_shingles", "node", "bits", "rare"])
+             pa.array(rare, pa.list_(pa.int64())), pa.array(free, pa.int32())],
+            ["n_shingles", "node", "bits", "rare", "free"])
 
     return profiled(text)
 
@@ -276,8 +283,33 @@ def join_region(sets: list[np.ndarray], rule: Rule) -> list[tuple[int, int]]:
     return found
 
 
-def links(docs: DataFrame, profiles: DataFrame, rule: Rule) -> DataFrame:
-    """Links ``a``, ``b`` between nodes that connect exactly what similar documents connect."""
+def meetings(nodes: DataFrame, rule: Rule, crowded: bool) -> DataFrame:
+    """The regions of each node: ``doc_id`` and the ``pivot`` of every rare run that nodes of similar size share."""
+    def alike(by_size: WindowSpec) -> Column:
+        return (F.lag("n").over(by_size) * 100 >= F.col("n") * rule.percent) | (
+            F.lead("n").over(by_size) * rule.percent <= F.col("n") * 100)
+
+    def runs(part: Column) -> DataFrame:
+        return nodes.select("doc_id", F.col("n").cast("int").alias("n"), F.explode(part).alias("run"))
+
+    by_size, pivot = Window.partitionBy("run").orderBy("n"), F.min("doc_id").over(Window.partitionBy("run"))
+    met = runs(F.slice("rare", 1, F.col("free"))).withColumn("alike", alike(by_size)).where("alike")
+    found = met.select("doc_id", pivot.alias("pivot"))
+    if not crowded:
+        return found
+    # Of a crowded run only its sizes meet, each with its smallest document; the join back may be split.
+    rest = runs(F.slice("rare", F.col("free") + 1, F.size("rare")))
+    sizes = rest.groupBy("run", "n").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("nodes"))
+    sizes = sizes.withColumn("alike", (F.col("nodes") > 1) | alike(by_size)).where("alike").select(
+        "run", "n", pivot.alias("pivot"))
+    return found.union(rest.join(sizes, ["run", "n"]).select("doc_id", "pivot"))
+
+
+def links(docs: DataFrame, profiles: DataFrame, rule: Rule, crowded: bool) -> DataFrame:
+    """Links ``a``, ``b`` between nodes that connect exactly what similar documents connect.
+
+    ``crowded`` tells whether any run is.
+    """
     def join_shell(table: pa.Table) -> pa.Table:
         nodes = table["node"].to_numpy()
         sets = [np.frombuffer(value.as_buffer(), np.uint64) for value in table["grams"]]
@@ -289,13 +321,9 @@ def links(docs: DataFrame, profiles: DataFrame, rule: Rule) -> DataFrame:
         return table.select(["doc_id", "pivot"]).filter(pa.array(may_link(table["n_shingles"].to_numpy(), tables, rule)))
 
     nodes = (profiles.where("n_shingles > 0").groupBy("node")
-             .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("rare").alias("rare")))
-    runs = nodes.select("doc_id", F.col("n").cast("int").alias("n"), F.explode("rare").alias("run"))
-    by_size = Window.partitionBy("run").orderBy("n")
-    alike = (F.lag("n").over(by_size) * 100 >= F.col("n") * rule.percent) | (
-        F.lead("n").over(by_size) * rule.percent <= F.col("n") * 100)
-    met = runs.withColumn("alike", alike).where("alike")
-    regions = settle(met.select("doc_id", F.min("doc_id").over(Window.partitionBy("run")).alias("pivot")).distinct())
+             .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("rare").alias("rare"),
+                  F.first("free").alias("free")))
+    regions = settle(meetings(nodes, rule, crowded).distinct())
 
     sizes = regions.groupBy("pivot").agg(F.count("*").alias("n"))
     whole = F.lit(0).cast("long")
@@ -369,10 +397,11 @@ def similar_groups(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     unless its group has no other.
     """
     texts = docs.select("doc_id", "text")
-    found = texts.select("doc_id", F.xxhash64("text").alias("fingerprint"),
-                         profile(F.col("text"), rarity(texts, rule.size), rule).alias("p"))
+    common = rarity(texts, rule.size)
+    found = texts.select("doc_id", F.xxhash64("text").alias("fingerprint"), profile(F.col("text"), common, rule).alias("p"))
     profiles = settle(found.select("doc_id", "fingerprint", "p.*"))
-    linked = links(identified(texts, "xxhash64(text)"), identified(profiles, "fingerprint"), rule)
+    linked = links(identified(texts, "xxhash64(text)"), identified(profiles, "fingerprint"), rule,
+                   bool(common.crowded.any()))
     groups = components(linked, "a", "b")
     placed = profiles.select("doc_id", "fingerprint", "n_shingles", "node").join(groups, "node", "left").withColumn(
         "group", F.coalesce("component", "node"))

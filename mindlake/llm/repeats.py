@@ -12,6 +12,8 @@ a document with a smaller id.  Finding that takes three steps:
 3. Overlapping windows make up the maximal repeats, which are cut out.
 
 Each document meets only the smallest holder of a window, never all others.
+Anchors of very many stretches, as of a licence that every third document
+holds, never meet in one task: their smallest holders combine before the shuffle.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mindlake.llm import words
+from mindlake.llm.components import settle
 from mindlake.sources.tables import read_table
 
 #: Words of a window, and of the runs that anchors are chosen from.
@@ -31,6 +34,8 @@ WINDOW = 13
 SEED = 5
 #: Anchors that occur once are sorted out by a bitmap of 2 ** FILTER_BITS bits (16 MB).
 FILTER_BITS = 27
+#: An anchor of more stretches than this is crowded: they are spread over tasks.
+CROWD = 100_000
 
 
 def windows(part: words.Slice, found: words.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -68,50 +73,78 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _frequent(texts: DataFrame) -> np.ndarray:
-    """A bitmap of ``FILTER_BITS`` bits, set at the lowest bits of every anchor that occurs twice.
+    """Two bitmaps of ``FILTER_BITS`` bits, set at the lowest bits of anchors: those that occur twice, and crowded ones.
 
-    It may let an anchor of one document pass, but never drops one that documents share.
+    They may let an anchor of one document pass, but never drop one that documents share.
     """
     twice = texts.select("text").mapInArrow(_anchors, "anchor long").groupBy("anchor").count().where("count > 1")
     place = F.col("anchor").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
-    parts = (twice.groupBy(F.shiftright(place, 15).alias("part"))
-             .agg(F.bitmap_construct_agg(place.bitwiseAND(F.lit((1 << 15) - 1))).alias("bits")).toArrow())
-    bits = np.zeros((1 << FILTER_BITS - 15, 1 << 12), np.uint8)
-    for part, held in zip(parts["part"].to_pylist(), parts["bits"]):
-        bits[part] = np.frombuffer(held.as_buffer(), np.uint8)
-    return bits.reshape(-1)
+    low = twice.select(F.shiftright(place, 15).alias("part"), place.bitwiseAND(F.lit((1 << 15) - 1)).alias("low"),
+                       (F.col("count") > CROWD).cast("int").alias("crowded"))
+    parts = low.groupBy("part", "crowded").agg(F.bitmap_construct_agg("low").alias("bits")).toArrow()
+    bits = np.zeros((2, 1 << FILTER_BITS - 15, 1 << 12), np.uint8)
+    for part, crowded, held in zip(parts["part"].to_pylist(), parts["crowded"].to_pylist(), parts["bits"]):
+        held = np.frombuffer(held.as_buffer(), np.uint8)
+        bits[0, part] |= held
+        if crowded:
+            bits[1, part] = held
+    return bits.reshape(2, -1)
+
+
+def _marked(bits: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    """Whether a bitmap is set at each anchor."""
+    place = (anchor & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
+    return (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def _first_of_crowded(dealt: DataFrame) -> DataFrame:
+    """Windows at crowded anchors that a smaller doc_id holds too.
+
+    Minima combine within each task first, and the join back may split what a single window has.
+    """
+    held = settle(dealt).select("anchor", "doc_id", "at", F.posexplode("windows").alias("k", "window"))
+    first = (held.groupBy("anchor", "window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+             .where("first < last").drop("last"))
+    return held.join(first, ["anchor", "window"]).where("first < doc_id").select("doc_id", "at", "k")
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """For each doc_id with repeats, ``starts``: first words of its windows that smaller ids hold too.
 
     An anchor and the whole hash of a window identify it.  Only stretches whose anchor
-    may be in other documents too are dealt out, once, by anchor.
+    may be in other documents too are dealt out, once, by anchor.  Texts are read
+    once more for crowded anchors, if there are any.
     """
     texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
-    frequent = docs.sparkSession.sparkContext.broadcast(_frequent(texts))
-
-    def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = frequent.value
-        for batch in batches:
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-            for row, at, anchor, first, window in _stretches(batch):
-                place = (anchor & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
-                kept = np.flatnonzero(bits[place >> 3] >> (place & 7).astype(np.uint8) & 1)
-                hashes = pa.ListArray.from_arrays(pa.array(np.append(first, len(window)), pa.int32()),
-                                                  pa.array(words.signed(window)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(words.signed(anchor[kept])), pa.array(ids[row[kept]]), pa.array(at[kept].astype(np.int32)),
-                     hashes.take(pa.array(kept))], ["anchor", "doc_id", "at", "windows"])
-
-    dealt = texts.mapInArrow(seeds, "anchor long, doc_id long, at int, windows array<long>").repartition("anchor")
+    marks = _frequent(texts)
+    frequent = docs.sparkSession.sparkContext.broadcast(marks)
+
+    def stretches(crowded: bool) -> DataFrame:
+        def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            twice, many = frequent.value
+            for batch in batches:
+                ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+                for row, at, anchor, first, window in _stretches(batch):
+                    kept = np.flatnonzero(_marked(twice, anchor) & (_marked(many, anchor) == crowded))
+                    hashes = pa.ListArray.from_arrays(pa.array(np.append(first, len(window)), pa.int32()),
+                                                      pa.array(words.signed(window)))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(words.signed(anchor[kept])), pa.array(ids[row[kept]]),
+                         pa.array(at[kept].astype(np.int32)), hashes.take(pa.array(kept))],
+                        ["anchor", "doc_id", "at", "windows"])
+
+        return texts.mapInArrow(seeds, "anchor long, doc_id long, at int, windows array<long>")
+
+    dealt = stretches(crowded=False).repartition("anchor")
     same_anchor = Window.partitionBy("anchor")
     shared = (dealt.withColumn("first", F.min("doc_id").over(same_anchor))
               .withColumn("last", F.max("doc_id").over(same_anchor)).where("first < last"))
     extended = shared.select("anchor", "doc_id", "at", F.posexplode("windows").alias("k", "window"))
     first = F.min("doc_id").over(Window.partitionBy("anchor", "window"))
-    return (extended.withColumn("first", first).where("first < doc_id")
-            .groupBy("doc_id").agg(F.collect_set(F.col("at") + F.col("k")).alias("starts")))
+    repeated = extended.withColumn("first", first).where("first < doc_id").select("doc_id", "at", "k")
+    if marks[1].any():
+        repeated = repeated.union(_first_of_crowded(stretches(crowded=True)))
+    return repeated.groupBy("doc_id").agg(F.collect_set(F.col("at") + F.col("k")).alias("starts"))
 
 
 def cut(text: Column, starts: Column) -> Column:

@@ -63,8 +63,9 @@ def test_documents(spark, data_root):
     assert got == plain(texts)
 
 
-@pytest.mark.parametrize("block", [512, 40])
-def test_near_copies_and_odd_texts(spark, monkeypatch, block):
+@pytest.mark.parametrize("block, crowd", [(512, 100_000), (40, 100_000), (512, 30)])
+def test_near_copies_and_odd_texts(spark, monkeypatch, block, crowd):
+    monkeypatch.setattr(jaccard, "CROWD", crowd)
     monkeypatch.setattr(jaccard, "BLOCK", block)
     monkeypatch.setattr(jaccard, "LEAF", 16)
     texts = dict(enumerate(near_copies(150, 1) + near_copies(40, 2)))

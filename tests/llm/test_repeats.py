@@ -6,6 +6,8 @@ import hashlib
 import random
 import re
 
+import pytest
+
 from mindlake.llm import repeats
 from mindlake.sources.tables import read_table
 
@@ -34,7 +36,9 @@ def test_documents_lose_what_earlier_ones_hold(spark, data_root):
     assert got == plain(texts)
 
 
-def test_odd_texts(spark):
+@pytest.mark.parametrize("crowd", [100_000, 10])
+def test_odd_texts(spark, monkeypatch, crowd):
+    monkeypatch.setattr(repeats, "CROWD", crowd)
     # Made-up texts: few different words, so that windows repeat within and between texts.
     pick = random.Random(3)
     texts = {k: pick.choice([" ", "\n", "\t \v"]).join(pick.choice("aé") for _ in range(pick.randrange(60))) for k in range(60)}
@@ -56,3 +60,14 @@ def test_passages_with_half_a_hash_in_common_stay(spark):
     docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
     got = {r.row.doc_id: r.kept.n_removed for r in repeats.remove_repeats(docs).collect()}
     assert got == {1: 0, 2: 0, 3: 13}
+
+
+def test_a_licence_in_every_text_is_split(spark, monkeypatch):
+    # Made-up texts.
+    monkeypatch.setattr(repeats, "CROWD", 50)
+    licence = " ".join(f"term{k}" for k in range(30))
+    texts = {k: f"own{k} text{k} {licence} end{k % 7} of a b c d e f g h i j k l m" for k in range(200)}
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    got = {r.row.doc_id: (r.kept.n_words, r.kept.n_removed, hashlib.sha256(r.kept.text.encode()).hexdigest())
+           for r in repeats.remove_repeats(docs).collect()}
+    assert got == plain(texts)
