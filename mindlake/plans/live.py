@@ -141,13 +141,26 @@ def windowed_mention_counts_with_watermark(spark: SparkSession, root: str, laten
 
 def archive_posts(spark: SparkSession, root: str) -> DataFrame:
     """Every delivery stored once as a JSON record by its own checkpointed query."""
+    return _read_or_empty(spark, _store_archive(spark, root, scratch_dir(spark, "post-archive")), live.ARCHIVE_SCHEMA, "json")
+
+
+def _store_archive(spark: SparkSession, root: str, work: str) -> str:
+    """Archive all deliveries under ``work``; the archive's folder."""
     records = live.archive_records(post_stream(spark, root))
+    live.append_to_files(records, f"{work}/archive", f"{work}/checkpoint", fmt="json", trigger=ONCE).awaitTermination()
+    return f"{work}/archive"
+
+
+def compact_post_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Records and distinct posts of each posting day, from the archive merged into few files per day.
+
+    Deliveries without a posting time share a null day.
+    """
     work = scratch_dir(spark, "post-archive")
-    query = live.append_to_files(records, f"{work}/archive", f"{work}/checkpoint", fmt="json", trigger=ONCE)
-    query.awaitTermination()
-    schema = ("msg_offset long, post_id string, title string, selftext string, created_utc double, "
-              "author string, url string, object_name string")
-    return _read_or_empty(spark, f"{work}/archive", schema, "json")
+    archive = _store_archive(spark, root, work)
+    live.merge_archive(spark, archive, f"{work}/days", f"{work}/merge").awaitTermination()
+    merged = _read_or_empty(spark, f"{work}/days", f"{live.ARCHIVE_SCHEMA}, day date", "parquet")
+    return merged.groupBy("day").agg(F.count("*").alias("records"), F.countDistinct("post_id").alias("posts"))
 
 
 def publish_posts(spark: SparkSession, root: str) -> DataFrame:

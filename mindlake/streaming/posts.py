@@ -209,6 +209,10 @@ def message_values(posts: DataFrame) -> DataFrame:
     return posts.select("msg_offset", F.to_json(body, {"ignoreNullFields": "false"}).alias("value"))
 
 
+ARCHIVE_SCHEMA = ("msg_offset long, post_id string, title string, selftext string, created_utc double, "
+                  "author string, url string, object_name string")
+
+
 def archive_records(posts: DataFrame) -> DataFrame:
     """Every delivery with its six post fields and an object name (post id + processing time)."""
     name = F.concat(F.lit("post_"), F.col("post_id"), F.lit("_"),
@@ -321,6 +325,21 @@ def append_to_files(rows: DataFrame, out_path: str, checkpoint: str, fmt: str =
             .trigger(**(trigger or {"processingTime": REFRESH_INTERVAL})).start())
 
 
+def merge_archive(spark: SparkSession, archive: str, merged: str, checkpoint: str,
+                  trigger: dict | None = None) -> StreamingQuery:
+    """Store archived records anew as Parquet, in few files per posting ``day`` (the UTC date of created_utc).
+
+    Each run takes the files that arrived since the last one, and the sink's log
+    makes it exactly-once.  The small files stay where they are: once they are
+    merged nothing needs them, and the storage's retention rule may remove them.
+    """
+    records = spark.readStream.schema(ARCHIVE_SCHEMA).json(archive)
+    day = F.date_from_unix_date(F.floor(F.col("created_utc") / 86_400).cast("int"))
+    return (records.withColumn("day", day).hint("rebalance", "day").writeStream.format("parquet").partitionBy("day")
+            .option("path", merged).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
 def publish_to_topic(messages: DataFrame, checkpoint: str, bootstrap: str | None = None,
                      topic: str | None = None, path: str | None = None,
                      trigger: dict | None = None) -> StreamingQuery:
