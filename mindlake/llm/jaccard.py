@@ -4,10 +4,12 @@ Two documents link when their sets of n-word runs have at least a given Jaccard
 similarity.  One minus that similarity is a metric, and the join uses it as one:
 
 1. Equal sets become one node.
-2. Linked sets share at least one of their rarest runs (as many as they may
-   differ by), so each run there that several nodes of similar size have marks a
-   region.  Its node with the smallest document is the pivot, and a node belongs
-   to the regions of all pivots that it shares such a run with.
+2. Each set is divided by hash into more parts than linked sets may differ in
+   runs, so these have some parts in common, also among the rarest ones.  Each
+   such part that several nodes of similar size have marks a region.  Its node
+   with the smallest document is the pivot, and a node belongs to the regions of
+   all pivots that it shares such a part with.  A part holds several runs, so
+   unrelated documents hardly ever meet, however many there are.
 3. Distances to the pivot divide a region into shells as wide as the largest
    distance of a link.  By the triangle inequality links stay within a shell or
    reach the next one, so each shell is joined with a copy of the one inside
@@ -43,7 +45,7 @@ LEAF = 128
 MARKS, WORDS = 1 << 22, 1 << 16
 #: Runs in so many texts of a slice, and in so many texts overall, are common.
 LOCALLY, OVERALL = 3, 24
-#: A run in more texts than this is crowded: its nodes are counted by size before they meet.
+#: A run in more texts than this is crowded: nodes that share a part of such runs only are counted before they meet.
 CROWD = 100_000
 
 
@@ -57,6 +59,21 @@ class Rule(NamedTuple):
         """Whether sets of ``a`` and ``b`` runs link if they share so many."""
         return 100 * shared >= self.percent * (a + b - shared)
 
+    def differ(self, a: int, b: int) -> int:
+        """In how many runs linked sets of ``a`` and ``b`` runs may differ."""
+        return (a + b) * (100 - self.percent) // (100 + self.percent)
+
+    def classes(self, largest: int) -> list[int]:
+        """The largest size of each class of sizes; linked sets are in the same class or in neighbouring ones."""
+        tops = [1]
+        while tops[-1] < largest:
+            tops.append(max(tops[-1] + 1, self.reach(self.reach(tops[-1]))))
+        return tops
+
+    def reach(self, size: int) -> int:
+        """The largest set that one of ``size`` runs may link with."""
+        return 100 * size // self.percent
+
     @property
     def width(self) -> float:
         """The largest distance of a link, with room for rounding."""
@@ -85,24 +102,25 @@ def shingle_sets(part: words.Slice, size: int) -> tuple[np.ndarray, list[np.ndar
 class Rarity(NamedTuple):
     """How common runs are, in tables of fixed size.
 
-    It only orders the runs of a set.  Any order gives the same links; this one
+    It only orders the parts of a set.  Any order gives the same links; this one
     keeps phrases and passages that many documents share from making regions.
     """
 
     passages: np.ndarray   # bits: runs that many texts share, by hash
     crowded: np.ndarray    # bits: those of them that are crowded
     words: np.ndarray      # how often words occur, in eighths of powers of two, by hash
+    rarest: int            # above the level of any run
 
     def levels(self, values: np.ndarray, size: int) -> np.ndarray:
         """How common the words of each run of a slice are, by its first word."""
         single = np.append(self.words[(values & np.uint64(WORDS - 1)).astype(np.int64)], np.zeros(size, np.int32))
         return sum(single[k:k + len(values)] for k in range(size))
 
-    def order(self, levels: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions of a set's runs from rare to common, ties by hash, and which runs are crowded; these come last."""
+    def weights(self, levels: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How rare each run of a set is, 0 for shared passages, and which runs are crowded."""
         place = (grams & np.uint64(MARKS - 1)).astype(np.int64)
         shared, crowded = (table[place >> 3] >> (place & 7).astype(np.uint8) & 1 for table in (self.passages, self.crowded))
-        return np.argsort(levels + (shared.astype(np.int32) << 20) + (crowded.astype(np.int32) << 21), kind="stable"), crowded
+        return np.where(shared, 0, np.maximum(1, self.rarest - levels)), crowded
 
 
 def rarity(texts: DataFrame, size: int) -> Rarity:
@@ -127,7 +145,36 @@ def rarity(texts: DataFrame, size: int) -> Rarity:
     passages[marks[marks >= 0]] = True
     crowded[marks[(marks >= 0) & (n > CROWD)]] = True
     frequent[marks[marks < 0] + WORDS] = np.log2(n[marks < 0]) * 8
-    return Rarity(np.packbits(passages, bitorder="little"), np.packbits(crowded, bitorder="little"), frequent)
+    return Rarity(np.packbits(passages, bitorder="little"), np.packbits(crowded, bitorder="little"), frequent,
+                  size * int(frequent.max()) + 1)
+
+
+def parts(grams: np.ndarray, weights: np.ndarray, crowded: np.ndarray, rule: Rule) -> tuple[np.ndarray, int]:
+    """Hashes of a set's rarest parts, of which any two linked sets share one.
+
+    Those of crowded runs only come last; the second value tells how many others there are.
+    ``grams`` are in order, so a part is a range of them.  A set is divided as its own class
+    of sizes is, and also as the next one is if it may link with a set there.
+    """
+    n = len(grams)
+    if not n:
+        return grams, 0
+    tops = rule.classes(rule.reach(n))
+    own = next(k for k, top in enumerate(tops) if top >= n)
+    sums = [np.concatenate([np.zeros(1, x.dtype), np.cumsum(x)]) for x in (grams, weights, crowded.astype(np.int64))]
+    found, full = [], []
+    for top in tops[own:]:
+        differ = rule.differ(top, top)
+        spare = (differ + 7) // 8
+        number = np.arange(differ + 1 + spare, dtype=np.uint64)
+        at = np.append(np.searchsorted(grams, number * np.uint64(((1 << 64) - 1) // len(number))), n)
+        content, weight, many = (np.diff(x[at]) for x in sums)
+        busy = (many > 0) & (many == np.diff(at))
+        order = np.lexsort((-weight, busy))[:differ + 1]   # ties by number
+        found.append(words.mix(words.mix(content + number) + np.uint64(top) * number + np.uint64(top))[order])
+        full.append(busy[order])
+    found, full = np.concatenate(found), np.concatenate(full)
+    return found[np.argsort(full, kind="stable")], int((~full).sum())
 
 
 def set_hash(grams: np.ndarray) -> np.int64:
@@ -144,7 +191,7 @@ def bit_table(grams: np.ndarray) -> np.ndarray:
 
 
 def fold(tables: np.ndarray, size: int) -> np.ndarray:
-    """Bit tables (rows of bytes) as they would be at ``size`` bytes."""
+    """Bit tables (rows of numbers) as they would be at ``size`` numbers."""
     while tables.shape[1] > size:
         half = tables.shape[1] // 2
         tables = tables[:, :half] | tables[:, half:]
@@ -156,6 +203,7 @@ def may_link(sizes: np.ndarray, tables: list[np.ndarray], rule: Rule) -> np.ndar
 
     A bit that only one of two sets has proves an n-gram that the other lacks.
     """
+    tables = [table.view(np.uint64) for table in tables]
     lengths = np.array([len(table) for table in tables])
     out = np.zeros(len(sizes), bool)
     for length in np.unique(lengths):
@@ -175,9 +223,9 @@ def may_link(sizes: np.ndarray, tables: list[np.ndarray], rule: Rule) -> np.ndar
 
 
 def profile(text: Column, common: Rarity, rule: Rule) -> Column:
-    """Of each text: its number of n-grams, a hash of the set, its bit table, and its rare n-grams.
+    """Of each text: its number of n-grams, a hash of the set, its bit table, and its rare ``parts``.
 
-    Of these any two linked texts share one.  The first ``free`` of them are not crowded.
+    The first ``free`` of them are not crowded.
     """
     @F.arrow_udf("n_shingles long, node long, bits binary, rare array<long>, free int")
     def profiled(column: pa.Array) -> pa.Array:
@@ -190,10 +238,9 @@ def profile(text: Column, common: Rarity, rule: Rule) -> Column:
                 sizes.append(n)
                 nodes.append(set_hash(grams))
                 tables.append(bit_table(grams).tobytes())
-                differ = n - -(-n * rule.percent // 100) + 1
-                order, crowded = common.order(levels[first], grams)
-                rare.append(words.signed(grams[order[:differ]]))
-                free.append(int((crowded[order[:differ]] == 0).sum()))
+                marks, n_free = parts(grams, *common.weights(levels[first], grams), rule)
+                rare.append(words.signed(marks))
+                free.append(n_free)
         return pa.StructArray.from_arrays(
             [pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(tables, pa.binary()),
              pa.array(rare, pa.list_(pa.int64())), pa.array(free, pa.int32())],
@@ -283,26 +330,21 @@ def join_region(sets: list[np.ndarray], rule: Rule) -> list[tuple[int, int]]:
     return found
 
 
-def meetings(nodes: DataFrame, rule: Rule, crowded: bool) -> DataFrame:
-    """The regions of each node: ``doc_id`` and the ``pivot`` of every rare run that nodes of similar size share."""
-    def alike(by_size: WindowSpec) -> Column:
-        return (F.lag("n").over(by_size) * 100 >= F.col("n") * rule.percent) | (
-            F.lead("n").over(by_size) * rule.percent <= F.col("n") * 100)
-
-    def runs(part: Column) -> DataFrame:
-        return nodes.select("doc_id", F.col("n").cast("int").alias("n"), F.explode(part).alias("run"))
+def meetings(nodes: DataFrame, crowded: bool) -> DataFrame:
+    """The regions of each node: ``doc_id`` and the ``pivot`` of every rare part that several nodes share."""
+    def marks(some: Column) -> DataFrame:
+        return nodes.select("doc_id", F.explode(some).alias("part"))
 
-    by_size, pivot = Window.partitionBy("run").orderBy("n"), F.min("doc_id").over(Window.partitionBy("run"))
-    met = runs(F.slice("rare", 1, F.col("free"))).withColumn("alike", alike(by_size)).where("alike")
-    found = met.select("doc_id", pivot.alias("pivot"))
+    same = Window.partitionBy("part")
+    met = marks(F.slice("rare", 1, F.col("free"))).select(
+        "doc_id", F.min("doc_id").over(same).alias("pivot"), F.count("*").over(same).alias("nodes"))
+    found = met.where("nodes > 1").select("doc_id", "pivot")
     if not crowded:
         return found
-    # Of a crowded run only its sizes meet, each with its smallest document; the join back may be split.
-    rest = runs(F.slice("rare", F.col("free") + 1, F.size("rare")))
-    sizes = rest.groupBy("run", "n").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("nodes"))
-    sizes = sizes.withColumn("alike", (F.col("nodes") > 1) | alike(by_size)).where("alike").select(
-        "run", "n", pivot.alias("pivot"))
-    return found.union(rest.join(sizes, ["run", "n"]).select("doc_id", "pivot"))
+    # Of a crowded part only counts meet, each with its smallest document; the join back may be split.
+    rest = marks(F.slice("rare", F.col("free") + 1, F.size("rare")))
+    pivots = rest.groupBy("part").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("nodes")).where("nodes > 1")
+    return found.union(rest.join(pivots, "part").select("doc_id", "pivot"))
 
 
 def links(docs: DataFrame, profiles: DataFrame, rule: Rule, crowded: bool) -> DataFrame:
@@ -321,9 +363,8 @@ def links(docs: DataFrame, profiles: DataFrame, rule: Rule, crowded: bool) -> Da
         return table.select(["doc_id", "pivot"]).filter(pa.array(may_link(table["n_shingles"].to_numpy(), tables, rule)))
 
     nodes = (profiles.where("n_shingles > 0").groupBy("node")
-             .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("rare").alias("rare"),
-                  F.first("free").alias("free")))
-    regions = settle(meetings(nodes, rule, crowded).distinct())
+             .agg(F.min("doc_id").alias("doc_id"), F.first("rare").alias("rare"), F.first("free").alias("free")))
+    regions = settle(meetings(nodes, crowded).distinct())
 
     sizes = regions.groupBy("pivot").agg(F.count("*").alias("n"))
     whole = F.lit(0).cast("long")

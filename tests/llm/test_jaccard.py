@@ -110,6 +110,24 @@ def test_bit_tables_never_rule_out_a_link():
     assert not likely[-1]
 
 
+def test_linked_sets_share_a_part_and_unrelated_texts_of_common_words_none():
+    # Made-up texts: near copies, and unrelated ones that share many runs of the same few words.
+    pick = random.Random(4)
+    loose = [" ".join(pick.choices(["the", "of", "and", "to", "in", "a", "is"], k=200)) for _ in range(60)]
+    sets = [np.unique(np.array([hash(g) % (1 << 64) for g in grams(text)], np.uint64))
+            for text in near_copies(80, 9) + ["a b c d", "a b c d e", "a b c d e f g h i j k", "a b c d e f g h i j k l"] + loose]
+    sets = [jaccard.words.mix(own) for own in sets]
+    sets = [np.sort(own) for own in sets]
+    marks = [set(jaccard.parts(own, np.ones(len(own), int), np.zeros(len(own), int), RULE)[0].tolist()) for own in sets]
+    for a in range(len(sets)):
+        for b in range(a):
+            if RULE.links(len(np.intersect1d(sets[a], sets[b])), len(sets[a]), len(sets[b])):
+                assert marks[a] & marks[b]
+    alike = sum(len(np.intersect1d(sets[-a], sets[-b])) > 0 for a in range(1, 61) for b in range(1, a))
+    met = sum(bool(marks[-a] & marks[-b]) for a in range(1, 61) for b in range(1, a))
+    assert alike > 1700 and met < alike / 10
+
+
 def test_unrelated_texts_without_an_id_of_their_own_stay(spark):
     # Made-up texts.
     long = " ".join(f"w{k}" for k in range(60))
