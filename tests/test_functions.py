@@ -113,3 +113,20 @@ def test_nested_paragraphs_of_an_abstract_are_read_once():
         member.size = len(xml)
         tar.addfile(member, io.BytesIO(xml))
     assert read_article(out.getvalue())[1] == "Aims: first second End"
+
+
+def test_long_batches_hold_few_python_strings_at_once():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from mindlake.functions import text
+
+    values = pa.array(["É" + "a" * 2_000, None] * 5_000)
+    tracemalloc.start()
+    found = text._each(values, text.normalize_value)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.equals(pa.array(["é" + "a" * 2_000, None] * 5_000))
+    assert peak < 3_000_000
+    assert text._each(values.slice(0, 0), text.normalize_value).equals(pa.array([], pa.string()))
