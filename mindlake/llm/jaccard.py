@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 
 from mindlake.llm import words
 from mindlake.llm.components import components, settle
+from mindlake.llm.sieve import sift
 from mindlake.sources.tables import read_table
 
 BLOCK = 2048
@@ -347,6 +348,18 @@ def meetings(nodes: DataFrame, crowded: bool) -> DataFrame:
     return found.union(rest.join(pivots, "part").select("doc_id", "pivot"))
 
 
+def distinct_sets(profiles: DataFrame) -> DataFrame:
+    """``doc_id``, ``rare`` and ``free`` of one document for each node, the smallest.
+
+    Most nodes have one document only, whose long array stays in place.
+    """
+    several = profiles.groupBy("node").count().where("count > 1").select("node")
+    repeated, single = sift(profiles, F.col("node"), several)
+    smallest = repeated.groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.first("rare").alias("rare"), F.first("free").alias("free"))
+    return single.select("doc_id", "rare", "free").union(smallest.select("doc_id", "rare", "free"))
+
+
 def links(docs: DataFrame, profiles: DataFrame, rule: Rule, crowded: bool) -> DataFrame:
     """Links ``a``, ``b`` between nodes that connect exactly what similar documents connect.
 
@@ -362,9 +375,7 @@ def links(docs: DataFrame, profiles: DataFrame, rule: Rule, crowded: bool) -> Da
         tables = [np.frombuffer(value.as_buffer(), np.uint8) for value in table["bits"]]
         return table.select(["doc_id", "pivot"]).filter(pa.array(may_link(table["n_shingles"].to_numpy(), tables, rule)))
 
-    nodes = (profiles.where("n_shingles > 0").groupBy("node")
-             .agg(F.min("doc_id").alias("doc_id"), F.first("rare").alias("rare"), F.first("free").alias("free")))
-    regions = settle(meetings(nodes, crowded).distinct())
+    regions = settle(meetings(distinct_sets(profiles.where("n_shingles > 0")), crowded).distinct())
 
     sizes = regions.groupBy("pivot").agg(F.count("*").alias("n"))
     whole = F.lit(0).cast("long")
@@ -386,11 +397,12 @@ def links(docs: DataFrame, profiles: DataFrame, rule: Rule, crowded: bool) -> Da
 def with_sets(docs: DataFrame, places: DataFrame, rule: Rule) -> DataFrame:
     """Rows of ``places``, each with the n-grams of its document: one for each row of ``docs`` with that doc_id.
 
-    A document's places are gathered first, so its text is moved and read once.
+    A document's places are gathered first, so its text is moved and read once; texts without a place are not moved.
     """
     columns = [c for c in places.columns if c != "doc_id"]
-    gathered = places.groupBy("doc_id").agg(F.collect_list(F.struct(*columns)).alias("places"))
-    sets = docs.select("doc_id", "text").join(gathered, "doc_id").select(
+    gathered = settle(places.groupBy("doc_id").agg(F.collect_list(F.struct(*columns)).alias("places")))
+    placed, _ = sift(docs.select("doc_id", "text"), F.col("doc_id"), gathered.select("doc_id"))
+    sets = placed.join(gathered, "doc_id").select(
         "doc_id", "places", packed_set(F.col("text"), rule.size).alias("set"))
     return sets.where("length(set.grams) > 0").select("doc_id", F.explode("places").alias("place"), "set").select(
         "doc_id", "place.*", "set.*")
@@ -457,16 +469,23 @@ def one_of_each(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     """``docs`` with one row of each group of similar texts: the one with the smallest doc_id.
 
     Rows that are equal in doc_id and text count as one; texts without words stay.
+    Only texts that may have another in their group are moved.
     """
-    groups = similar_groups(docs, rule)
+    own = F.xxhash64("doc_id", "fingerprint")
+    groups = settle(similar_groups(docs, rule).select(
+        "doc_id", "fingerprint", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("group")).otherwise(own).alias("group")))
+    several = groups.groupBy("group").count().where("count > 1")
+    together, alone = sift(docs, F.xxhash64("doc_id", F.xxhash64("text")),
+                           groups.join(several, "group", "left_semi").select(own))
     first = F.min(F.struct("doc_id", "fingerprint")).alias("key")
     keys = groups.where("n_shingles > 0").groupBy("group").agg(first).select("key").union(
         groups.where("n_shingles = 0").select(F.struct("doc_id", "fingerprint")).distinct())
-    # One column for both steps, so that each text moves once; structs are equal where both hold null.
-    rows = docs.select(F.struct("doc_id", F.xxhash64("text").alias("fingerprint")).alias("key"),
-                       F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    # Structs are equal where both hold null.
+    rows = together.select(F.struct("doc_id", F.xxhash64("text").alias("fingerprint")).alias("key"),
+                           F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     place = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("row")))
-    return rows.join(keys, "key", "left_semi").withColumn("place", place).where("place = 1").select("row.*")
+    kept = rows.join(keys, "key", "left_semi").withColumn("place", place).where("place = 1").select("row.*")
+    return alone.union(kept)
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
