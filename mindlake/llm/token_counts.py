@@ -20,6 +20,8 @@ from mindlake.sources.tables import read_table
 
 #: Words that a worker remembers: when half of them are new, older ones that did not come up again are dropped.
 MEMO_WORDS = 160_000
+#: Byte-level vocabularies spell each byte as a character; these bytes of accented letters have no printable one of their own.
+SPELLED = {byte: byte + 162 for byte in range(0x80, 0xA1)} | {0xAD: 0x143}
 
 
 def tokenizer_source(path: str | None = None) -> str:
@@ -83,7 +85,11 @@ class WordIds(dict):
             return self[word[:-1]] + self[word[-1:]]  # letters and one mark are always apart
         if word.isalpha() and word.islower():
             return b"".join([self.packed[part.id] for part in self.tokenizer.model.tokenize(word.decode())])
-        return b"".join([self.packed[code] for code in self.tokenizer.encode(word.decode(), add_special_tokens=False).ids])
+        text = word.decode()
+        if text.isalpha() and text.islower() and max(text) < "\u0250":  # Latin with accents: composed, and never apart
+            spelled = word.decode("latin-1").translate(SPELLED)
+            return b"".join([self.packed[part.id] for part in self.tokenizer.model.tokenize(spelled)])
+        return b"".join([self.packed[code] for code in self.tokenizer.encode(text, add_special_tokens=False).ids])
 
     def of(self, text: bytes) -> bytes:
         """The ids of a whole text."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import re
 import time
+import types
 import zlib
 
 import numpy as np
@@ -111,6 +112,17 @@ def check_pieces(rows, texts):
         assert at <= 4096 and at & (at - 1) == 0
 
 
+def test_accented_words_need_the_vocabulary_only():
+    """Made-up words of every small Latin letter get the tokenizer's ids, without its slower steps."""
+    source = token_counts.tokenizer_source()
+    ids = token_counts.WordIds(source, {})
+    letters = [c for c in map(chr, range(0xAA, 0x250)) if c.isalpha() and c.islower()]
+    words = letters + [f"r{a}s{b}e" for a, b in zip(letters, reversed(letters))]
+    expected = [np.array(code.ids, "<u4").tobytes() for code in ids.tokenizer.encode_batch(words, add_special_tokens=False)]
+    ids.tokenizer = types.SimpleNamespace(model=ids.tokenizer.model)
+    assert [ids.merge(word.encode()) for word in words] == expected
+
+
 def test_packed_pieces_hold_every_token_once(spark, docs, data_root):
     check_pieces(packing.packed_documents(spark, f"{data_root}/sf0.001").collect(), texts_of(spark, data_root))
     once = docs.dropDuplicates(["doc_id"])
