@@ -9,7 +9,9 @@ those that it met lately.
 
 from __future__ import annotations
 
+import codecs
 import os
+from string import punctuation
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -19,9 +21,9 @@ from pyspark.sql import functions as F
 from mindlake.sources.tables import read_table
 
 #: Words that a worker remembers: when half of them are new, older ones that did not come up again are dropped.
-MEMO_WORDS = 160_000
-#: Byte-level vocabularies spell each byte as a character; these bytes of accented letters have no printable one of their own.
-SPELLED = {byte: byte + 162 for byte in range(0x80, 0xA1)} | {0xAD: 0x143}
+MEMO_WORDS = 320_000
+#: Byte-level vocabularies spell each byte as a character; some bytes of accented letters have no printable one of their own.
+SPELLED = "".join(chr(0x143 if byte == 0xAD else byte + 162 if 0x80 <= byte <= 0xA0 else byte) for byte in range(256))
 
 
 def tokenizer_source(path: str | None = None) -> str:
@@ -68,6 +70,7 @@ class WordIds(dict):
         super().__init__(self.singles)
         self.older: dict[bytes, bytes] = {}
         self.tokenizer = load(source)
+        self.split = self.tokenizer.model.tokenize
         self.packed = [code.to_bytes(4, "little") for code in range(self.tokenizer.get_vocab_size())]
 
     def __missing__(self, word: bytes) -> bytes:
@@ -81,16 +84,21 @@ class WordIds(dict):
 
     def merge(self, word: bytes) -> bytes:
         """The ids of a word that is not in the table."""
-        if word[-1:] in (b".", b",") and word[-2:-1].isalpha():
-            return self[word[:-1]] + self[word[-1:]]  # letters and one mark are always apart
         if word.isalpha() and word.islower():
-            return b"".join([self.packed[part.id] for part in self.tokenizer.model.tokenize(word.decode())])
+            return self.parts(word.decode())
         text = word.decode()
-        if text.isalpha() and text.islower() and max(text) < "\u0250":  # Latin with accents: composed, and never apart
-            spelled = word.decode("latin-1").translate(SPELLED)
-            return b"".join([self.packed[part.id] for part in self.tokenizer.model.tokenize(spelled)])
+        bare = text.rstrip(punctuation)
+        if bare != text and bare[-1:].lower().isalpha() and "<|" not in text:  # letters and the marks after them are always apart
+            return self[bare.encode()] + self[text[len(bare):].encode()]
+        lower = text.lower()
+        if lower.isalpha() and max(lower) < "\u0250":  # Latin with accents: composed, and never apart
+            return self.parts(codecs.charmap_decode(lower.encode(), "strict", SPELLED)[0])
         return b"".join([self.packed[code] for code in self.tokenizer.encode(text, add_special_tokens=False).ids])
 
+    def parts(self, spelled: str) -> bytes:
+        """The ids of letters that the tokenizer keeps together, as its vocabulary spells them."""
+        return b"".join([self.packed[part.id] for part in self.split(spelled)])
+
     def of(self, text: bytes) -> bytes:
         """The ids of a whole text."""
         if b"<|" in text:  # special tokens are spelled in lower case; all else is lower-cased anyway

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import re
+import string
 import time
 import types
 import zlib
@@ -123,6 +124,23 @@ def test_accented_words_need_the_vocabulary_only():
     assert [ids.merge(word.encode()) for word in words] == expected
 
 
+def test_capitals_and_marks_beside_accents_are_merged_directly():
+    """Made-up words of every accented Latin letter, capital or not, and with marks behind, get the tokenizer's ids."""
+    source = token_counts.tokenizer_source()
+    ids = token_counts.WordIds(source, {})
+    marks = [mark for mark in string.punctuation if mark != "'"]
+    for mark in marks:  # marks alone take all steps, once
+        ids[mark.encode() * 2]
+    letters = [c for c in map(chr, range(0x80, 0x250)) if c.lower().isalpha() and max(c.lower()) < "\u0250"]
+    words = [word for k, c in enumerate(letters) for word in (c, f"Ab{c}e", f"x{c}{marks[k % len(marks)] * 2}")]
+    expected = [np.array(code.ids, "<u4").tobytes() for code in ids.tokenizer.encode_batch(words, add_special_tokens=False)]
+    odd = ["\u0130,", "a'", "it's.", "<|endoftext|>", "x<|endoftext|>!"]
+    assert [ids.merge(word.encode()) for word in odd] == [
+        np.array(ids.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes() for word in odd]
+    ids.tokenizer = types.SimpleNamespace(model=ids.tokenizer.model)
+    assert [ids.merge(word.encode()) for word in words] == expected
+
+
 def test_packed_pieces_hold_every_token_once(spark, docs, data_root):
     check_pieces(packing.packed_documents(spark, f"{data_root}/sf0.001").collect(), texts_of(spark, data_root))
     once = docs.dropDuplicates(["doc_id"])
