@@ -44,8 +44,8 @@ BLOCK = 2048
 LEAF = 128
 #: Sizes of the tables of common runs, in bits, and of words.
 MARKS, WORDS = 1 << 22, 1 << 16
-#: Runs in so many texts of a slice, and in so many texts overall, are common.
-LOCALLY, OVERALL = 3, 24
+#: Runs in so many texts of a slice of so many bytes, and in so many texts overall, are common.
+LOCALLY, TOGETHER, OVERALL = 3, 1 << 20, 24
 #: A run in more texts than this is crowded: nodes that share a part of such runs only are counted before they meet.
 CROWD = 100_000
 
@@ -129,7 +129,7 @@ def rarity(texts: DataFrame, size: int) -> Rarity:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(WORDS, np.int64)
         for batch in batches:
-            for part in words.slices(batch.column("text")):
+            for part in words.slices(batch.column("text"), TOGETHER):
                 values, sets, _ = shingle_sets(part, size)
                 total += np.bincount((values & np.uint64(WORDS - 1)).astype(np.int64), minlength=WORDS)
                 grams, counts = np.unique(np.concatenate(sets), return_counts=True)

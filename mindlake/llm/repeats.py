@@ -117,15 +117,19 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     marks = _frequent(texts)
-    frequent = docs.sparkSession.sparkContext.broadcast(marks)
+    some_crowded = bool(marks[1].any())
+    frequent = docs.sparkSession.sparkContext.broadcast(marks if some_crowded else marks[:1])  # each worker holds a copy
 
     def stretches(crowded: bool) -> DataFrame:
         def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            twice, many = frequent.value
+            twice, *many = frequent.value
             for batch in batches:
                 ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
                 for row, at, anchor, first, window in _stretches(batch):
-                    kept = np.flatnonzero(_marked(twice, anchor) & (_marked(many, anchor) == crowded))
+                    wanted = _marked(twice, anchor)
+                    if many:
+                        wanted &= _marked(many[0], anchor) == crowded
+                    kept = np.flatnonzero(wanted)
                     hashes = pa.ListArray.from_arrays(pa.array(np.append(first, len(window)), pa.int32()),
                                                       pa.array(words.signed(window)))
                     yield pa.RecordBatch.from_arrays(
@@ -142,7 +146,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     extended = shared.select("anchor", "doc_id", "at", F.posexplode("windows").alias("k", "window"))
     first = F.min("doc_id").over(Window.partitionBy("anchor", "window"))
     repeated = extended.withColumn("first", first).where("first < doc_id").select("doc_id", "at", "k")
-    if marks[1].any():
+    if some_crowded:
         repeated = repeated.union(_first_of_crowded(stretches(crowded=True)))
     return repeated.groupBy("doc_id").agg(F.collect_set(F.col("at") + F.col("k")).alias("starts"))
 

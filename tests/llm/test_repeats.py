@@ -5,10 +5,12 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
-from mindlake.llm import repeats
+from mindlake.llm import repeats, words
 from mindlake.sources.tables import read_table
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -71,3 +73,15 @@ def test_a_licence_in_every_text_is_split(spark, monkeypatch):
     got = {r.row.doc_id: (r.kept.n_words, r.kept.n_removed, hashlib.sha256(r.kept.text.encode()).hexdigest())
            for r in repeats.remove_repeats(docs).collect()}
     assert got == plain(texts)
+
+
+def test_texts_are_searched_in_little_memory(monkeypatch):
+    """4 MB of made-up texts take a worker 9 MB beside them."""
+    monkeypatch.setattr(words, "_powers", {})
+    batch = pa.record_batch({"text": [" ".join(f"word{k * j % 7919}" for k in range(300)) for j in range(1500)]})
+    tracemalloc.start()
+    for _ in repeats._stretches(batch):
+        pass
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 16 << 20
