@@ -46,6 +46,15 @@ def test_a_large_vocabulary_in_shards(spark, monkeypatch):
     assert {(r.term, r["name"]): r.n for r in found.collect()} == {key: n for key, n in want.items() if n}
 
 
+def test_texts_are_read_once_for_half_a_million_terms(spark, capsys):
+    terms = spark.range(500_000).selectExpr("concat('a term with number ', id, '.') AS term")
+    texts = spark.createDataFrame([("a term with number 7. ÄÖ", ["n"]), ("a term with number 77", ["n"])], "text string, names array<string>")
+    found = term_index.count_terms(texts, terms)
+    found.explain()
+    assert capsys.readouterr().out.count("MapIn") == 1
+    assert {tuple(r) for r in found.collect()} == {("a term with number 7.", None, 1), ("a term with number 7.", "n", 1)}
+
+
 def test_restored_labels(spark, data_root):
     root = f"{data_root}/odd"
     hidden = serving.unmapped_disorder_labels(spark, root).select(percent_decode("label").alias("label")).distinct().collect()
