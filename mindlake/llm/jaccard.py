@@ -401,10 +401,12 @@ def with_sets(docs: DataFrame, places: DataFrame, rule: Rule) -> DataFrame:
     """
     columns = [c for c in places.columns if c != "doc_id"]
     gathered = settle(places.groupBy("doc_id").agg(F.collect_list(F.struct(*columns)).alias("places")))
-    placed, _ = sift(docs.select("doc_id", "text"), F.col("doc_id"), gathered.select("doc_id"))
+    # A filter on the sets instead would make Spark read each text twice, in two workers at once.
+    worded = docs.select("doc_id", "text").where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    placed, _ = sift(worded, F.col("doc_id"), gathered.select("doc_id"))
     sets = placed.join(gathered, "doc_id").select(
         "doc_id", "places", packed_set(F.col("text"), rule.size).alias("set"))
-    return sets.where("length(set.grams) > 0").select("doc_id", F.explode("places").alias("place"), "set").select(
+    return sets.select("doc_id", F.explode("places").alias("place"), "set").select(
         "doc_id", "place.*", "set.*")
 
 

@@ -188,7 +188,8 @@ def cut(text: Column, starts: Column) -> Column:
             [pa.array(texts, pa.binary()).cast(pa.string()), number(totals), number(removed)],
             ["text", "n_words", "n_removed"])
 
-    return remove(text, starts)
+    # Otherwise Spark would cut each text again for a filter on the counts, in two workers at once.
+    return remove.asNondeterministic()(text, starts)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

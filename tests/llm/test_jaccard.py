@@ -136,3 +136,11 @@ def test_unrelated_texts_without_an_id_of_their_own_stay(spark):
     kept = [r.text for r in jaccard.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
     assert sorted(text for text in kept if len(text) < 20) == sorted(text for _, text in rows[:4])
     assert len(kept) == 5
+
+
+def test_texts_of_a_region_are_read_once(spark, capsys):
+    docs = spark.createDataFrame([(1, "a b c d e f"), (2, None), (3, " \n"), (4, "x")], "doc_id long, text string")
+    sets = jaccard.with_sets(docs, docs.selectExpr("doc_id", "1L AS pivot"), jaccard.Rule())
+    sets.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert sorted((r.doc_id, r.pivot, len(r.grams)) for r in sets.collect()) == [(1, 1, 16), (4, 1, 8)]
